@@ -1,0 +1,233 @@
+"""The batch reports restated as DuckDB SQL over the raw tables.
+
+Each constant computes, from the ``access_log`` table alone, what the
+DataFrame operator of the same name computes.  The SQL parses lines with its
+own regular expression and date arithmetic, independent of the Spark code, so
+a comparison checks the ingest rules as well as the aggregate.  The test suite
+runs both on the same parquet tables and compares the results.
+"""
+
+from __future__ import annotations
+
+from logweave.functions.clf import LINE_PATTERN, MAX_OFFSET_MINUTES, STAMP_PATTERN
+
+_LINE = LINE_PATTERN.replace("'", "''")
+_STAMP = STAMP_PATTERN[1:-2]
+
+# access_log tagged valid or rejected with its typed record (DuckDB).
+PARSED_ACCESS_LOG = f"""
+WITH __g AS (
+  SELECT line_id, source_file, value,
+    regexp_extract(value, '{_LINE}',
+      ['host','client_identd','user_id','stamp','method','endpoint','protocol','code','size']) AS g
+  FROM access_log
+), __m AS (
+  SELECT *, g.host <> '' AS matched,
+    g.host <> '' AND regexp_full_match(g.stamp, '{_STAMP}') AS well_formed
+  FROM __g
+), __p AS (
+  SELECT *,
+    CASE WHEN well_formed THEN TRY_CAST(substr(g.stamp, 1, 2) AS INT) END AS d,
+    CASE WHEN well_formed THEN list_position(
+      ['JAN','FEB','MAR','APR','MAY','JUN','JUL','AUG','SEP','OCT','NOV','DEC'],
+      upper(substr(g.stamp, 4, 3))) END AS mo,
+    CASE WHEN well_formed THEN TRY_CAST(substr(g.stamp, 8, 4) AS INT) END AS y,
+    CASE WHEN well_formed THEN TRY_CAST(substr(g.stamp, 13, 2) AS INT) END AS hh,
+    CASE WHEN well_formed THEN TRY_CAST(substr(g.stamp, 16, 2) AS INT) END AS mi,
+    CASE WHEN well_formed THEN TRY_CAST(substr(g.stamp, 19, 2) AS INT) END AS ss,
+    CASE WHEN well_formed THEN (CASE WHEN substr(g.stamp, 22, 1) = '-' THEN -1 ELSE 1 END)
+      * (TRY_CAST(substr(g.stamp, 23, 2) AS INT) * 60 + TRY_CAST(substr(g.stamp, 25, 2) AS INT)) END AS off_min,
+    CASE WHEN well_formed THEN TRY_CAST(substr(g.stamp, 25, 2) AS INT) END AS off_mm
+  FROM __m
+), __t AS (
+  SELECT *,
+    CASE WHEN mo IS NOT NULL AND y >= 1 AND hh <= 23 AND mi <= 59 AND ss <= 59 AND off_mm <= 59
+              AND abs(off_min) <= {MAX_OFFSET_MINUTES}
+         THEN try(make_timestamp(y, mo, d, hh, mi, ss)) END AS wall
+  FROM __p
+), tagged AS (
+  SELECT line_id, source_file, value AS raw_line,
+    wall IS NOT NULL AS is_valid,
+    CASE WHEN NOT matched THEN 'pattern' WHEN wall IS NULL THEN 'timestamp' END AS reject_reason,
+    CASE WHEN wall IS NOT NULL THEN g.host END AS host,
+    CASE WHEN wall IS NOT NULL THEN g.client_identd END AS client_identd,
+    CASE WHEN wall IS NOT NULL THEN g.user_id END AS user_id,
+    CASE WHEN wall IS NOT NULL THEN CAST(epoch(wall) AS BIGINT) - 60 * off_min END AS ts_epoch,
+    wall AS ts_local,
+    CASE WHEN wall IS NOT NULL THEN substr(g.stamp, 22, 5) END AS utc_offset,
+    CASE WHEN wall IS NOT NULL THEN g.method END AS method,
+    CASE WHEN wall IS NOT NULL THEN g.endpoint END AS endpoint,
+    CASE WHEN wall IS NOT NULL THEN g.protocol END AS protocol,
+    CASE WHEN wall IS NOT NULL THEN TRY_CAST(g.code AS INT) END AS response_code,
+    CASE WHEN wall IS NOT NULL THEN
+      CASE WHEN regexp_full_match(g.size, '[+\\-]?[0-9]+') THEN coalesce(try_cast(g.size AS BIGINT), 0)
+           ELSE 0 END END AS content_size
+  FROM __t
+), logs AS (
+  SELECT * FROM tagged WHERE is_valid
+)
+"""
+
+
+def _q(body: str) -> str:
+    return PARSED_ACCESS_LOG + body
+
+
+VALID_LOGS = _q(
+    "SELECT line_id, host, client_identd, user_id, to_timestamp(ts_epoch) AS ts, ts_local, utc_offset, method, "
+    "endpoint, protocol, response_code, content_size FROM logs"
+)
+REJECTED_LOGS = _q("SELECT line_id, raw_line, reject_reason FROM tagged WHERE NOT is_valid")
+INGEST_COUNTS = _q(
+    "SELECT count(*) AS total_lines, count(*) FILTER (is_valid) AS valid_lines, "
+    "count(*) FILTER (NOT is_valid) AS rejected_lines FROM tagged"
+)
+REJECTED_SAMPLE = _q(
+    "SELECT line_id, raw_line, reject_reason FROM tagged WHERE NOT is_valid "
+    "ORDER BY raw_line, line_id LIMIT 10"
+)
+INGEST_QUALITY_PER_FILE = _q(
+    "SELECT source_file, count(*) AS total_lines, count(*) FILTER (is_valid) AS valid_lines, "
+    "count(*) FILTER (reject_reason = 'pattern') AS pattern_rejects, "
+    "count(*) FILTER (reject_reason = 'timestamp') AS timestamp_rejects FROM tagged GROUP BY 1"
+)
+FILTER_LOGS = _q("SELECT line_id, raw_line AS value FROM logs WHERE method = 'POST'")
+FILTER_AUDIT = _q(
+    "SELECT count(*) FILTER (is_valid) AS recognized, count(*) FILTER (NOT is_valid) AS erroneous, "
+    "count(*) FILTER (is_valid AND method IS DISTINCT FROM 'POST') AS filtered_out FROM tagged"
+)
+EXTRACT_TIME_RANGE = _q(
+    "SELECT line_id, raw_line AS value FROM logs WHERE ts_epoch BETWEEN "
+    "epoch(TIMESTAMP '2025-07-10 04:00:00') AND epoch(TIMESTAMP '2025-07-20 04:00:00')"
+)
+CONTENT_SIZE_STATS = _q(
+    "SELECT min(content_size) AS min_size, max(content_size) AS max_size, "
+    "CAST(CASE WHEN count(*) > 0 THEN trunc(sum(CAST(content_size AS HUGEINT)) / count(*)) END AS BIGINT) "
+    "AS avg_size FROM logs"
+)
+RESPONSE_CODE_COUNTS = _q("SELECT response_code, count(*) AS requests FROM logs GROUP BY 1")
+FREQUENT_HOSTS = _q("SELECT host FROM logs GROUP BY 1 HAVING count(*) > 10 ORDER BY 1 LIMIT 20")
+TOP_ENDPOINTS = _q(
+    "SELECT endpoint, count(*) AS requests FROM logs GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10"
+)
+TOP_ERROR_ENDPOINTS = _q(
+    "SELECT endpoint, count(*) AS errors FROM logs WHERE response_code <> 200 "
+    "GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10"
+)
+REQUESTS_PER_DAY = _q(
+    "SELECT CAST(day(ts_local) AS INT) AS day, count(*) AS requests FROM logs GROUP BY 1"
+)
+UNIQUE_HOSTS = _q("SELECT count(DISTINCT host) AS unique_hosts FROM logs")
+UNIQUE_HOSTS_PER_DAY = _q(
+    "SELECT CAST(day(ts_local) AS INT) AS day, count(DISTINCT host) AS unique_hosts FROM logs GROUP BY 1"
+)
+AVG_REQUESTS_PER_HOST_PER_DAY = _q(
+    "SELECT CAST(day(ts_local) AS INT) AS day, count(*) // count(DISTINCT host) AS avg_requests "
+    "FROM logs GROUP BY 1"
+)
+TOP_404_HOSTS = _q(
+    "SELECT host, count(*) FILTER (response_code = 404) AS not_found FROM logs "
+    "GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 25"
+)
+NOT_FOUND_PER_DAY = _q(
+    "SELECT CAST(day(ts_local) AS INT) AS day, count(*) FILTER (response_code = 404) AS not_found "
+    "FROM logs GROUP BY 1"
+)
+NOT_FOUND_PER_HOUR = _q(
+    "SELECT CAST(hour(ts_local) AS INT) AS hour, count(*) FILTER (response_code = 404) AS not_found "
+    "FROM logs GROUP BY 1"
+)
+AVG_REQUESTS_PER_WEEKDAY = _q(
+    "SELECT dayname(ts_local) AS weekday, count(*) // count(DISTINCT CAST(ts_local AS DATE)) "
+    "AS avg_requests FROM logs GROUP BY 1"
+)
+RESPONSE_CODE_SHARE = _q(
+    "SELECT response_code, count(*) AS requests, "
+    "CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () AS share FROM logs GROUP BY 1"
+)
+REQUESTS_PER_DATE = _q(
+    "SELECT CAST(ts_local AS DATE) AS date, count(*) AS requests FROM logs GROUP BY 1"
+)
+UNIQUE_HOSTS_PER_DATE = _q(
+    "SELECT CAST(ts_local AS DATE) AS date, count(DISTINCT host) AS unique_hosts FROM logs GROUP BY 1"
+)
+NOT_FOUND_PER_DATE = _q(
+    "SELECT CAST(ts_local AS DATE) AS date, count(*) FILTER (response_code = 404) AS not_found "
+    "FROM logs GROUP BY 1"
+)
+STATUS_CLASS_PER_DATE = _q(
+    "SELECT CAST(ts_local AS DATE) AS date, substr(CAST(response_code AS VARCHAR), 1, 1) || 'xx' "
+    "AS status_class, count(*) AS requests FROM logs GROUP BY 1, 2"
+)
+BYTES_PER_DATE = _q(
+    "SELECT CAST(ts_local AS DATE) AS date, count(*) AS requests, "
+    "CAST(sum(content_size) AS BIGINT) AS bytes FROM logs GROUP BY 1"
+)
+WEEKDAY_HOUR_HEATMAP = _q(
+    "SELECT dayname(ts_local) AS weekday, CAST(hour(ts_local) AS INT) AS hour, count(*) AS requests "
+    "FROM logs GROUP BY 1, 2"
+)
+TOP_HOSTS = _q(
+    "SELECT host, count(*) AS requests, CAST(sum(content_size) AS BIGINT) AS bytes FROM logs "
+    "GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10"
+)
+TOP_HOSTS_BY_BYTES = _q(
+    "SELECT host, CAST(sum(content_size) AS BIGINT) AS bytes, count(*) AS requests FROM logs "
+    "GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10"
+)
+ENDPOINT_ERROR_RATES = _q(
+    "SELECT endpoint, count(*) AS requests, count(*) FILTER (response_code <> 200) AS errors, "
+    "CAST(count(*) FILTER (response_code <> 200) AS DOUBLE) / count(*) AS error_rate "
+    "FROM logs GROUP BY 1 HAVING count(*) >= 100"
+)
+HOST_FIRST_LAST_SEEN = _q(
+    "SELECT host, to_timestamp(min(ts_epoch)) AS first_seen, to_timestamp(max(ts_epoch)) AS last_seen, "
+    "count(*) AS requests, count(DISTINCT CAST(ts_local AS DATE)) AS active_dates FROM logs GROUP BY 1"
+)
+NEW_HOSTS_PER_DATE = _q(
+    "SELECT date, count(*) AS new_hosts FROM "
+    "(SELECT host, min(CAST(ts_local AS DATE)) AS date FROM logs GROUP BY 1) GROUP BY 1"
+)
+REQUESTS_PER_MINUTE_PEAKS = _q(
+    "SELECT to_timestamp(ts_epoch - ts_epoch % 60) AS minute, count(*) AS requests FROM logs "
+    "GROUP BY ts_epoch - ts_epoch % 60 ORDER BY 2 DESC, 1 LIMIT 10"
+)
+ROLLING_7DAY_REQUESTS = _q(
+    "SELECT date, requests, CAST(sum(requests) OVER (ORDER BY date RANGE BETWEEN INTERVAL 6 DAY "
+    "PRECEDING AND CURRENT ROW) AS BIGINT) AS requests_7d FROM "
+    "(SELECT CAST(ts_local AS DATE) AS date, count(*) AS requests FROM logs GROUP BY 1)"
+)
+DUPLICATE_LINES = (
+    "SELECT value, count(*) AS copies, min(line_id) AS first_line_id, max(line_id) AS last_line_id "
+    "FROM access_log GROUP BY 1 HAVING count(*) >= 2"
+)
+METHOD_PROTOCOL_COUNTS = _q(
+    "SELECT method, protocol, count(*) AS requests FROM logs GROUP BY 1, 2"
+)
+TOP_NOT_FOUND_ENDPOINTS = _q(
+    "SELECT endpoint, count(*) AS not_found FROM logs WHERE response_code = 404 "
+    "GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10"
+)
+ERROR_SPIKE_HOURS = _q(
+    "SELECT date, hour, not_found FROM (SELECT *, avg(not_found) OVER () AS m, "
+    "stddev_pop(not_found) OVER () AS s FROM (SELECT CAST(ts_local AS DATE) AS date, "
+    "CAST(hour(ts_local) AS INT) AS hour, count(*) FILTER (response_code = 404) AS not_found "
+    "FROM logs GROUP BY 1, 2)) WHERE not_found > m + 3 * s"
+)
+TOP_USERS = _q(
+    "SELECT user_id, count(*) AS requests, count(DISTINCT host) AS hosts FROM logs "
+    "WHERE user_id <> '-' GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10"
+)
+HOST_CASE_VARIANTS = _q(
+    "SELECT lower(host) AS host_lower, count(DISTINCT host) AS spellings, count(*) AS requests "
+    "FROM logs GROUP BY 1 HAVING count(DISTINCT host) >= 2"
+)
+REQUESTS_PER_COLLECTOR_DATE = _q(
+    "SELECT split_part(source_file, '/', 1) AS collector, CAST(ts_local AS DATE) AS date, "
+    "count(*) FILTER (is_valid) AS requests, CAST(coalesce(sum(content_size), 0) AS BIGINT) AS bytes, "
+    "count(*) FILTER (NOT is_valid) AS rejects FROM tagged GROUP BY 1, 2"
+)
+DEDUPE_ACCESS_RECORDS = (
+    "SELECT DISTINCT record_id, host, client_identd, user_id, ts, utc_offset, "
+    "method, endpoint, protocol, response_code, content_size FROM access_records"
+)
