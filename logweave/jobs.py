@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logweave import workspace
 from logweave.functions.clf import RECORD_FIELDS
-from logweave.operators import extract, ingest, records, traffic
+from logweave.operators import approx, extract, forecast, graph, hosts, ingest, records, sessions, traffic
 from logweave.sources import legacy, tables
 from logweave.sources.text import write_lines
 
@@ -42,6 +42,11 @@ def valid_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ ingest
 
 
+def _read_tagged(spark: SparkSession, path: str) -> DataFrame:
+    """Read a tagged table written partitioned by ``is_valid`` (folder names are text)."""
+    return spark.read.parquet(path).withColumn("is_valid", F.col("is_valid").cast("boolean"))
+
+
 def ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse access_log; write valid records and the quarantine in one pass.
 
@@ -52,7 +57,7 @@ def ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     out = workspace.new_folder(spark, "ingest_logs")
     tagged = tagged_access_log(spark, data_dir)
     tagged.write.partitionBy("is_valid").parquet(out)
-    back = spark.read.parquet(out)
+    back = _read_tagged(spark, out)
     return back.select("line_id", "raw_line", "is_valid", "reject_reason", *RECORD_FIELDS)
 
 
@@ -174,8 +179,7 @@ def ingest_legacy_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     out = workspace.new_folder(spark, "ingest_legacy_logs")
     tagged = ingest.ingest(legacy_lines(spark, data_dir).select("line_id", "value"), keep=["line_id"])
     tagged.write.partitionBy("is_valid").parquet(out)
-    back = spark.read.parquet(out)
-    return ingest.valid_records(back, keep=["line_id"])
+    return ingest.valid_records(_read_tagged(spark, out), keep=["line_id"])
 
 
 def write_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,3 +248,68 @@ top_not_found_endpoints = _over_valid(traffic.top_not_found_endpoints)
 error_spike_hours = _over_valid(traffic.error_spike_hours)
 top_users = _over_valid(traffic.top_users)
 host_case_variants = _over_valid(traffic.host_case_variants)
+
+
+# ------------------------------------------------------------------ sessions, graph, models
+
+host_sessions = _over_valid(sessions.host_sessions)
+session_length_stats = _over_valid(sessions.session_length_stats)
+host_features = _over_valid(hosts.host_features)
+host_traffic_clusters = _over_valid(hosts.host_traffic_clusters)
+hourly_traffic_forecast = _over_valid(forecast.hourly_traffic_forecast)
+approx_unique_hosts = _over_valid(approx.approx_unique_hosts)
+approx_unique_hosts_per_date = _over_valid(approx.approx_unique_hosts_per_date)
+approx_content_size_percentiles = _over_valid(approx.approx_content_size_percentiles)
+approx_top_endpoints = _over_valid(approx.approx_top_endpoints)
+
+
+def endpoint_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of endpoints in the navigation graph of consecutive requests."""
+    v = ingest.valid_records(tagged_access_log(spark, data_dir)).select("line_id", "host", "ts", "endpoint")
+    return graph.endpoint_transition_rank(v.checkpoint())
+
+
+def robot_host_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn robot hosts from host_flags and score every host of access_log."""
+    labels = tables.read_table(spark, data_dir, tables.HOST_FLAGS)
+    return hosts.robot_host_classifier(valid_access_log(spark, data_dir), labels)
+
+
+# ------------------------------------------------------------------ multi-step plans
+
+
+def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The section table of the traffic report, written once per section."""
+    from logweave.plans.report import traffic_report as run_report
+
+    out = workspace.new_folder(spark, "traffic_report")
+    return run_report(tagged_access_log(spark, data_dir), out)
+
+
+def _batch_width(lines: DataFrame, batches: int) -> int:
+    lo, hi = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    if lo is None:
+        return 1
+    return max(1, (int(hi) - int(lo)) // batches + 1)
+
+
+def incremental_ingest(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Load access_log in ``batches`` id ranges, stopping once midway and resuming."""
+    from logweave.plans import incremental
+
+    out = workspace.new_folder(spark, "incremental_ingest")
+    lines = access_lines(spark, data_dir).select("line_id", "value")
+    width = _batch_width(lines, batches)
+    incremental.incremental_ingest(lines, out, width, stop_after=batches // 2)
+    return incremental.incremental_ingest(lines, out, width)
+
+
+def upsert_daily_traffic(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Keep the daily table current over ``batches`` id ranges, with a stop midway."""
+    from logweave.plans import incremental
+
+    out = workspace.new_folder(spark, "upsert_daily_traffic")
+    lines = access_lines(spark, data_dir).select("line_id", "value")
+    width = _batch_width(lines, batches)
+    incremental.upsert_daily_traffic(lines, out, width, stop_after=batches // 2)
+    return incremental.upsert_daily_traffic(lines, out, width)
