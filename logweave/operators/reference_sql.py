@@ -17,7 +17,7 @@ _STAMP = STAMP_PATTERN[1:-2]
 # access_log tagged valid or rejected with its typed record (DuckDB).
 PARSED_ACCESS_LOG = f"""
 WITH __g AS (
-  SELECT line_id, source_file, value,
+  SELECT *,
     regexp_extract(value, '{_LINE}',
       ['host','client_identd','user_id','stamp','method','endpoint','protocol','code','size']) AS g
   FROM access_log
@@ -46,7 +46,8 @@ WITH __g AS (
          THEN try(make_timestamp(y, mo, d, hh, mi, ss)) END AS wall
   FROM __p
 ), tagged AS (
-  SELECT line_id, source_file, value AS raw_line,
+  SELECT * EXCLUDE (value, g, matched, well_formed, d, mo, y, hh, mi, ss, off_min, off_mm, wall),
+    value AS raw_line,
     wall IS NOT NULL AS is_valid,
     CASE WHEN NOT matched THEN 'pattern' WHEN wall IS NULL THEN 'timestamp' END AS reject_reason,
     CASE WHEN wall IS NOT NULL THEN g.host END AS host,
@@ -69,10 +70,18 @@ WITH __g AS (
 """
 
 
+# The same parse over the collector feed (log_stream), keyed by event_offset.
+PARSED_LOG_STREAM = PARSED_ACCESS_LOG.replace("FROM access_log", "FROM log_stream")
+
+
 def _q(body: str) -> str:
     return PARSED_ACCESS_LOG + body
 
 
+def _s(body: str) -> str:
+    return PARSED_LOG_STREAM + body
+
+
 VALID_LOGS = _q(
     "SELECT line_id, host, client_identd, user_id, to_timestamp(ts_epoch) AS ts, ts_local, utc_offset, method, "
     "endpoint, protocol, response_code, content_size FROM logs"
@@ -231,3 +240,120 @@ DEDUPE_ACCESS_RECORDS = (
     "SELECT DISTINCT record_id, host, client_identd, user_id, ts, utc_offset, "
     "method, endpoint, protocol, response_code, content_size FROM access_records"
 )
+
+INGEST_LOGS = _q(
+    "SELECT line_id, raw_line, is_valid, reject_reason, host, client_identd, user_id, "
+    "to_timestamp(ts_epoch) AS ts, ts_local, utc_offset, method, endpoint, protocol, response_code, "
+    "content_size FROM tagged"
+)
+INCREMENTAL_INGEST = VALID_LOGS
+SCAN_LOG_LINES = "SELECT source_file, value FROM access_log"
+UPSERT_DAILY_TRAFFIC = _q(
+    "SELECT CAST(ts_local AS DATE) AS date, count(*) AS requests, "
+    "count(*) FILTER (response_code = 404) AS not_found, CAST(sum(content_size) AS BIGINT) AS bytes, "
+    "count(DISTINCT host) AS unique_hosts FROM logs GROUP BY 1"
+)
+TRAFFIC_REPORT = _q(
+    "SELECT 'lines' AS section, k AS key, CAST(v AS DOUBLE) AS value FROM (SELECT 'total' AS k, "
+    "count(*) AS v FROM tagged UNION ALL SELECT 'valid', count(*) FILTER (is_valid) FROM tagged "
+    "UNION ALL SELECT 'rejected', count(*) FILTER (NOT is_valid) FROM tagged) "
+    "UNION ALL SELECT 'status', CAST(response_code AS VARCHAR), CAST(count(*) AS DOUBLE) FROM logs GROUP BY 2 "
+    "UNION ALL SELECT 'status_share', CAST(response_code AS VARCHAR), "
+    "CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () FROM logs GROUP BY 2 "
+    "UNION ALL SELECT 'requests_per_day', CAST(day(ts_local) AS VARCHAR), CAST(count(*) AS DOUBLE) "
+    "FROM logs GROUP BY 2 "
+    "UNION ALL SELECT 'not_found_per_day', CAST(day(ts_local) AS VARCHAR), "
+    "CAST(count(*) FILTER (response_code = 404) AS DOUBLE) FROM logs GROUP BY 2 "
+    "UNION ALL SELECT 'avg_requests_per_host_per_day', CAST(day(ts_local) AS VARCHAR), "
+    "CAST(count(*) // count(DISTINCT host) AS DOUBLE) FROM logs GROUP BY 2 "
+    "UNION ALL SELECT 'avg_requests_per_weekday', dayname(ts_local), "
+    "CAST(count(*) // count(DISTINCT CAST(ts_local AS DATE)) AS DOUBLE) FROM logs GROUP BY 2"
+)
+HOST_SESSIONS = _q(
+    "SELECT host, to_timestamp(min(ts_epoch)) AS session_start, to_timestamp(max(ts_epoch)) AS session_end, "
+    "count(*) AS requests, count(DISTINCT endpoint) AS endpoints FROM ("
+    "SELECT *, sum(CASE WHEN prev IS NULL OR ts_epoch - prev > 1800 THEN 1 ELSE 0 END) OVER "
+    "(PARTITION BY host ORDER BY ts_epoch ROWS UNBOUNDED PRECEDING) AS sid FROM ("
+    "SELECT *, lag(ts_epoch) OVER (PARTITION BY host ORDER BY ts_epoch) AS prev FROM logs)) "
+    "GROUP BY host, sid"
+)
+SESSION_LENGTH_STATS = _q(
+    "SELECT CAST(arg_min(ts_local, ts_epoch) AS DATE) AS date_first, host, sid, count(*) AS n, "
+    "max(ts_epoch) - min(ts_epoch) AS secs FROM ("
+    "SELECT *, sum(CASE WHEN prev IS NULL OR ts_epoch - prev > 1800 THEN 1 ELSE 0 END) OVER "
+    "(PARTITION BY host ORDER BY ts_epoch ROWS UNBOUNDED PRECEDING) AS sid FROM ("
+    "SELECT *, lag(ts_epoch) OVER (PARTITION BY host ORDER BY ts_epoch) AS prev FROM logs)) "
+    "GROUP BY host, sid"
+).replace(
+    "SELECT CAST(arg_min(ts_local, ts_epoch) AS DATE) AS date_first",
+    "SELECT date_first AS date, count(*) AS sessions, avg(n) AS avg_requests, avg(secs) AS avg_seconds "
+    "FROM (SELECT CAST(arg_min(ts_local, ts_epoch) AS DATE) AS date_first",
+) + ") GROUP BY 1"
+HOST_FEATURES = _q(
+    "SELECT host, count(*) AS requests, count(DISTINCT endpoint) AS distinct_endpoints, "
+    "CAST(count(*) FILTER (method = 'HEAD') AS DOUBLE) / count(*) AS head_share, "
+    "bool_or(endpoint = '/robots.txt') AS fetched_robots, "
+    "CAST(count(*) FILTER (response_code = 404) AS DOUBLE) / count(*) AS not_found_share, "
+    "CAST(count(DISTINCT hour(ts_local)) AS INT) AS active_hours, "
+    "CAST(count(*) FILTER (hour(ts_local) < 6) AS DOUBLE) / count(*) AS night_share "
+    "FROM logs GROUP BY 1"
+)
+UNIFY_ACCESS_SOURCES = _q(
+    "SELECT 'log' AS source, line_id AS id, host, client_identd, user_id, to_timestamp(ts_epoch) AS ts, "
+    "ts_local, utc_offset, method, endpoint, protocol, response_code, content_size FROM logs "
+    "UNION ALL SELECT DISTINCT 'records', record_id, host, coalesce(client_identd, '-'), "
+    "coalesce(user_id, '-'), ts, CAST(timezone('UTC', ts) AS TIMESTAMP) + to_seconds("
+    "(CASE WHEN substr(utc_offset, 1, 1) = '-' THEN -1 ELSE 1 END) * "
+    "(CAST(substr(utc_offset, 2, 2) AS INT) * 3600 + CAST(substr(utc_offset, 4, 2) AS INT) * 60)), "
+    "utc_offset, method, endpoint, coalesce(protocol, ''), response_code, coalesce(content_size, 0) "
+    "FROM access_records"
+)
+STREAM_INGEST_LOGS = _s(
+    "SELECT event_offset, arrival_ts, collector, host, client_identd, user_id, to_timestamp(ts_epoch) AS ts, "
+    "ts_local, utc_offset, method, endpoint, protocol, response_code, content_size FROM logs"
+)
+STREAM_HOURLY_REQUESTS = _s(
+    "SELECT to_timestamp(ts_epoch - ts_epoch % 3600) AS window_start, count(*) AS requests, "
+    "count(*) FILTER (response_code = 404) AS not_found FROM logs GROUP BY ts_epoch - ts_epoch % 3600"
+)
+STREAM_DEDUP_LINES = (
+    "SELECT min(event_offset) AS event_offset, arg_min(arrival_ts, event_offset) AS arrival_ts, value "
+    "FROM log_stream GROUP BY value"
+)
+STREAM_NOT_FOUND_WINDOWS = _s(
+    "SELECT to_timestamp(ts_epoch - ts_epoch % 300) AS window_start, "
+    "count(*) FILTER (response_code = 404) AS not_found, count(*) AS requests FROM logs "
+    "GROUP BY ts_epoch - ts_epoch % 300 HAVING count(*) FILTER (response_code = 404) >= 1"
+)
+STREAM_UNIQUE_HOSTS_PER_DATE = _s(
+    "SELECT CAST(ts_local AS DATE) AS date, count(DISTINCT host) AS unique_hosts FROM logs GROUP BY 1"
+)
+STREAM_ARRIVAL_LAG = _s(
+    "SELECT collector, count(*) AS lines, "
+    "count(*) FILTER (floor((epoch_us(arrival_ts) - ts_epoch * 1000000) / 1000000) > 7200) AS late_lines, "
+    "CAST(max(floor((epoch_us(arrival_ts) - ts_epoch * 1000000) / 1000000)) AS BIGINT) AS max_lag_seconds "
+    "FROM logs GROUP BY 1"
+)
+_FIRST_DELIVERIES = "WHERE event_offset IN (SELECT min(event_offset) FROM log_stream GROUP BY value)"
+STREAM_DAILY_UPSERT = _s(
+    "SELECT CAST(ts_local AS DATE) AS date, count(*) AS requests, "
+    "count(*) FILTER (response_code = 404) AS not_found, CAST(sum(content_size) AS BIGINT) AS bytes "
+    f"FROM logs {_FIRST_DELIVERIES} GROUP BY 1"
+)
+STREAM_SESSIONS = _s(
+    "SELECT host, to_timestamp(min(ts_epoch)) AS session_start, to_timestamp(max(ts_epoch)) AS session_end, "
+    "count(*) AS requests FROM ("
+    "SELECT *, sum(CASE WHEN prev IS NULL OR ts_epoch - prev > 1800 THEN 1 ELSE 0 END) OVER "
+    "(PARTITION BY host ORDER BY ts_epoch ROWS UNBOUNDED PRECEDING) AS sid FROM ("
+    f"SELECT *, lag(ts_epoch) OVER (PARTITION BY host ORDER BY ts_epoch) AS prev FROM logs {_FIRST_DELIVERIES})) "
+    "GROUP BY host, sid"
+)
+EXPORT_CLF = (
+    "SELECT record_id, host || ' ' || coalesce(client_identd, '-') || ' ' || coalesce(user_id, '-') || ' [' "
+    "|| strftime(CAST(timezone('UTC', ts) AS TIMESTAMP) + to_seconds("
+    "(CASE WHEN substr(utc_offset, 1, 1) = '-' THEN -1 ELSE 1 END) * "
+    "(CAST(substr(utc_offset, 2, 2) AS INT) * 3600 + CAST(substr(utc_offset, 4, 2) AS INT) * 60)), "
+    "'%d/%b/%Y:%H:%M:%S') || ' ' || utc_offset || '] \"' || method || ' ' || endpoint || ' ' "
+    "|| coalesce(protocol, '') || '\" ' || CAST(response_code AS VARCHAR) || ' ' "
+    "|| CAST(coalesce(content_size, 0) AS VARCHAR) AS line FROM access_records"
+)

@@ -60,6 +60,15 @@ CASES = {
     "host_case_variants": sql.HOST_CASE_VARIANTS,
     "requests_per_collector_date": sql.REQUESTS_PER_COLLECTOR_DATE,
     "dedupe_access_records": sql.DEDUPE_ACCESS_RECORDS,
+    "ingest_logs": sql.INGEST_LOGS,
+    "incremental_ingest": sql.INCREMENTAL_INGEST,
+    "upsert_daily_traffic": sql.UPSERT_DAILY_TRAFFIC,
+    "traffic_report": sql.TRAFFIC_REPORT,
+    "host_sessions": sql.HOST_SESSIONS,
+    "session_length_stats": sql.SESSION_LENGTH_STATS,
+    "host_features": sql.HOST_FEATURES,
+    "unify_access_sources": sql.UNIFY_ACCESS_SOURCES,
+    "export_clf": sql.EXPORT_CLF,
 }
 
 
