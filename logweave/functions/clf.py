@@ -40,10 +40,30 @@ WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 # Largest offset from UTC a stamp may carry, in minutes (18:00).
 MAX_OFFSET_MINUTES = 18 * 60
 
+# The same grammar in a form that never backtracks into the request.  In
+# LINE_PATTERN a failing line with a long endpoint makes the engine retry
+# every split of the endpoint, which is quadratic in its length (query
+# strings reach thousands of characters).  Here the endpoint and protocol
+# are possessive runs of non-whitespace characters that stop before the
+# fixed tail '" <3 digits> <size>' at the end of the line.  That tail can
+# start at one position only (the size is the last whitespace-free run), so
+# the runs take exactly the tokens the greedy grammar settles on, and a
+# line matches one pattern exactly when it matches the other, with the same
+# groups.
+_TAIL = r'" \d{3} \S+\z'
+_TOKEN_CHAR = r"(?:(?!" + _TAIL + r")\S)"
+MATCH_PATTERN = (
+    r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) '
+    + "(" + _TOKEN_CHAR + "++)"
+    + r"\s*+"
+    + "(" + _TOKEN_CHAR + "*+)"
+    + r' *+" (\d{3}) (\S+)\z'
+)
+
 _GROUPS = 9
 _SEP = "\n"
 _ANY = r"(?s:.*)\z"
-_SPLIT_PATTERN = f"^(?:{LINE_PATTERN[1:]})|^{_ANY}"
+_SPLIT_PATTERN = f"^(?:{MATCH_PATTERN[1:]})|^{_ANY}"
 _REPLACEMENT = _SEP.join(f"${i}" for i in range(1, _GROUPS + 1))
 
 # Reject reasons.

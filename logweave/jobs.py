@@ -266,7 +266,7 @@ approx_top_endpoints = _over_valid(approx.approx_top_endpoints)
 def endpoint_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of endpoints in the navigation graph of consecutive requests."""
     v = ingest.valid_records(tagged_access_log(spark, data_dir)).select("line_id", "host", "ts", "endpoint")
-    return graph.endpoint_transition_rank(v.checkpoint())
+    return graph.endpoint_transition_rank(v)
 
 
 def robot_host_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,7 @@ def pagerank(
 
 def endpoint_transition_rank(v: DataFrame, damping: float = 0.85, gap_seconds: int = 1800) -> DataFrame:
     """PageRank of every endpoint of ``v`` in its navigation graph."""
+    v = v.select("line_id", "host", "ts", "endpoint").checkpoint()
     nodes = v.select(F.col("endpoint").alias("node"))
     edges = navigation_steps(v, gap_seconds)
     ranks = pagerank(nodes, edges, damping=damping)

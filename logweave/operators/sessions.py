@@ -97,9 +97,19 @@ def assign_sessions(
     return y.select(*[F.col(c) for c in v.columns], F.timestamp_micros(start_e).alias("session_start"))
 
 
+def _compact(v: DataFrame, cols: list[str]) -> DataFrame:
+    """The few columns a multi-pass plan reads, written once to the checkpoint folder.
+
+    The session plans read their input in several passes (bucket summaries,
+    windows, joins).  Without this, each pass would rescan and re-parse the
+    raw lines; with it, they read a narrow table written once.
+    """
+    return v.select(*cols).checkpoint()
+
+
 def host_sessions(v: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """One row per session: host, start, end, requests and distinct endpoints."""
-    s = assign_sessions(v.select("host", "ts", "endpoint"), gap_seconds)
+    s = assign_sessions(_compact(v, ["host", "ts", "endpoint"]), gap_seconds)
     return s.groupBy("host", "session_start").agg(
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("requests"),
@@ -109,7 +119,7 @@ def host_sessions(v: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
 
 def session_length_stats(v: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Per local date of a session's first request: sessions, mean requests, mean seconds."""
-    s = assign_sessions(v.select("host", "ts", "ts_local"), gap_seconds)
+    s = assign_sessions(_compact(v, ["host", "ts", "ts_local"]), gap_seconds)
     per = s.groupBy("host", "session_start").agg(
         F.min_by("ts_local", "ts").alias("first_local"),
         F.max("ts").alias("session_end"),
@@ -130,7 +140,7 @@ def navigation_steps(v: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     same host follows within ``gap_seconds`` and asks for another endpoint.
     """
     x = with_previous(
-        v.select("host", "ts", "line_id", "endpoint"), gap_seconds, order=["line_id"], carry=["endpoint"]
+        _compact(v, ["host", "ts", "line_id", "endpoint"]), gap_seconds, order=["line_id"], carry=["endpoint"]
     )
     steps = x.where(
         F.col("__prev_e").isNotNull() & (F.col("__prev_endpoint") != F.col("endpoint"))

@@ -15,6 +15,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``; Catalyst prunes unused columns."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` from ``data_dir``; Catalyst prunes unused columns.
+
+    With ``spread``, a table that the scan splits into fewer partitions than
+    the session has cores is spread over all cores (see ``spread_small``).
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_small(df) if spread else df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame that has fewer partitions than the session has cores.
+
+    A small table stored as one parquet row group is read by a single task,
+    and the line parse, not the read, is the expensive step.  Spreading it
+    costs a shuffle of a few megabytes and lets every core parse.  A large
+    table already has at least one split per core and is returned as it is,
+    so at scale no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
