@@ -248,6 +248,8 @@ top_not_found_endpoints = _over_valid(traffic.top_not_found_endpoints)
 error_spike_hours = _over_valid(traffic.error_spike_hours)
 top_users = _over_valid(traffic.top_users)
 host_case_variants = _over_valid(traffic.host_case_variants)
+top_endpoints_by_bytes = _over_valid(traffic.top_endpoints_by_bytes)
+peak_hour_per_date = _over_valid(traffic.peak_hour_per_date)
 
 
 # ------------------------------------------------------------------ sessions, graph, models

@@ -357,3 +357,12 @@ EXPORT_CLF = (
     "|| coalesce(protocol, '') || '\" ' || CAST(response_code AS VARCHAR) || ' ' "
     "|| CAST(coalesce(content_size, 0) AS VARCHAR) AS line FROM access_records"
 )
+TOP_ENDPOINTS_BY_BYTES = _q(
+    "SELECT endpoint, CAST(sum(content_size) AS BIGINT) AS bytes, count(*) AS requests FROM logs "
+    "GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10"
+)
+PEAK_HOUR_PER_DATE = _q(
+    "SELECT date, hour, requests FROM (SELECT *, row_number() OVER (PARTITION BY date ORDER BY requests DESC, "
+    "hour) AS rk FROM (SELECT CAST(ts_local AS DATE) AS date, CAST(hour(ts_local) AS INT) AS hour, "
+    "count(*) AS requests FROM logs GROUP BY 1, 2)) WHERE rk = 1"
+)

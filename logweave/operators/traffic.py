@@ -125,6 +125,12 @@ def top_endpoints(v: DataFrame, k: int = 10) -> DataFrame:
     return _top(v.groupBy("endpoint").agg(_n().alias("requests")), k, "requests", "endpoint")
 
 
+def top_endpoints_by_bytes(v: DataFrame, k: int = 10) -> DataFrame:
+    """The endpoints that served the most bytes (where bandwidth goes)."""
+    agg = v.groupBy("endpoint").agg(_bigint_sum("content_size").alias("bytes"), _n().alias("requests"))
+    return _top(agg, k, "bytes", "endpoint")
+
+
 def top_error_endpoints(v: DataFrame, k: int = 10) -> DataFrame:
     """Endpoints with most responses whose status is not 200 (3xx counts)."""
     errs = v.where(F.col("response_code") != OK).groupBy("endpoint").agg(_n().alias("errors"))
@@ -263,6 +269,19 @@ def weekday_hour_heatmap(v: DataFrame) -> DataFrame:
     )
 
 
+def peak_hour_per_date(v: DataFrame) -> DataFrame:
+    """For each local date, its busiest local hour (earliest hour on ties).
+
+    ``max_by`` over one row per (date, hour), so the pick needs no window.
+    """
+    per = v.groupBy(local_date().alias("date"), local_hour().alias("hour")).agg(_n().alias("requests"))
+    best = per.groupBy("date").agg(
+        F.max_by(F.struct(F.col("hour"), F.col("requests")), F.struct(F.col("requests"), -F.col("hour")))
+        .alias("b")
+    )
+    return best.select("date", F.col("b.hour").alias("hour"), F.col("b.requests").alias("requests"))
+
+
 def rolling_7day_requests(v: DataFrame) -> DataFrame:
     """Requests per local date and over that date and the six before it.
 

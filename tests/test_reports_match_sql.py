@@ -69,6 +69,8 @@ CASES = {
     "host_features": sql.HOST_FEATURES,
     "unify_access_sources": sql.UNIFY_ACCESS_SOURCES,
     "export_clf": sql.EXPORT_CLF,
+    "top_endpoints_by_bytes": sql.TOP_ENDPOINTS_BY_BYTES,
+    "peak_hour_per_date": sql.PEAK_HOUR_PER_DATE,
 }
 
 
