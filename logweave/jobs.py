@@ -103,20 +103,19 @@ RANGE_END = datetime(2025, 7, 20, tzinfo=timezone(timedelta(hours=-4)))
 
 
 def _extract_and_write(spark: SparkSession, data_dir: str, predicate, job: str) -> DataFrame:
-    """Select, write the selection (parquet, then verbatim text) and audit it.
+    """Decide every line once, then write the kept lines verbatim and the audit.
 
-    The parse and the audit happen once, while the selection is written as
-    parquet; the text export and the returned rows then read that table.
+    The decisions are written partitioned by outcome; the kept lines (a
+    partition-pruned read) become text files, and the audit is a count over
+    the decision table, so the raw lines are parsed once.
     """
     out = workspace.new_folder(spark, job)
-    kept, obs = extract.observed_filter(tagged_access_log(spark, data_dir), predicate)
-    kept.write.parquet(f"{out}/selected")
-    audit = obs.get
-    spark.createDataFrame(
-        [(audit["recognized"], audit["erroneous"], audit["filtered_out"])],
-        "recognized bigint, erroneous bigint, filtered_out bigint",
-    ).write.parquet(f"{out}/audit")
-    selected = spark.read.parquet(f"{out}/selected")
+    extract.decisions(tagged_access_log(spark, data_dir), predicate).write.partitionBy("outcome").parquet(
+        f"{out}/decisions"
+    )
+    decided = spark.read.parquet(f"{out}/decisions")
+    extract.audit_from_decisions(decided).write.parquet(f"{out}/audit")
+    selected = decided.where(F.col("outcome") == extract.KEPT).select("line_id", "value")
     write_lines(selected, f"{out}/lines")
     return selected
 

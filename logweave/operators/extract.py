@@ -5,16 +5,17 @@ A predicate is a boolean ``Column`` over the record fields of
 which it is null is dropped.  The audit counts lines recognized (valid, kept
 or not), erroneous (rejected) and filtered out (valid but dropped).
 
-Extraction is one map-only stage: scan, parse, filter, write.  The audit can
-be taken during the write itself with ``DataFrame.observe``, so no second pass
-over the input is needed.
+Extraction is one map-only stage: scan, parse, decide, write.  Writing every
+line's decision (``outcome``: kept, filtered or rejected) partitioned by that
+decision lets the kept lines and the audit both come from the written table,
+so the raw input is read and parsed once.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,11 +43,34 @@ def filter_audit(tagged: DataFrame, predicate: Column) -> DataFrame:
     return tagged.agg(*audit_columns(predicate))
 
 
-def observed_filter(tagged: DataFrame, predicate: Column, key: str = "line_id") -> tuple[DataFrame, Observation]:
-    """``filter_lines`` plus an ``Observation`` that holds the audit after an action."""
-    obs = Observation("filter_audit")
-    watched = tagged.observe(obs, *audit_columns(predicate))
-    return filter_lines(watched, predicate, key), obs
+KEPT = "kept"
+FILTERED = "filtered"
+REJECTED = "rejected"
+
+
+def outcome(predicate: Column) -> Column:
+    """``'kept'``, ``'filtered'`` (valid, predicate false or null) or ``'rejected'``."""
+    return (
+        F.when(~F.col("is_valid"), F.lit(REJECTED))
+        .when(F.coalesce(predicate, F.lit(False)), F.lit(KEPT))
+        .otherwise(F.lit(FILTERED))
+    )
+
+
+def decisions(tagged: DataFrame, predicate: Column, key: str = "line_id") -> DataFrame:
+    """``key``, ``outcome`` and, for kept lines only, the verbatim ``value``."""
+    o = outcome(predicate)
+    return tagged.select(key, o.alias("outcome"), F.when(o == KEPT, F.col("raw_line")).alias("value"))
+
+
+def audit_from_decisions(d: DataFrame) -> DataFrame:
+    """The filter audit computed from a decision table."""
+    o = F.col("outcome")
+    return d.agg(
+        F.count_if(o != REJECTED).alias("recognized"),
+        F.count_if(o == REJECTED).alias("erroneous"),
+        F.count_if(o == FILTERED).alias("filtered_out"),
+    )
 
 
 def instant(when: datetime) -> Column:
