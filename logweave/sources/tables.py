@@ -26,15 +26,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
 
 
 def spread_small(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame that has fewer partitions than the session has cores.
+    """Spread a DataFrame that has fewer partitions than the session has cores.
 
     A small table stored as one parquet row group is read by a single task,
     and the line parse, not the read, is the expensive step.  Spreading it
-    costs a shuffle of a few megabytes and lets every core parse.  A large
-    table already has at least one split per core and is returned as it is,
-    so at scale no shuffle is added.
+    costs a shuffle of a few megabytes and lets every core parse.  Rows are
+    hash-partitioned on all their columns, which is deterministic on retry
+    without the local sort a round-robin split needs.  A large table already
+    has at least one split per core and is returned as it is, so at scale no
+    shuffle is added.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming or df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, *df.columns)
