@@ -137,7 +137,7 @@ def extract_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def access_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, tables.ACCESS_RECORDS)
+    return tables.read_table(spark, data_dir, tables.ACCESS_RECORDS, spread=False)
 
 
 def dedupe_access_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,7 +272,7 @@ def endpoint_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robot_host_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn robot hosts from host_flags and score every host of access_log."""
-    labels = tables.read_table(spark, data_dir, tables.HOST_FLAGS)
+    labels = tables.read_table(spark, data_dir, tables.HOST_FLAGS, spread=False)
     return hosts.robot_host_classifier(valid_access_log(spark, data_dir), labels)
 
 

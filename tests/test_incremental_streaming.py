@@ -154,3 +154,26 @@ def test_stream_unique_hosts_and_lag(spark):
     lag, _ = _run_twice(spark, stream.start_arrival_lag, stream.read_arrival_lag)
     r = lag.first()
     assert (r.collector, r.late_lines, r.max_lag_seconds) == ("c1", 0, 240)
+
+
+def test_watermark_drops_lines_more_than_two_hours_behind(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="stream-") + "/job"
+    first = [
+        (0, T0, "c1", _line(T0 + timedelta(minutes=5))),
+        (1, T0, "c1", _line(T0 + timedelta(hours=3, minutes=5))),
+    ]
+    late = [
+        (2, T0, "c1", _line(T0 + timedelta(minutes=10))),  # 2h55m behind the newest event
+        (3, T0, "c1", _line(T0 + timedelta(hours=2, minutes=30))),  # 35 minutes behind
+    ]
+    _land(spark, landing, first, "chunk-00000")
+    stream.start_watermarked_hourly(read_feed(spark, landing + "/*"), out).awaitTermination()
+    _land(spark, landing, late, "chunk-00001")
+    stream.start_watermarked_hourly(read_feed(spark, landing + "/*"), out).awaitTermination()
+    got = {
+        int(r.window_start.timestamp()): r.requests for r in stream.read_watermarked_hourly(spark, out).collect()
+    }
+    hour = 3600
+    t0 = int(T0.timestamp())
+    assert got == {t0: 1, t0 + 2 * hour: 1, t0 + 3 * hour: 1}
