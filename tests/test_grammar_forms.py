@@ -35,14 +35,14 @@ def _groups(p: re.Pattern, line: str):
 
 @settings(max_examples=3000, deadline=None)
 @given(requests, tails)
-def test_same_verdict_and_groups(request, tail):
+def test_same_outcome_and_groups(request, tail):
     line = PREFIX + request + tail
     assert _groups(FAST, line) == _groups(GRAMMAR, line)
 
 
 @settings(max_examples=500, deadline=None)
 @given(st.text(st.sampled_from(list(' "ab1[]/:-+\t')), max_size=60))
-def test_same_verdict_on_arbitrary_text(text):
+def test_same_outcome_on_arbitrary_text(text):
     assert _groups(FAST, text) == _groups(GRAMMAR, text)
 
 

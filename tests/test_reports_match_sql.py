@@ -1,6 +1,6 @@
 """Each batch report equals its DuckDB restatement on the shared test tables.
 
-The DuckDB side parses the raw lines itself (``logweave.operators.reference_sql``),
+The DuckDB side parses the raw lines itself (``logweave.operators.duckdb_sql``),
 so these comparisons check ingest and aggregation together.  They run on the
 odd-rows folder (nulls, repeats, dirty lines) and on a scale-factor folder.
 """
@@ -12,7 +12,7 @@ import os
 import pytest
 
 from logweave import jobs
-from logweave.operators import reference_sql as sql
+from logweave.operators import duckdb_sql as sql
 
 from compare import assert_same
 
