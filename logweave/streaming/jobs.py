@@ -15,9 +15,13 @@ date or collector), so it stays small however much data flows through.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from logweave.functions.clf import RECORD_FIELDS
 from logweave.operators import ingest
@@ -226,32 +230,96 @@ def read_dedup_lines(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def start_sessions(
-    feed: DataFrame, out: str, gap: str = "30 minutes", trigger: dict | None = None
-) -> StreamingQuery:
-    """Per-host sessions closed after ``gap`` of silence, over first deliveries.
+def merge_sessions(
+    starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, gap_us: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge intervals ``[start, end]`` with ``count`` requests into sessions.
 
-    Spark's session windows merge a request into a session when it falls
-    within ``gap`` of the session's last request, so a gap of exactly
-    ``gap`` continues the session.  Late lines may merge sessions, so every
-    session is kept in state and each micro-batch publishes the whole set.
+    Intervals are sorted by start; a new session begins where an interval
+    starts more than ``gap_us`` after the latest end seen so far.  Existing
+    sessions are intervals, new requests are points, so one call folds a
+    micro-batch into a host's sessions, including late requests that bridge
+    two sessions.
     """
-    v = valid(first_deliveries(feed))
-    agg = v.groupBy("host", F.session_window("ts", gap)).agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"),
-    )
-    table = VersionedTable(_table(out), ["host", "session_start"])
+    order = np.argsort(starts, kind="stable")
+    s, e, c = starts[order], ends[order], counts[order]
+    latest_end = np.maximum.accumulate(e)
+    breaks = np.empty(len(s), dtype=bool)
+    breaks[0] = True
+    breaks[1:] = s[1:] - latest_end[:-1] > gap_us
+    at = np.flatnonzero(breaks)
+    return s[at], np.maximum.reduceat(e, at), np.add.reduceat(c, at)
+
+
+_SESSION_OUT = "host string, start_us long, end_us long, requests long, live boolean"
+_SESSION_STATE = "starts array<long>, ends array<long>, counts array<long>"
+
+
+def _session_updates(gap_us: int):
+    def update(key, batches, state):
+        (host,) = key
+        new = np.concatenate([b["e"].to_numpy(dtype="int64") for b in batches])
+        if state.exists:
+            old_s, old_e, old_c = (np.asarray(x, dtype="int64") for x in state.get)
+        else:
+            old_s = old_e = old_c = np.empty(0, dtype="int64")
+        s, e, c = merge_sessions(
+            np.concatenate([old_s, new]),
+            np.concatenate([old_e, new]),
+            np.concatenate([old_c, np.ones(len(new), dtype="int64")]),
+            gap_us,
+        )
+        state.update((s.tolist(), e.tolist(), c.tolist()))
+        before = set(zip(old_s.tolist(), old_e.tolist(), old_c.tolist()))
+        changed = [(a, b, n) for a, b, n in zip(s.tolist(), e.tolist(), c.tolist()) if (a, b, n) not in before]
+        gone = set(old_s.tolist()) - set(s.tolist())
+        rows = [(host, a, b, n, True) for a, b, n in changed] + [(host, a, a, 0, False) for a in sorted(gone)]
+        yield pd.DataFrame(rows, columns=["host", "start_us", "end_us", "requests", "live"]).astype(
+            {"start_us": "int64", "end_us": "int64", "requests": "int64", "live": "bool"}
+        )
 
-    def prepare(b: DataFrame) -> DataFrame:
-        return b.select("host", "session_start", "session_end", "requests")
+    return update
 
-    return run_foreach_batch(agg, "complete", table.sink("replace", prepare), _checkpoint(out), trigger)
+
+def start_sessions(
+    feed: DataFrame, out: str, gap_seconds: int = 30 * 60, trigger: dict | None = None
+) -> StreamingQuery:
+    """Per-host sessions closed after ``gap_seconds`` of silence, over first deliveries.
+
+    Each host's state holds its sessions as (start, end, requests).  A
+    micro-batch calls one vectorized merge per touched host (late requests
+    may extend or join sessions) and publishes only the sessions that
+    changed, plus a tombstone for each session absorbed into another.  The
+    cost of a trigger therefore follows the hosts it touches, not the whole
+    history.  The log keeps every batch's changes; the current sessions are
+    the latest live row per (host, start).  A request exactly ``gap_seconds``
+    after the previous one continues the session.
+    """
+    v = valid(first_deliveries(feed)).select("host", F.unix_micros("ts").alias("e"))
+    changes = v.groupBy("host").applyInPandasWithState(
+        _session_updates(gap_seconds * 1_000_000),
+        _SESSION_OUT,
+        _SESSION_STATE,
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    return run_foreach_batch(changes, "update", batch_log_sink(_table(out)), _checkpoint(out), trigger)
 
 
 def read_sessions(spark: SparkSession, out: str) -> DataFrame:
-    return _latest(spark, out, "host string, session_start timestamp, session_end timestamp, requests bigint")
+    try:
+        log = spark.read.parquet(_table(out))
+    except AnalysisException:
+        return spark.createDataFrame([], "host string, session_start timestamp, session_end timestamp, requests bigint")
+    latest = log.groupBy("host", "start_us").agg(
+        F.max_by(F.struct("live", "end_us", "requests"), "batch").alias("last")
+    )
+    return latest.where("last.live").select(
+        "host",
+        F.timestamp_micros("start_us").alias("session_start"),
+        F.timestamp_micros("last.end_us").alias("session_end"),
+        F.col("last.requests").alias("requests"),
+    )
 
 
 def _latest(spark: SparkSession, out: str, schema: str) -> DataFrame:

@@ -177,3 +177,36 @@ def test_watermark_drops_lines_more_than_two_hours_behind(spark):
     hour = 3600
     t0 = int(T0.timestamp())
     assert got == {t0: 1, t0 + 2 * hour: 1, t0 + 3 * hour: 1}
+
+
+def test_late_request_joins_two_streamed_sessions(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="stream-") + "/job"
+    first = [
+        (0, T0, "c1", _line(T0, host="h")),
+        (1, T0, "c1", _line(T0 + timedelta(minutes=40), host="h")),
+        (2, T0, "c1", _line(T0 + timedelta(minutes=70), host="h")),
+    ]
+    late = [(3, T0, "c1", _line(T0 + timedelta(minutes=20), host="h"))]
+    _land(spark, landing, first, "chunk-00000")
+    stream.start_sessions(read_feed(spark, landing + "/*"), out).awaitTermination()
+    before = sorted((r.session_start, r.requests) for r in stream.read_sessions(spark, out).collect())
+    assert [n for _, n in before] == [1, 2]
+    _land(spark, landing, late, "chunk-00001")
+    stream.start_sessions(read_feed(spark, landing + "/*"), out).awaitTermination()
+    after = [(int(r.session_start.timestamp()), int(r.session_end.timestamp()), r.requests)
+             for r in stream.read_sessions(spark, out).collect()]
+    t0 = int(T0.timestamp())
+    assert after == [(t0, t0 + 70 * 60, 4)]
+
+
+def test_merge_sessions_vectorized():
+    import numpy as np
+
+    gap = 1800
+    s, e, c = stream.merge_sessions(
+        np.array([0, 4000, 100, 2000, 5801]), np.array([1000, 4000, 100, 2000, 5801]), np.array([5, 1, 1, 1, 1]), gap
+    )
+    # 2000 is within 1800 of 1000 (the latest end so far); 4000 is exactly 2000 later: a new session;
+    # 5801 is 1801 after 4000: another one.
+    assert (s.tolist(), e.tolist(), c.tolist()) == ([0, 4000, 5801], [2000, 4000, 5801], [7, 1, 1])
