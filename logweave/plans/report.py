@@ -24,15 +24,6 @@ from pyspark.sql import functions as F
 
 from logweave.operators import ingest, traffic
 
-SECTIONS = [
-    "lines",
-    "status",
-    "status_share",
-    "requests_per_day",
-    "not_found_per_day",
-    "avg_requests_per_host_per_day",
-    "avg_requests_per_weekday",
-]
 
 
 def _rows(df: DataFrame, section: str, key: Column, value: Column) -> DataFrame:
@@ -88,11 +79,12 @@ def sections(tagged: DataFrame) -> dict[str, DataFrame]:
 
 
 def traffic_report(tagged: DataFrame, out: str, sample_size: int = 10) -> DataFrame:
-    """Write every section under ``out/<section>`` and the reject sample.
+    """Write every section under ``out/sections/section=<name>`` and the reject sample.
 
     ``tagged`` is read exactly once: it is checkpointed first, and every
-    section and the sample read the checkpoint.  Returns the union of the
-    written sections.
+    section and the sample read the checkpoint.  The sections are written by
+    one job as one table partitioned by section (a folder per section).
+    Returns that table.
     """
     spark = tagged.sparkSession
     # Only the columns the sections read; raw text is kept for rejects only.
@@ -106,11 +98,11 @@ def traffic_report(tagged: DataFrame, out: str, sample_size: int = 10) -> DataFr
         "response_code",
     )
     once = narrow.checkpoint()
-    for name, df in sections(once).items():
-        df.coalesce(1).write.parquet(f"{out}/{name}")
-    ingest.rejected_sample(once, n=sample_size).write.parquet(f"{out}/rejected_sample")
-    parts = [spark.read.parquet(f"{out}/{name}") for name in SECTIONS]
-    result = parts[0]
+    parts = list(sections(once).values())
+    union = parts[0]
     for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        union = union.unionByName(p)
+    # One job writes every section, each into its own section=<name> folder.
+    union.repartition("section").write.partitionBy("section").parquet(f"{out}/sections")
+    ingest.rejected_sample(once, n=sample_size).write.parquet(f"{out}/rejected_sample")
+    return spark.read.parquet(f"{out}/sections").select("section", "key", "value")
