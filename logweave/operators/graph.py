@@ -51,7 +51,7 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-6,
+    tol: float = 1e-5,
     max_iter: int = 200,
 ) -> DataFrame:
     """Stationary ranks of ``nodes(node)`` under weighted ``edges(src, dst, weight)``.

@@ -120,3 +120,24 @@ def test_pagerank_matches_dense_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for k, v in expected.items():
         assert abs(got[k] - v) <= 1e-3 * v, k
+
+
+def test_pagerank_on_table_matches_dense_iteration(spark, sf_mid):
+    from compare import duckdb_rows
+
+    from logweave import jobs
+    from logweave.operators import duckdb_sql
+
+    steps_sql = duckdb_sql.PARSED_ACCESS_LOG + (
+        "SELECT prev_ep, endpoint, count(*) FROM (SELECT endpoint, ts_epoch, "
+        "lag(endpoint) OVER w AS prev_ep, lag(ts_epoch) OVER w AS prev_t FROM logs "
+        "WINDOW w AS (PARTITION BY host ORDER BY ts_epoch, line_id)) "
+        "WHERE prev_ep IS NOT NULL AND ts_epoch - prev_t <= 1800 AND prev_ep <> endpoint GROUP BY 1, 2"
+    )
+    _, steps = duckdb_rows(steps_sql, sf_mid)
+    _, nodes = duckdb_rows(duckdb_sql.PARSED_ACCESS_LOG + "SELECT DISTINCT endpoint FROM logs", sf_mid)
+    expected = _numpy_pagerank({n for (n,) in nodes}, Counter({(a, b): w for a, b, w in steps}))
+    got = {r.endpoint: r.rank for r in jobs.endpoint_transition_rank(spark, sf_mid).collect()}
+    assert set(got) == set(expected)
+    worst = max(abs(got[k] - v) / v for k, v in expected.items())
+    assert worst <= 1e-3, worst
