@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -67,7 +68,11 @@ class VersionedTable:
     def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         if not _exists(spark, self.path):
             return None
-        versions = spark.read.parquet(self.path)
+        try:
+            versions = spark.read.parquet(self.path)
+        except AnalysisException:
+            # Only empty micro-batches have run: nothing holds a row yet.
+            return None
         if before is not None:
             versions = versions.where(F.col("version") < before)
         newest = versions.agg(F.max("version")).first()[0]

@@ -70,13 +70,34 @@ def start_ingest(feed: DataFrame, out: str, trigger: dict | None = None) -> Stre
     return append_files(parsed(feed), _table(out), _checkpoint(out), ["is_valid"], trigger)
 
 
+_REQUEST_SCHEMA = (
+    "event_offset bigint, arrival_ts timestamp, collector string, host string, client_identd string, "
+    "user_id string, ts timestamp, ts_local timestamp_ntz, utc_offset string, method string, "
+    "endpoint string, protocol string, response_code int, content_size bigint"
+)
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when no micro-batch has written it yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def read_ingest(spark: SparkSession, out: str) -> DataFrame:
-    t = spark.read.parquet(_table(out))
+    t = _read_or_none(spark, _table(out))
+    if t is None:
+        return spark.createDataFrame([], _REQUEST_SCHEMA)
     return t.where(F.col("is_valid") == "true").select(*FEED_KEYS, *RECORD_FIELDS)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    t = spark.read.parquet(_table(out))
+    t = _read_or_none(spark, _table(out))
+    if t is None:
+        return spark.createDataFrame(
+            [], "event_offset bigint, arrival_ts timestamp, collector string, raw_line string, reject_reason string"
+        )
     return t.where(F.col("is_valid") == "false").select(*FEED_KEYS, "raw_line", "reject_reason")
 
 
@@ -221,7 +242,9 @@ def start_dedup_lines(feed: DataFrame, out: str, trigger: dict | None = None) ->
 
 
 def read_dedup_lines(spark: SparkSession, out: str) -> DataFrame:
-    log = spark.read.parquet(_table(out))
+    log = _read_or_none(spark, _table(out))
+    if log is None:
+        return spark.createDataFrame([], "event_offset bigint, arrival_ts timestamp, value string")
     first = log.groupBy("value").agg(F.min("first").alias("first"))
     return first.select(
         F.col("first.event_offset").alias("event_offset"),
@@ -230,32 +253,25 @@ def read_dedup_lines(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def merge_sessions(
-    starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, gap_us: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge intervals ``[start, end]`` with ``count`` requests into sessions.
-
-    Intervals are sorted by start; a new session begins where an interval
-    starts more than ``gap_us`` after the latest end seen so far.  Existing
-    sessions are intervals, new requests are points, so one call folds a
-    micro-batch into a host's sessions, including late requests that bridge
-    two sessions.
-    """
-    order = np.argsort(starts, kind="stable")
-    s, e, c = starts[order], ends[order], counts[order]
-    latest_end = np.maximum.accumulate(e)
-    breaks = np.empty(len(s), dtype=bool)
-    breaks[0] = True
-    breaks[1:] = s[1:] - latest_end[:-1] > gap_us
-    at = np.flatnonzero(breaks)
-    return s[at], np.maximum.reduceat(e, at), np.add.reduceat(c, at)
-
-
 _SESSION_OUT = "host string, start_us long, end_us long, requests long, live boolean"
 _SESSION_STATE = "starts array<long>, ends array<long>, counts array<long>"
 
 
 def _session_updates(gap_us: int):
+    """The per-host state function; self-contained so workers need only numpy and pandas."""
+
+    def merge(starts: np.ndarray, ends: np.ndarray, counts: np.ndarray):
+        if len(starts) == 0:
+            return starts, ends, counts
+        order = np.argsort(starts, kind="stable")
+        s, e, c = starts[order], ends[order], counts[order]
+        latest_end = np.maximum.accumulate(e)
+        breaks = np.empty(len(s), dtype=bool)
+        breaks[0] = True
+        breaks[1:] = s[1:] - latest_end[:-1] > gap_us
+        at = np.flatnonzero(breaks)
+        return s[at], np.maximum.reduceat(e, at), np.add.reduceat(c, at)
+
     def update(key, batches, state):
         (host,) = key
         new = np.concatenate([b["e"].to_numpy(dtype="int64") for b in batches])
@@ -263,11 +279,10 @@ def _session_updates(gap_us: int):
             old_s, old_e, old_c = (np.asarray(x, dtype="int64") for x in state.get)
         else:
             old_s = old_e = old_c = np.empty(0, dtype="int64")
-        s, e, c = merge_sessions(
+        s, e, c = merge(
             np.concatenate([old_s, new]),
             np.concatenate([old_e, new]),
             np.concatenate([old_c, np.ones(len(new), dtype="int64")]),
-            gap_us,
         )
         state.update((s.tolist(), e.tolist(), c.tolist()))
         before = set(zip(old_s.tolist(), old_e.tolist(), old_c.tolist()))
@@ -278,9 +293,24 @@ def _session_updates(gap_us: int):
             {"start_us": "int64", "end_us": "int64", "requests": "int64", "live": "bool"}
         )
 
+    update.merge = merge
     return update
 
 
+def merge_sessions(
+    starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, gap_us: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge intervals ``[start, end]`` with ``count`` requests into sessions.
+
+    Intervals are sorted by start; a new session begins where an interval
+    starts more than ``gap_us`` after the latest end seen so far.  Existing
+    sessions are intervals, new requests are points, so one call folds a
+    micro-batch into a host's sessions, including late requests that bridge
+    two sessions.
+    """
+    return _session_updates(gap_us).merge(starts, ends, counts)
+
+
 def start_sessions(
     feed: DataFrame, out: str, gap_seconds: int = 30 * 60, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -307,9 +337,8 @@ def start_sessions(
 
 
 def read_sessions(spark: SparkSession, out: str) -> DataFrame:
-    try:
-        log = spark.read.parquet(_table(out))
-    except AnalysisException:
+    log = _read_or_none(spark, _table(out))
+    if log is None:
         return spark.createDataFrame([], "host string, session_start timestamp, session_end timestamp, requests bigint")
     latest = log.groupBy("host", "start_us").agg(
         F.max_by(F.struct("live", "end_us", "requests"), "batch").alias("last")
