@@ -36,7 +36,14 @@ def spread_small(df: DataFrame) -> DataFrame:
     has at least one split per core and is returned as it is, so at scale no
     shuffle is added.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming:
+        return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD API (remote clients) read the table as it is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *df.columns)
