@@ -102,3 +102,18 @@ def test_clusters_assign_every_host(spark, sf_mid):
     out = jobs.host_traffic_clusters(spark, sf_mid)
     assert out.count() == _v(spark, sf_mid).select("host").distinct().count()
     assert out.select("cluster").distinct().count() > 1
+
+
+def test_forecast_held_out_day_beats_flat_profile(spark, data_root):
+    v = _v(spark, os.path.join(data_root, "sf0.1")).checkpoint()
+    day = F.col("ts_local").cast("date")
+    last = v.agg(F.max(day)).first()[0]
+    predicted = {r.hour: r.requests_forecast for r in forecast.hourly_traffic_forecast(v.where(day < last)).collect()}
+    actual = {
+        r.h: r.n
+        for r in v.where(day == last).groupBy(F.hour("ts_local").alias("h")).agg(F.count("*").alias("n")).collect()
+    }
+    total = sum(actual.values())
+    err = sum(abs(predicted[h] - actual.get(h, 0)) for h in range(24)) / total
+    flat = sum(abs(total / 24 - actual.get(h, 0)) for h in range(24)) / total
+    assert err < 0.15 and err < flat / 2, (err, flat)
