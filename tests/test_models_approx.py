@@ -117,3 +117,20 @@ def test_forecast_held_out_day_beats_flat_profile(spark, data_root):
     err = sum(abs(predicted[h] - actual.get(h, 0)) for h in range(24)) / total
     flat = sum(abs(total / 24 - actual.get(h, 0)) for h in range(24)) / total
     assert err < 0.15 and err < flat / 2, (err, flat)
+
+
+def test_clusters_separate_reviewed_robots_from_people(spark, data_root):
+    from collections import Counter
+
+    for folder in ["sf0.01", "sf0.1"]:
+        data_dir = os.path.join(data_root, folder)
+        clusters = jobs.host_traffic_clusters(spark, data_dir)
+        labels = tables.read_table(spark, data_dir, tables.HOST_FLAGS, spread=False).select("host", "is_robot")
+        rows = clusters.join(labels, "host").select("cluster", "is_robot").collect()
+        robots = Counter(r.cluster for r in rows if r.is_robot == 1)
+        people = Counter(r.cluster for r in rows if r.is_robot == 0)
+        robot_cluster = robots.most_common(1)[0][0]
+        assert robot_cluster != people.most_common(1)[0][0]
+        in_cluster = robots[robot_cluster] / (robots[robot_cluster] + people[robot_cluster])
+        overall = sum(robots.values()) / len(rows)
+        assert in_cluster > 2 * overall, (folder, in_cluster, overall)
