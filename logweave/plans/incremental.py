@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +41,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The parquet table at ``path``; None when it is absent or holds no data file yet."""
+    if not _exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def committed_batches(spark: SparkSession, out: str) -> DataFrame | None:
-    path = f"{out}/{COMMITS}"
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    return _read(spark, f"{out}/{COMMITS}")
 
 
 def last_commit(spark: SparkSession, out: str) -> int:
@@ -116,20 +126,33 @@ def run_batches(
     return ran
 
 
+_REQUEST_SCHEMA = (
+    "line_id bigint, host string, client_identd string, user_id string, ts timestamp, "
+    "ts_local timestamp_ntz, utc_offset string, method string, endpoint string, protocol string, "
+    "response_code int, content_size bigint"
+)
+
+
 def committed_requests(spark: SparkSession, out: str, key: str = "line_id") -> DataFrame:
     """The request table as of the last commit, one row per line id."""
-    return _committed(spark, out, REQUESTS).select(key, *RECORD_FIELDS)
+    df = _committed(spark, out, REQUESTS)
+    if df is None:
+        return spark.createDataFrame([], _REQUEST_SCHEMA.replace("line_id", key, 1))
+    return df.select(key, *RECORD_FIELDS)
 
 
 def committed_quarantine(spark: SparkSession, out: str, key: str = "line_id") -> DataFrame:
-    return _committed(spark, out, QUARANTINE).select(key, "raw_line", "reject_reason")
+    df = _committed(spark, out, QUARANTINE)
+    if df is None:
+        return spark.createDataFrame([], f"{key} bigint, raw_line string, reject_reason string")
+    return df.select(key, "raw_line", "reject_reason")
 
 
-def _committed(spark: SparkSession, out: str, table: str) -> DataFrame:
+def _committed(spark: SparkSession, out: str, table: str) -> DataFrame | None:
     commits = committed_batches(spark, out)
-    df = spark.read.parquet(f"{out}/{table}")
-    if commits is None:
-        return df.limit(0)
+    df = _read(spark, f"{out}/{table}")
+    if commits is None or df is None:
+        return None
     # Partial output of a batch that never committed is not part of the table.
     return df.join(commits.select("batch").distinct(), "batch", "left_semi")
 
@@ -156,9 +179,10 @@ def daily_rows(requests: DataFrame) -> DataFrame:
 
 
 def _latest_version(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    if not _exists(spark, path):
+    table = _read(spark, path)
+    if table is None:
         return None
-    versions = spark.read.parquet(path).where(F.col("version") < before)
+    versions = table.where(F.col("version") < before)
     latest = versions.agg(F.max("version")).first()[0]
     if latest is None:
         return None
@@ -169,7 +193,10 @@ def upsert_daily_batch(lines: DataFrame, out: str, batch: int, key: str = "line_
     """Ingest one batch, then write daily-table version ``batch``."""
     spark = lines.sparkSession
     ingest_batch(lines, out, batch, key)
-    requests = spark.read.parquet(f"{out}/{REQUESTS}").where(F.col("batch") <= batch)
+    loaded = _read(spark, f"{out}/{REQUESTS}")
+    if loaded is None:
+        return  # no valid line loaded yet: the daily table has nothing to change
+    requests = loaded.where(F.col("batch") <= batch)
     committed = committed_batches(spark, out)
     if committed is not None:
         keep = committed.select("batch").union(spark.createDataFrame([(batch,)], "batch int"))
