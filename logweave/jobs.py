@@ -24,14 +24,16 @@ from logweave.sources.text import write_lines
 # ------------------------------------------------------------------ inputs
 
 
-def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, tables.ACCESS_LOG)
+def access_lines(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """access_log, or just ``columns`` of it, spread over the cores when it is small."""
+    columns = columns or ["line_id", "source_file", "value"]
+    return tables.read_table(spark, data_dir, tables.ACCESS_LOG, columns, spread=True)
 
 
 def tagged_access_log(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
     """access_log parsed and tagged, keeping ``line_id`` (and ``keep``)."""
     keep = keep or ["line_id"]
-    return ingest.ingest(access_lines(spark, data_dir).select(*keep, "value"), keep=keep)
+    return ingest.ingest(access_lines(spark, data_dir, [*keep, "value"]), keep=keep)
 
 
 def valid_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,7 @@ def requests_per_collector_date(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.duplicate_lines(access_lines(spark, data_dir))
+    return traffic.duplicate_lines(access_lines(spark, data_dir, ["line_id", "value"]))
 
 
 # ------------------------------------------------------------------ extraction
@@ -137,7 +139,7 @@ def extract_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def access_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, tables.ACCESS_RECORDS, spread=False)
+    return tables.read_table(spark, data_dir, tables.ACCESS_RECORDS)
 
 
 def dedupe_access_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,18 +167,21 @@ def unify_access_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ legacy archive
 
 
-def legacy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return legacy.scan_latin9(tables.read_table(spark, data_dir, tables.LEGACY_LOG))
+def legacy_lines(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The archive decoded; ``columns`` picks the stored columns to keep besides ``raw``."""
+    columns = columns or ["line_id", "archive"]
+    archive = tables.read_table(spark, data_dir, tables.LEGACY_LOG, [*columns, "raw"], spread=True)
+    return legacy.scan_latin9(archive)
 
 
 def scan_log_lines_latin9(spark: SparkSession, data_dir: str) -> DataFrame:
-    return legacy_lines(spark, data_dir).select("line_id", "value")
+    return legacy_lines(spark, data_dir, ["line_id"]).select("line_id", "value")
 
 
 def ingest_legacy_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the decoded archive; write records and quarantine, return records."""
     out = workspace.new_folder(spark, "ingest_legacy_logs")
-    tagged = ingest.ingest(legacy_lines(spark, data_dir).select("line_id", "value"), keep=["line_id"])
+    tagged = ingest.ingest(legacy_lines(spark, data_dir, ["line_id"]), keep=["line_id"])
     tagged.write.partitionBy("is_valid").parquet(out)
     return ingest.valid_records(_read_tagged(spark, out), keep=["line_id"])
 
@@ -184,7 +189,7 @@ def ingest_legacy_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-encode the valid archive lines to ISO-8859-15 and write them as text."""
     out = workspace.new_folder(spark, "write_log_lines")
-    tagged = ingest.ingest(legacy_lines(spark, data_dir).select("line_id", "value"), keep=["line_id"])
+    tagged = ingest.ingest(legacy_lines(spark, data_dir, ["line_id"]), keep=["line_id"])
     chosen = tagged.where("is_valid").select("line_id", F.col("raw_line").alias("value"))
     encoded = legacy.encode_lines(chosen, keep=["line_id"])
     encoded.write.parquet(f"{out}/rows")
@@ -272,7 +277,7 @@ def endpoint_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robot_host_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn robot hosts from host_flags and score every host of access_log."""
-    labels = tables.read_table(spark, data_dir, tables.HOST_FLAGS, spread=False)
+    labels = tables.read_table(spark, data_dir, tables.HOST_FLAGS)
     return hosts.robot_host_classifier(valid_access_log(spark, data_dir), labels)
 
 
@@ -299,7 +304,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str, batches: int = 4) ->
     from logweave.plans import incremental
 
     out = workspace.new_folder(spark, "incremental_ingest")
-    lines = access_lines(spark, data_dir).select("line_id", "value")
+    lines = access_lines(spark, data_dir, ["line_id", "value"])
     width = _batch_width(lines, batches)
     incremental.incremental_ingest(lines, out, width, stop_after=batches // 2)
     return incremental.incremental_ingest(lines, out, width)
@@ -310,7 +315,7 @@ def upsert_daily_traffic(spark: SparkSession, data_dir: str, batches: int = 4) -
     from logweave.plans import incremental
 
     out = workspace.new_folder(spark, "upsert_daily_traffic")
-    lines = access_lines(spark, data_dir).select("line_id", "value")
+    lines = access_lines(spark, data_dir, ["line_id", "value"])
     width = _batch_width(lines, batches)
     incremental.upsert_daily_traffic(lines, out, width, stop_after=batches // 2)
     return incremental.upsert_daily_traffic(lines, out, width)

@@ -15,13 +15,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read table ``name`` from ``data_dir``; Catalyst prunes unused columns.
-
-    With ``spread``, a table that the scan splits into fewer partitions than
-    the session has cores is spread over all cores (see ``spread_small``).
+def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None,
+               spread: bool = False) -> DataFrame:
+    """Read table ``name`` from ``data_dir``, optionally just ``columns``.
+
+    With ``spread``, the selected columns of a table that the scan splits
+    into fewer partitions than the session has cores are spread over all
+    cores (see ``spread_small``).  Select first: the spread hashes every
+    column it is given, so only those columns are read and moved.
     """
     df = spark.read.parquet(table_path(data_dir, name))
+    if columns is not None:
+        df = df.select(*columns)
     return spread_small(df) if spread else df
 
 
