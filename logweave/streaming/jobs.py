@@ -9,8 +9,11 @@ same folder resumes from the checkpoint without losing or repeating a line.
 
 Event time is the request instant ``ts`` parsed from each line.  Jobs that
 must count late lines however late they are keep their aggregation state
-without a watermark; that state has one row per window (hour, five minutes,
-date or collector), so it stays small however much data flows through.
+without a watermark; for the windowed, per-date and per-collector jobs that
+state has one row per window (hour, five minutes), date or collector, so it
+stays small however much data flows through.  Two jobs keep larger state
+because their result needs it: the redelivery filter remembers every
+distinct line text, and sessions remember each host's sessions.
 """
 
 from __future__ import annotations
