@@ -1,8 +1,10 @@
 """Ready-made jobs: each reads a folder of parquet tables and returns its result.
 
 Every job has the signature ``job(spark, data_dir) -> DataFrame``.  ``data_dir``
-holds ``access_log.parquet``, ``legacy_log.parquet``, ``access_records.parquet``
-and ``host_flags.parquet``.  Jobs that write (exports, quarantines, tables)
+holds ``access_log.parquet`` (raw lines), ``legacy_log.parquet`` (the
+ISO-8859-15 archive), ``access_records.parquet`` (load-balancer records) and
+``host_flags.parquet`` (reviewed hosts); the streaming jobs read a landing
+folder instead (``logweave.streaming``).  Jobs that write (exports, quarantines, tables)
 write below a fresh folder in the session's shared checkpoint folder and
 return what they wrote, read back, so the returned DataFrame does not re-run
 the parse.
@@ -123,14 +125,17 @@ def _extract_and_write(spark: SparkSession, data_dir: str, predicate, job: str)
 
 
 def filter_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid POST lines, written verbatim as text, with the audit beside them."""
     return _extract_and_write(spark, data_dir, post_only(), "filter_logs")
 
 
 def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recognized, erroneous and filtered-out line counts of the POST extraction."""
     return extract.filter_audit(tagged_access_log(spark, data_dir), post_only())
 
 
 def extract_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines whose instant lies in [RANGE_START, RANGE_END], written verbatim."""
     pred = extract.in_time_range(RANGE_START, RANGE_END)
     return _extract_and_write(spark, data_dir, pred, "extract_time_range")
 
