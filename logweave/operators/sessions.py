@@ -81,7 +81,9 @@ def assign_sessions(
     v: DataFrame, gap_seconds: int = GAP_SECONDS, key: str = "host", ts: str = "ts"
 ) -> DataFrame:
     """Add ``session_start``: the instant of the first request of the row's session."""
-    x = with_previous(v, gap_seconds, key, ts)
+    # Written once: both the stitching summary and the row-level pass read it,
+    # so the bucket window (a shuffle and a sort) is not computed twice.
+    x = with_previous(v, gap_seconds, key, ts).checkpoint()
     starts = x.withColumn("__start", F.col("__prev_e").isNull())
     w = Window.partitionBy(key, "__b").orderBy("__e").rowsBetween(Window.unboundedPreceding, 0)
     local = starts.withColumn("__start_in_b", F.max(F.when(F.col("__start"), F.col("__e"))).over(w))
