@@ -1,10 +1,11 @@
-"""The batch reports restated as DuckDB SQL over the raw tables.
+"""The reports restated as DuckDB SQL over the raw tables.
 
-Each constant computes, from the ``access_log`` table alone, what the
-DataFrame operator of the same name computes.  The SQL parses lines with its
-own regular expression and date arithmetic, independent of the Spark code, so
-a comparison checks the ingest rules as well as the aggregate.  The test suite
-runs both on the same parquet tables and compares the results.
+Each constant computes, from the raw tables (``access_log``, ``log_stream``
+or ``access_records``), what the job of the same name computes.  The SQL
+parses lines with its own regular expression and date arithmetic,
+independent of the Spark code, so a comparison checks the ingest rules as
+well as the aggregate.  The test suite runs both on the same parquet tables
+and compares the results.
 """
 
 from __future__ import annotations
