@@ -32,15 +32,17 @@ def access_lines(spark: SparkSession, data_dir: str, columns: list[str] | None =
     return tables.read_table(spark, data_dir, tables.ACCESS_LOG, columns, spread=True)
 
 
-def tagged_access_log(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
-    """access_log parsed and tagged, keeping ``line_id`` (and ``keep``)."""
+def tagged_access_log(
+    spark: SparkSession, data_dir: str, keep: list[str] | None = None, fields: list[str] | None = None
+) -> DataFrame:
+    """access_log parsed and tagged, keeping ``line_id`` (and ``keep``); ``fields`` as in ``ingest``."""
     keep = keep or ["line_id"]
-    return ingest.ingest(access_lines(spark, data_dir, [*keep, "value"]), keep=keep)
+    return ingest.ingest(access_lines(spark, data_dir, [*keep, "value"]), keep=keep, fields=fields)
 
 
-def valid_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_access_log(spark: SparkSession, data_dir: str, fields: list[str] | None = None) -> DataFrame:
     """V: the valid typed records of access_log, lines delivered twice included."""
-    return ingest.valid_records(tagged_access_log(spark, data_dir))
+    return ingest.valid_records(tagged_access_log(spark, data_dir, fields=fields))
 
 
 # ------------------------------------------------------------------ ingest
@@ -216,74 +218,77 @@ def transcode_legacy_log(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ aggregates over V
 
 
-def _over_valid(op):
+def _over_valid(op, *fields: str):
+    """A job running ``op`` over V, parsing only the record ``fields`` it reads."""
+
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return op(valid_access_log(spark, data_dir))
+        return op(valid_access_log(spark, data_dir, list(fields) if fields else None))
 
     job.__name__ = op.__name__
     job.__doc__ = op.__doc__
     return job
 
 
-content_size_stats = _over_valid(traffic.content_size_stats)
-response_code_counts = _over_valid(traffic.response_code_counts)
-frequent_hosts = _over_valid(traffic.frequent_hosts)
-top_endpoints = _over_valid(traffic.top_endpoints)
-top_error_endpoints = _over_valid(traffic.top_error_endpoints)
-requests_per_day = _over_valid(traffic.requests_per_day)
-unique_hosts = _over_valid(traffic.unique_hosts)
-unique_hosts_per_day = _over_valid(traffic.unique_hosts_per_day)
-avg_requests_per_host_per_day = _over_valid(traffic.avg_requests_per_host_per_day)
-top_404_hosts = _over_valid(traffic.top_404_hosts)
-not_found_per_day = _over_valid(traffic.not_found_per_day)
-not_found_per_hour = _over_valid(traffic.not_found_per_hour)
-avg_requests_per_weekday = _over_valid(traffic.avg_requests_per_weekday)
-response_code_share = _over_valid(traffic.response_code_share)
-requests_per_date = _over_valid(traffic.requests_per_date)
-unique_hosts_per_date = _over_valid(traffic.unique_hosts_per_date)
-not_found_per_date = _over_valid(traffic.not_found_per_date)
-status_class_per_date = _over_valid(traffic.status_class_per_date)
-bytes_per_date = _over_valid(traffic.bytes_per_date)
-weekday_hour_heatmap = _over_valid(traffic.weekday_hour_heatmap)
-top_hosts = _over_valid(traffic.top_hosts)
-top_hosts_by_bytes = _over_valid(traffic.top_hosts_by_bytes)
-endpoint_error_rates = _over_valid(traffic.endpoint_error_rates)
-host_first_last_seen = _over_valid(traffic.host_first_last_seen)
-new_hosts_per_date = _over_valid(traffic.new_hosts_per_date)
-requests_per_minute_peaks = _over_valid(traffic.requests_per_minute_peaks)
-rolling_7day_requests = _over_valid(traffic.rolling_7day_requests)
-method_protocol_counts = _over_valid(traffic.method_protocol_counts)
-top_not_found_endpoints = _over_valid(traffic.top_not_found_endpoints)
-error_spike_hours = _over_valid(traffic.error_spike_hours)
-top_users = _over_valid(traffic.top_users)
-host_case_variants = _over_valid(traffic.host_case_variants)
-top_endpoints_by_bytes = _over_valid(traffic.top_endpoints_by_bytes)
-peak_hour_per_date = _over_valid(traffic.peak_hour_per_date)
+content_size_stats = _over_valid(traffic.content_size_stats, "content_size")
+response_code_counts = _over_valid(traffic.response_code_counts, "response_code")
+frequent_hosts = _over_valid(traffic.frequent_hosts, "host")
+top_endpoints = _over_valid(traffic.top_endpoints, "endpoint")
+top_error_endpoints = _over_valid(traffic.top_error_endpoints, "endpoint", "response_code")
+requests_per_day = _over_valid(traffic.requests_per_day, "ts_local")
+unique_hosts = _over_valid(traffic.unique_hosts, "host")
+unique_hosts_per_day = _over_valid(traffic.unique_hosts_per_day, "ts_local", "host")
+avg_requests_per_host_per_day = _over_valid(traffic.avg_requests_per_host_per_day, "ts_local", "host")
+top_404_hosts = _over_valid(traffic.top_404_hosts, "host", "response_code")
+not_found_per_day = _over_valid(traffic.not_found_per_day, "ts_local", "response_code")
+not_found_per_hour = _over_valid(traffic.not_found_per_hour, "ts_local", "response_code")
+avg_requests_per_weekday = _over_valid(traffic.avg_requests_per_weekday, "ts_local")
+response_code_share = _over_valid(traffic.response_code_share, "response_code")
+requests_per_date = _over_valid(traffic.requests_per_date, "ts_local")
+unique_hosts_per_date = _over_valid(traffic.unique_hosts_per_date, "ts_local", "host")
+not_found_per_date = _over_valid(traffic.not_found_per_date, "ts_local", "response_code")
+status_class_per_date = _over_valid(traffic.status_class_per_date, "ts_local", "response_code")
+bytes_per_date = _over_valid(traffic.bytes_per_date, "ts_local", "content_size")
+weekday_hour_heatmap = _over_valid(traffic.weekday_hour_heatmap, "ts_local")
+top_hosts = _over_valid(traffic.top_hosts, "host", "content_size")
+top_hosts_by_bytes = _over_valid(traffic.top_hosts_by_bytes, "host", "content_size")
+endpoint_error_rates = _over_valid(traffic.endpoint_error_rates, "endpoint", "response_code")
+host_first_last_seen = _over_valid(traffic.host_first_last_seen, "host", "ts", "ts_local")
+new_hosts_per_date = _over_valid(traffic.new_hosts_per_date, "host", "ts_local")
+requests_per_minute_peaks = _over_valid(traffic.requests_per_minute_peaks, "ts")
+rolling_7day_requests = _over_valid(traffic.rolling_7day_requests, "ts_local")
+method_protocol_counts = _over_valid(traffic.method_protocol_counts, "method", "protocol")
+top_not_found_endpoints = _over_valid(traffic.top_not_found_endpoints, "endpoint", "response_code")
+error_spike_hours = _over_valid(traffic.error_spike_hours, "ts_local", "response_code")
+top_users = _over_valid(traffic.top_users, "user_id", "host")
+host_case_variants = _over_valid(traffic.host_case_variants, "host")
+top_endpoints_by_bytes = _over_valid(traffic.top_endpoints_by_bytes, "endpoint", "content_size")
+peak_hour_per_date = _over_valid(traffic.peak_hour_per_date, "ts_local")
 
 
 # ------------------------------------------------------------------ sessions, graph, models
 
-host_sessions = _over_valid(sessions.host_sessions)
-session_length_stats = _over_valid(sessions.session_length_stats)
-host_features = _over_valid(hosts.host_features)
-host_traffic_clusters = _over_valid(hosts.host_traffic_clusters)
-hourly_traffic_forecast = _over_valid(forecast.hourly_traffic_forecast)
-approx_unique_hosts = _over_valid(approx.approx_unique_hosts)
-approx_unique_hosts_per_date = _over_valid(approx.approx_unique_hosts_per_date)
-approx_content_size_percentiles = _over_valid(approx.approx_content_size_percentiles)
-approx_top_endpoints = _over_valid(approx.approx_top_endpoints)
+host_sessions = _over_valid(sessions.host_sessions, "host", "ts", "endpoint")
+session_length_stats = _over_valid(sessions.session_length_stats, "host", "ts", "ts_local")
+host_features = _over_valid(hosts.host_features, "host", "endpoint", "method", "response_code", "ts_local")
+host_traffic_clusters = _over_valid(hosts.host_traffic_clusters, "host", "endpoint", "method", "response_code", "ts_local")
+hourly_traffic_forecast = _over_valid(forecast.hourly_traffic_forecast, "ts_local")
+approx_unique_hosts = _over_valid(approx.approx_unique_hosts, "host")
+approx_unique_hosts_per_date = _over_valid(approx.approx_unique_hosts_per_date, "ts_local", "host")
+approx_content_size_percentiles = _over_valid(approx.approx_content_size_percentiles, "content_size")
+approx_top_endpoints = _over_valid(approx.approx_top_endpoints, "endpoint")
 
 
 def endpoint_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of endpoints in the navigation graph of consecutive requests."""
-    v = ingest.valid_records(tagged_access_log(spark, data_dir)).select("line_id", "host", "ts", "endpoint")
+    v = valid_access_log(spark, data_dir, ["host", "ts", "endpoint"]).select("line_id", "host", "ts", "endpoint")
     return graph.endpoint_transition_rank(v)
 
 
 def robot_host_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn robot hosts from host_flags and score every host of access_log."""
     labels = tables.read_table(spark, data_dir, tables.HOST_FLAGS)
-    return hosts.robot_host_classifier(valid_access_log(spark, data_dir), labels)
+    fields = ["host", "endpoint", "method", "response_code", "ts_local"]
+    return hosts.robot_host_classifier(valid_access_log(spark, data_dir, fields), labels)
 
 
 # ------------------------------------------------------------------ multi-step plans

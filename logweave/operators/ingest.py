@@ -20,7 +20,9 @@ from logweave.functions import clf
 TAGGED_COLUMNS = ["raw_line", "is_valid", "reject_reason", *clf.RECORD_FIELDS]
 
 
-def ingest(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
+def ingest(
+    lines: DataFrame, value: str = "value", keep: list[str] | None = None, fields: list[str] | None = None
+) -> DataFrame:
     """Tag each row of ``lines`` valid or rejected and add its typed record.
 
     ``keep`` names input columns carried through in front (default: every
@@ -34,17 +36,21 @@ def ingest(lines: DataFrame, value: str = "value", keep: list[str] | None = None
     piece once (the line regex, the stamp check, the calendar fields), and
     ends in a one-row ``inline`` generator.  The generator is an optimizer
     barrier: a later ``where(is_valid)`` stays above it instead of being
-    pushed down and re-inlined into copies of the whole parse.
+    pushed down and re-inlined into copies of the whole parse.  Catalyst
+    cannot prune a generator's fields, so a caller that needs only some
+    record fields names them in ``fields`` (default: all) and the others are
+    never computed.
     """
     if keep is None:
         keep = [c for c in lines.columns if c != value]
     kept = [F.col(c) for c in keep]
     staged = clf.parse_stages(lines.select(*kept, F.col(value).alias("__line")), "__line", keep)
+    wanted = clf.RECORD_FIELDS if fields is None else [c for c in clf.RECORD_FIELDS if c in fields]
     record = F.struct(
         F.col("__line").alias("raw_line"),
         F.col("__valid").alias("is_valid"),
         F.col("__reason").alias("reject_reason"),
-        *[F.col(f"__{c}").alias(c) for c in clf.RECORD_FIELDS],
+        *[F.col(f"__{c}").alias(c) for c in wanted],
     )
     return staged.select(*keep, F.inline(F.array(record)))
 
@@ -53,7 +59,8 @@ def valid_records(tagged: DataFrame, keep: list[str] | None = None) -> DataFrame
     """The typed records of the valid rows, repeated lines included."""
     if keep is None:
         keep = [c for c in tagged.columns if c not in TAGGED_COLUMNS]
-    return tagged.where(F.col("is_valid")).select(*keep, *clf.RECORD_FIELDS)
+    present = [c for c in clf.RECORD_FIELDS if c in tagged.columns]
+    return tagged.where(F.col("is_valid")).select(*keep, *present)
 
 
 def rejected_lines(tagged: DataFrame, keep: list[str] | None = None) -> DataFrame:
