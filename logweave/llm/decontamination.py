@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from logweave.llm.linking import stored
 from logweave.workspace import new_folder
@@ -129,7 +130,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, block
     return docs
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(texts: pd.Series, hits: pd.Series) -> pd.Series:
     rest = []
     for text, hit in zip(texts, hits):
