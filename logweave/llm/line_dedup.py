@@ -20,8 +20,6 @@ from logweave.llm.edit_distance import code_points, within
 from logweave.llm.linking import linked_classes
 from logweave.llm.text_arrays import POWERS, mix, slices
 
-LINE_FIELDS = ["doc_id", "row", "line_no", "line", "node"]
-
 
 def lines_of(docs: DataFrame) -> DataFrame:
     """One row per non-blank line: ``doc_id, row, line_no, line, node``.
@@ -31,7 +29,7 @@ def lines_of(docs: DataFrame) -> DataFrame:
     text, by hashes of 64 bits.
     """
     text = F.col("text").cast("string")
-    parts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", text).alias("row"),
+    parts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("doc_id").cast("long"), text).alias("row"),
                         F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
     tidy = F.lower(F.trim(F.regexp_replace("line", r"[\s\x{B}]+", " ")))
     return parts.withColumn("line", tidy).where("line <> ''").withColumn("node", F.xxhash64("line"))
@@ -164,5 +162,5 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20
                                    F.sum("size").alias("all")).where(f"lost > 0 and 100 * (all - lost) >= {keep_percent} * all")
     text = F.col("text").cast("string")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("cut.gone", i)), "\n")
-    return docs.alias("docs").join(cut.alias("cut"), F.xxhash64("docs.doc_id", F.col("docs.text").cast("string")) == F.col("cut.row"), "left").select(
+    return docs.alias("docs").join(cut.alias("cut"), F.xxhash64(F.col("docs.doc_id").cast("long"), F.col("docs.text").cast("string")) == F.col("cut.row"), "left").select(
         *(F.when(F.col("cut.row").isNull(), text).otherwise(kept).alias(c) if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns))

@@ -141,6 +141,23 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     repeated.  A null ``doc_id`` links like any other row but never names a
     class that has another id; a class without ids is null.  Other columns are ignored.
     """
+    return _classified(docs, words, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def keep_first(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each near-duplicate class, and all others, with all columns of ``docs``.
+
+    Kept is the one with the smallest ``doc_id``.  Documents without words
+    are in no class and stay, as do those with a null ``doc_id`` in a class
+    without ids.  Of rows that repeat one ``doc_id`` within a class, all stay.
+    """
+    found = _classified(docs, words, percent)
+    dropped = found.where("doc_id is distinct from component_id").select("row").distinct()
+    row = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return docs.join(dropped, row == dropped["row"], "left_anti")
+
+
+def _classified(docs: DataFrame, words: int, percent: int) -> DataFrame:
     folder = new_folder(docs.sparkSession, "ngram-jaccard")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
@@ -166,4 +183,4 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     labelled = nodes.join(classes, "node", "left").select("set_one", "set_two", "first_doc", F.coalesce("label", "node").alias("label"))
     first = labelled.groupBy("label").agg(F.min("first_doc").alias("component_id"))
     return described.join(labelled.join(first, "label").select("set_one", "set_two", "component_id"), ["set_one", "set_two"], "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "row", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
