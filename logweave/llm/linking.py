@@ -5,8 +5,9 @@ link share at least one.  A popular signature may be held by a large group of
 near copies, whose pairs must not be written out.  So the links are found in
 two passes:
 
-1. In each bucket every item is compared with one pivot.  That joins nearly
-   all of a group of near copies through few comparisons.
+1. In each bucket every item is compared with one pivot, then those still in
+   another class with a second one, and so on.  That joins nearly all of a
+   group of near copies through few comparisons.
 2. Items of one bucket that are still in different classes, and were not yet
    compared there, are compared pair by pair.
 
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 
 from logweave.workspace import new_folder
 
+#: Masks that give the nodes of a bucket a different order, and so a different pivot, in each turn.
+_ORDERS = (0, 0x5DEECE66D1234567, 0x2545F4914F6CDD1D)
+
 
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` below ``folder`` and read it back, which cuts its lineage."""
@@ -83,29 +87,31 @@ def linked_classes(
     ``(a, b)`` with the traits as structs ``x`` and ``y`` and keeps those that
     really link.  Items without links are absent from the result.
     """
-    spark = members.sparkSession
-    folder = new_folder(spark, job)
-    heads = members.groupBy("key").agg(
-        F.min(F.when(F.col("indexed"), F.col("node"))).alias("pivot"), F.min("node").alias("lo"), F.max("node").alias("hi"),
-    ).where("pivot is not null and lo < hi").select("key", "pivot")
-    shared = stored(members.join(heads, "key").select("key", "node", "indexed", "pivot").distinct(), folder, "shared")
-    about = stored(traits(shared.select("node").distinct()), folder, "traits")
-    sides = F.col("x.node").alias("a"), F.col("y.node").alias("b"), *(F.struct(*(F.col(f"{s}.{c}") for c in about.columns)).alias(s) for s in "xy")
-
-    stars = shared.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    stars = (stars.join(about.alias("x"), F.col("a") == F.col("x.node")).join(about.alias("y"), F.col("b") == F.col("y.node"))
-             .where(plausible("x", "y")).select(*sides))
-    links = stored(verify(stars), folder, "links")
-    classes = stored(components(links, folder, "first"), folder, "classes")
-
-    placed = shared.join(classes, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    split = placed.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi").select("key")
-    open_rows = stored(placed.where("node <> pivot").join(split, "key", "left_semi").join(about, "node"), folder, "open")
-    rest = (open_rows.where("indexed").alias("x").join(open_rows.alias("y"), F.col("x.key") == F.col("y.key"))
+    folder = new_folder(members.sparkSession, job)
+    rows, classes, links = members.withColumn("label", F.col("node")), None, None
+    for turn, salt in enumerate(_ORDERS):
+        name = lambda part: f"{part}-{turn}"
+        heads = rows.groupBy("key").agg(
+            F.min(F.when(F.col("indexed"), F.col("node").bitwiseXOR(F.lit(salt)))).bitwiseXOR(F.lit(salt)).alias("pivot"),
+            F.min("label").alias("lo"), F.max("label").alias("hi")).where("pivot is not null and lo < hi").select("key", "pivot")
+        rows = stored(rows.join(heads, "key").select("key", "node", "indexed", "label", "pivot").distinct(), folder, name("rows"))
+        if turn == 0:
+            about = stored(traits(rows.select("node").distinct()), folder, "traits")
+            sides = F.col("x.node").alias("a"), F.col("y.node").alias("b"), *(F.struct(*(F.col(f"{s}.{c}") for c in about.columns)).alias(s) for s in "xy")
+        stars = rows.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b"), "label").distinct()
+        if classes is not None:
+            stars = stars.join(classes.select(F.col("node").alias("a"), F.col("label").alias("of_pivot")), "a", "left").where("label <> coalesce(of_pivot, a)")
+        found = verify(stars.join(about.alias("x"), F.col("a") == F.col("x.node")).join(about.alias("y"), F.col("b") == F.col("y.node"))
+                       .where(plausible("x", "y")).select(*sides))
+        links = stored(found if links is None else links.unionByName(found), folder, name("links"))
+        classes = stored(components(links, folder, name("step")), folder, name("classes"))
+        # A pivot has met its whole bucket; pairs without it remain.
+        rows = rows.where("node <> pivot").drop("label", "pivot").join(classes, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+    split = rows.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi").select("key")
+    rows = stored(rows.join(split, "key", "left_semi").join(about, "node"), folder, "open")
+    rest = (rows.where("indexed").alias("x").join(rows.alias("y"), F.col("x.key") == F.col("y.key"))
             .where((F.col("x.label") != F.col("y.label")) & (~F.col("y.indexed") | (F.col("x.node") < F.col("y.node"))) & plausible("x", "y"))
             .select(*sides).dropDuplicates(["a", "b"]))
     more = stored(verify(rest), folder, "more")
-    if more.isEmpty():
-        return classes
-    joined = classes.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(more)
-    return components(joined, folder, "second")
+    return classes if more.isEmpty() else components(links.unionByName(more), folder, "last")
