@@ -17,21 +17,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.edit_distance import code_points, within
-from logweave.llm.linking import linked_classes
+from logweave.llm.linking import likely_among, linked_classes
 from logweave.llm.text_arrays import POWERS, mix, slices
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
     """One row per non-blank line: ``doc_id, row, line_no, line, node``.
 
-    ``line`` is normalised: lower case, runs of white space as one space, none
-    at the ends.  ``row`` identifies the document row and ``node`` the line's
+    ``line`` is normalised: lower case, runs of spaces and tabs as one space, no
+    white space at the ends.  ``row`` identifies the document row and ``node`` the line's
     text, by hashes of 64 bits.
     """
     text = F.col("text").cast("string")
     parts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("doc_id").cast("long"), text).alias("row"),
                         F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    tidy = F.lower(F.trim(F.regexp_replace("line", r"[\s\x{B}]+", " ")))
+    gaps = F.contains("line", F.lit("  ")) | F.contains("line", F.lit("\t"))  # cheaper to look for than to replace
+    tidy = F.lower(F.btrim(F.when(gaps, F.regexp_replace("line", "[ \t]+", " ")).otherwise(F.col("line")), F.lit(" \r\f\v")))
     return parts.withColumn("line", tidy).where("line <> ''").withColumn("node", F.xxhash64("line"))
 
 
@@ -128,7 +129,7 @@ def _classified(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     members = long_lines.mapInArrow(lambda batches: _segment_keys(batches, max_edits), "key long, node long, indexed boolean")
 
     def traits(some: DataFrame) -> DataFrame:
-        texts = long_lines.join(some, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
+        texts = long_lines.where(likely_among("node", some)).join(some, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
         return texts.mapInArrow(_letter_parities, "node long, line string, size long, bits long")
 
     def plausible(x: str, y: str) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from logweave.workspace import new_folder
 
+_FILTER_WORDS = 1 << 18
 #: Masks that give the nodes of a bucket a different order, and so a different pivot, in each turn.
 _ORDERS = (0, 0x5DEECE66D1234567, 0x2545F4914F6CDD1D)
 
@@ -52,6 +53,22 @@ def components(links: DataFrame, folder: str, name: str) -> DataFrame:
         edges = stored(_small_star(_large_star(edges)), folder, f"{name}-{step}")
 
 
+def likely_among(column: str, nodes: DataFrame) -> Column:
+    """A condition that holds for all ``nodes`` and for few other 64-bit hashes.
+
+    It looks up one bit per hash in a table of 2 MB, whatever the number of
+    nodes, so that a join with them need not shuffle rows that find no partner.
+    """
+    bit = lambda c: F.pmod(F.col(c), F.lit(64 * _FILTER_WORDS))
+    words = nodes.select(bit("node").alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits"))
+    table = [0] * _FILTER_WORDS
+    for row in words.toLocalIterator():
+        table[row["word"]] = row["bits"]
+    bits = F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
+    return F.getbit(F.get(bits, F.floor(bit(column) / 64).cast("int")), (bit(column) % 64).cast("int")) == 1
+
+
 def _oriented(links: DataFrame) -> DataFrame:
     """Links as distinct rows with the larger node in ``a``."""
     return links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -91,22 +108,21 @@ def linked_classes(
     rows, classes, links = members.withColumn("label", F.col("node")), None, None
     for turn, salt in enumerate(_ORDERS):
         name = lambda part: f"{part}-{turn}"
-        heads = rows.groupBy("key").agg(
-            F.min(F.when(F.col("indexed"), F.col("node").bitwiseXOR(F.lit(salt)))).bitwiseXOR(F.lit(salt)).alias("pivot"),
-            F.min("label").alias("lo"), F.max("label").alias("hi")).where("pivot is not null and lo < hi").select("key", "pivot")
-        rows = stored(rows.join(heads, "key").select("key", "node", "indexed", "label", "pivot").distinct(), folder, name("rows"))
+        order = F.col("node").bitwiseXOR(F.lit(salt))
+        heads = rows.where("indexed").groupBy("key").agg(F.min(order).bitwiseXOR(F.lit(salt)).alias("pivot"))
+        # A pivot meets its whole bucket here, so only pairs without it remain for later.
+        rows = stored(rows.join(heads, "key").where("node <> pivot").distinct(), folder, name("rows"))
         if turn == 0:
-            about = stored(traits(rows.select("node").distinct()), folder, "traits")
+            about = stored(traits(rows.select("node").union(rows.select("pivot")).distinct()), folder, "traits")
             sides = F.col("x.node").alias("a"), F.col("y.node").alias("b"), *(F.struct(*(F.col(f"{s}.{c}") for c in about.columns)).alias(s) for s in "xy")
-        stars = rows.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b"), "label").distinct()
+        stars = rows.select(F.col("pivot").alias("a"), F.col("node").alias("b"), "label").distinct()
         if classes is not None:
             stars = stars.join(classes.select(F.col("node").alias("a"), F.col("label").alias("of_pivot")), "a", "left").where("label <> coalesce(of_pivot, a)")
         found = verify(stars.join(about.alias("x"), F.col("a") == F.col("x.node")).join(about.alias("y"), F.col("b") == F.col("y.node"))
                        .where(plausible("x", "y")).select(*sides))
         links = stored(found if links is None else links.unionByName(found), folder, name("links"))
         classes = stored(components(links, folder, name("step")), folder, name("classes"))
-        # A pivot has met its whole bucket; pairs without it remain.
-        rows = rows.where("node <> pivot").drop("label", "pivot").join(classes, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        rows = rows.drop("label", "pivot").join(classes, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
     split = rows.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi").select("key")
     rows = stored(rows.join(split, "key", "left_semi").join(about, "node"), folder, "open")
