@@ -24,16 +24,19 @@ from logweave.llm.text_arrays import POWERS, mix, slices
 def lines_of(docs: DataFrame) -> DataFrame:
     """One row per non-blank line: ``doc_id, row, line_no, line, node``.
 
-    ``line`` is normalised: lower case, runs of spaces and tabs as one space, no
-    white space at the ends.  ``row`` identifies the document row and ``node`` the line's
+    ``line`` is normalised: lower case, runs of spaces, tabs and carriage returns
+    as one space, none at the ends.  ``row`` identifies the document row and ``node`` the line's
     text, by hashes of 64 bits.
     """
     text = F.col("text").cast("string")
-    parts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("doc_id").cast("long"), text).alias("row"),
-                        F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    gaps = F.contains("line", F.lit("  ")) | F.contains("line", F.lit("\t"))  # cheaper to look for than to replace
-    tidy = F.lower(F.btrim(F.when(gaps, F.regexp_replace("line", "[ \t]+", " ")).otherwise(F.col("line")), F.lit(" \r\f\v")))
-    return parts.withColumn("line", tidy).where("line <> ''").withColumn("node", F.xxhash64("line"))
+
+    def tidy(line: Column) -> Column:
+        gaps = F.contains(line, F.lit("  ")) | F.contains(line, F.lit("\t")) | F.contains(line, F.lit("\r"))  # cheaper to look for than to replace
+        return F.lower(F.trim(F.when(gaps, F.regexp_replace(line, "[ \t\r]+", " ")).otherwise(line)))
+
+    # Tidied inside the array, so that later filters on the lines do not repeat the work.
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("doc_id").cast("long"), text).alias("row"),
+                       F.posexplode(F.transform(F.split(text, "\n"), tidy)).alias("line_no", "line")).where("line <> ''").withColumn("node", F.xxhash64("line"))
 
 
 def _segment(length: np.ndarray, i: int, pieces: int) -> tuple[np.ndarray, np.ndarray]:
