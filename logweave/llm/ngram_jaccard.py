@@ -59,14 +59,6 @@ class Band:
         return Band(number, low, high, k, parts + spare, spare, np.array(keep, dtype=np.uint64))
 
 
-def bands_for(largest: int, percent: int) -> list[Band]:
-    """The size bands from 1 up to one past the band that holds ``largest``."""
-    bands = [Band.make(0, 1, percent)]
-    while bands[-1].low <= largest:
-        bands.append(Band.make(len(bands), bands[-1].high + 1, percent))
-    return bands
-
-
 def signatures(elements: np.ndarray, band: Band) -> np.ndarray:
     """The signatures of one set of hashed elements in ``band``."""
     cells = band.choices.shape[1]
@@ -90,18 +82,18 @@ def _parity_bits(elements: np.ndarray) -> list[int]:
 
 def _describe(batches, words: int, percent: int):
     """Per document: set size, a 128-bit identity of the set, parities and signatures."""
-    bands = bands_for(1, percent)
+    bands = [Band.make(0, 1, percent)]
     for batch in batches:
         for first, part in slices(batch.column("text")):
             rows = []
             for elements in shingle_sets(part, words):
                 n = len(elements)
-                while bands[-1].low <= n:
+                while percent * bands[-1].low <= 100 * n:
                     bands.append(Band.make(len(bands), bands[-1].high + 1, percent))
                 keys = [np.zeros(0, dtype=np.uint64)]
                 if n:
                     own = next(i for i, b in enumerate(bands) if b.low <= n <= b.high)
-                    near = [bands[own]] + [b for b in bands[own + 1 : own + 2] if 100 * n >= percent * b.low]
+                    near = [bands[own]] + [b for b in bands[own + 1 :] if 100 * n >= percent * b.low]
                     keys += [signatures(elements, b) for b in near if b.k]
                 whole = [int(np.bitwise_xor.reduce(mix(elements + np.uint64(s)), initial=np.uint64(n))) for s in (11, 23)]
                 rows.append((n, *np.array(whole, dtype=np.uint64).view(np.int64).tolist(), _parity_bits(elements),

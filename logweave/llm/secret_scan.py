@@ -3,8 +3,8 @@
 Patterns catch assigned passwords, access keys and long hexadecimal strings.
 Any other long token with a digit is a candidate.  A character convolutional
 network looks at the candidate and the text around it.  It learns from
-findings labelled by the patterns, half of them with their surroundings
-blanked, so that it also knows secrets that no keyword announces.
+findings labelled by the patterns, half of them put behind other text, so that
+it also knows secrets that no keyword announces.
 """
 
 from __future__ import annotations
@@ -96,10 +96,10 @@ def fit(windows: np.ndarray, label: np.ndarray, min_recall: float = 0.95, min_pr
     """Train on labelled windows and set the threshold on those held out.
 
     A fifth of the windows is held out.  On them the margins are calibrated to
-    probabilities, and the threshold is the highest that still finds
-    ``min_recall`` of the secrets.  None if a class has fewer than ten windows
-    or the held-out precision there is below ``min_precision``: such a network
-    would add more noise than findings.
+    probabilities.  The threshold lies half-way between the lowest with
+    ``min_precision`` and the highest that finds ``min_recall`` of the secrets.
+    None if no threshold has both, or a class has fewer than ten windows: such
+    a network would add more noise than findings.
     """
     if min(label.sum(), len(label) - label.sum()) < 10:
         return None
@@ -125,9 +125,12 @@ def fit(windows: np.ndarray, label: np.ndarray, min_recall: float = 0.95, min_pr
         model.slope -= 0.1 * float(((p - truth) * margin).mean() / (margin.std() ** 2 + 1) + 0.01 * (model.slope - 1))
         model.offset -= 0.1 * float((p - truth).mean())
     p = model.probability(windows[held])
-    secret = np.sort(p[truth == 1])
-    model.threshold = float(secret[int((1 - min_recall) * len(secret))])
-    return model if truth[p >= model.threshold].mean() >= min_precision else None
+    highest = float(np.sort(p[truth == 1])[int((1 - min_recall) * truth.sum())])
+    precise = [t for t in np.unique(p) if t <= highest and truth[p >= t].mean() >= min_precision]
+    if not precise:
+        return None
+    model.threshold = (float(precise[0]) + highest) / 2
+    return model
 
 
 def train(docs: DataFrame, texts: int = 20_000) -> SecretModel | None:
@@ -143,7 +146,8 @@ def train(docs: DataFrame, texts: int = 20_000) -> SecretModel | None:
                 known = pattern_spans(text)
                 for start, end in candidates(text):
                     window, hit = surroundings(text, start), any(a < end and start < b for a, b, _ in known)
-                    found += [window, b"\0" * BEFORE + window[BEFORE:]]
+                    elsewhere = text[:BEFORE].rjust(BEFORE, "\0").encode("ascii", "replace")
+                    found += [window, elsewhere + window[BEFORE:]]
                     secret += [hit, hit]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(secret, pa.bool_())], names=["window", "secret"])
 
