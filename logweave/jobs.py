@@ -27,9 +27,9 @@ from logweave.sources.text import write_lines
 
 
 def access_lines(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """access_log, or just ``columns`` of it, spread over the cores when it is small."""
+    """access_log, or just ``columns`` of it."""
     columns = columns or ["line_id", "source_file", "value"]
-    return tables.read_table(spark, data_dir, tables.ACCESS_LOG, columns, spread=True)
+    return tables.read_table(spark, data_dir, tables.ACCESS_LOG, columns)
 
 
 def tagged_access_log(
@@ -177,7 +177,7 @@ def unify_access_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_lines(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The archive decoded; ``columns`` picks the stored columns to keep besides ``raw``."""
     columns = columns or ["line_id", "archive"]
-    archive = tables.read_table(spark, data_dir, tables.LEGACY_LOG, [*columns, "raw"], spread=True)
+    archive = tables.read_table(spark, data_dir, tables.LEGACY_LOG, [*columns, "raw"])
     return legacy.scan_latin9(archive)
 
 

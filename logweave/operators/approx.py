@@ -4,18 +4,11 @@
   register array per group merged map-side.
 * Size percentiles use Spark's mergeable quantile summaries
   (``percentile_approx``).
-* Heavy endpoints use Misra-Gries summaries: each task keeps at most
-  ``counters`` candidate counts over its rows, decrementing all of them when
-  full, and emits them with the total it decremented.  The summed summaries
-  undercount any endpoint by at most n / (counters + 1) over all n rows, so
-  one pass with bounded memory per task bounds the error of every estimate.
+* Frequent endpoints use Spark's frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,53 +37,7 @@ def approx_content_size_percentiles(v: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary over Arrow batches of column ``item``."""
-
-    def prune(counts: pd.Series) -> tuple[pd.Series, int]:
-        if len(counts) <= counters:
-            return counts, 0
-        cut = int(counts.nlargest(counters + 1).iloc[-1])
-        kept = counts[counts > cut] - cut
-        return kept, cut
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        dropped = 0
-        for batch in batches:
-            counts = counts.add(batch["item"].value_counts(dropna=False), fill_value=0).astype("int64")
-            if len(counts) > 2 * counters:
-                counts, cut = prune(counts)
-                dropped += cut
-        counts, cut = prune(counts)
-        dropped += cut
-        yield pd.DataFrame(
-            {
-                "item": pd.Series(counts.index, dtype="object"),
-                "count": pd.Series(counts.values, dtype="int64"),
-                "dropped": pd.Series([dropped] * len(counts), dtype="int64"),
-            }
-        )
-
-    return summarize
-
-
-def heavy_hitters(values: DataFrame, column: str, counters: int = 2000) -> DataFrame:
-    """Misra-Gries estimates ``item, count_est`` for the frequent values of ``column``.
-
-    ``count_est`` is a lower bound of the exact count, short by at most
-    n / (counters + 1) for n input rows.
-    """
-    summaries = values.select(F.col(column).alias("item")).mapInPandas(
-        _misra_gries(counters), "item string, count long, dropped long"
-    )
-    return summaries.groupBy("item").agg(F.sum("count").alias("count_est"))
-
-
-def approx_top_endpoints(v: DataFrame, k: int = 10, counters: int = 2000) -> DataFrame:
-    est = heavy_hitters(v, "endpoint", counters)
-    return (
-        est.orderBy(F.col("count_est").desc(), F.col("item").asc())
-        .limit(k)
-        .select(F.col("item").alias("endpoint"), F.col("count_est").alias("requests_est"))
-    )
+def approx_top_endpoints(v: DataFrame, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` endpoints with most requests by a sketch that tracks ``tracked`` of them at a time."""
+    top = v.agg(F.expr(f"approx_top_k(endpoint, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("e")).select(F.col("e.item").alias("endpoint"), F.col("e.count").alias("requests_est"))

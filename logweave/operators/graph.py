@@ -15,60 +15,35 @@ rank mass on dangling nodes and the largest relative change) come back to
 decide the next step.  Each step's ranks are checkpointed to the shared
 checkpoint folder so lineage stays one step long.
 
-The edge list is hash-partitioned by source once and the ranks by node, with
-the same number of partitions, and checkpoints keep that partitioning.  The
-join of edges with ranks is therefore co-partitioned: a step shuffles only
-the per-destination contributions (combined map-side), never the edges.
-A checkpoint records its partitioning only when adaptive query execution is
-off while it is taken, so the iteration runs with it off and restores the
-session's setting afterwards.
+Spark's adaptive planning splits the partitions of a hub endpoint with many
+edges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.sessions import navigation_steps
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
-
-
-@contextmanager
-def _fixed_partitioning(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_ADAPTIVE)
-    spark.conf.set(_ADAPTIVE, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(_ADAPTIVE, before)
-
 
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-5,
-    max_iter: int = 200,
 ) -> DataFrame:
     """Stationary ranks of ``nodes(node)`` under weighted ``edges(src, dst, weight)``.
 
     Stops when no rank changes by more than ``tol`` relative to its value;
     the ranks then sum to 1 up to rounding.
     """
-    # Inputs are computed first, under the session's own planning.
     nodes = nodes.select(F.col("node")).distinct().checkpoint()
     edges = edges.select("src", "dst", "weight").checkpoint()
-    with _fixed_partitioning(nodes.sparkSession):
-        return _pagerank(nodes, edges, damping, tol, max_iter)
+    return _pagerank(nodes, edges, damping, tol)
 
 
-def _pagerank(nodes: DataFrame, edges: DataFrame, damping: float, tol: float, max_iter: int) -> DataFrame:
-    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    nodes = nodes.repartition(parts, "node").checkpoint()
+def _pagerank(nodes: DataFrame, edges: DataFrame, damping: float, tol: float) -> DataFrame:
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
@@ -76,7 +51,6 @@ def _pagerank(nodes: DataFrame, edges: DataFrame, damping: float, tol: float, ma
     probs = (
         edges.join(out_w, "src")
         .select("src", "dst", (F.col("weight") / F.col("__out")).alias("p"))
-        .repartition(parts, "src")
         .checkpoint()
     )
     has_out = probs.select(F.col("src").alias("node")).distinct().withColumn("__has_out", F.lit(True))
@@ -87,11 +61,10 @@ def _pagerank(nodes: DataFrame, edges: DataFrame, damping: float, tol: float, ma
             F.col("__has_out").isNull().alias("dangling"),
             F.lit(1.0 / n).alias("rank"),
         )
-        .repartition(parts, "node")
         .checkpoint()
     )
     dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
-    for _ in range(max_iter):
+    while True:
         contrib = (
             probs.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -114,9 +87,8 @@ def _pagerank(nodes: DataFrame, edges: DataFrame, damping: float, tol: float, ma
         ).first()
         ranks = new.select("node", "dangling", "rank")
         dangling_mass = stats["dangling_mass"] or 0.0
-        if stats["change"] is not None and stats["change"] < tol:
-            break
-    return ranks.select("node", "rank")
+        if stats["change"] < tol:
+            return ranks.select("node", "rank")
 
 
 def endpoint_transition_rank(v: DataFrame, damping: float = 0.85, gap_seconds: int = 1800) -> DataFrame:

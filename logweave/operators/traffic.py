@@ -322,41 +322,20 @@ def error_spike_hours(v: DataFrame, sigmas: float = 3.0) -> DataFrame:
 # ---------------------------------------------------------------- raw lines
 
 
-def duplicate_lines(
-    lines: DataFrame, value: str = "value", key: str = "line_id", max_broadcast_keys: int = 2_000_000
-) -> DataFrame:
+def duplicate_lines(lines: DataFrame, value: str = "value", key: str = "line_id") -> DataFrame:
     """Raw texts delivered two or more times, with their first and last ids.
 
-    Grouping raw text shuffles every line in full.  Lines are first grouped
-    by a 96-bit fingerprint of their text (xxhash64 and murmur3), which
-    shuffles a few bytes per distinct line.  When at most
-    ``max_broadcast_keys`` fingerprints repeat, that set is broadcast and
-    only the lines carrying one of them are shuffled and grouped by their
-    exact text; equal texts always share a fingerprint, so no duplicate is
-    missed, and the exact grouping discards fingerprint collisions.  When
-    more fingerprints repeat, the broadcast would be too large, and the
-    lines are grouped by exact text directly (with map-side combining).
+    Lines are first counted by a 96-bit fingerprint of their text, which
+    shuffles a few bytes per distinct line.  Only lines whose fingerprint
+    repeats are grouped by their exact text; equal texts share a fingerprint,
+    so none is missed, and the exact grouping discards chance collisions.
     """
-
-    def exact(df: DataFrame) -> DataFrame:
-        agg = df.groupBy(value).agg(
-            _n().alias("copies"), F.min(key).alias("first_line_id"), F.max(key).alias("last_line_id")
-        )
-        return agg.where(F.col("copies") >= 2)
-
-    fp = [F.xxhash64(F.col(value)).alias("__h1"), F.hash(F.col(value)).alias("__h2")]
-    repeated = (
-        lines.select(*fp)
-        .groupBy("__h1", "__h2")
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") >= 2)
-        .select("__h1", "__h2")
-        .checkpoint()
-    )
-    if repeated.count() > max_broadcast_keys:
-        return exact(lines.select(key, value))
-    marked = lines.select(F.col(key), F.col(value), *fp)
-    return exact(marked.join(F.broadcast(repeated), ["__h1", "__h2"], "left_semi"))
+    prints = [F.xxhash64(value).alias("__h1"), F.hash(value).alias("__h2")]
+    repeated = lines.groupBy(*prints).agg(_n().alias("__n")).where("__n >= 2").select("__h1", "__h2")
+    marked = lines.select(key, value, *prints).join(repeated, ["__h1", "__h2"], "left_semi")
+    return marked.groupBy(value).agg(
+        _n().alias("copies"), F.min(key).alias("first_line_id"), F.max(key).alias("last_line_id")
+    ).where("copies >= 2")
 
 
 def requests_per_collector_date(tagged: DataFrame, file_col: str = "source_file") -> DataFrame:

@@ -1,12 +1,12 @@
 """Incremental loads: ingest new lines batch by batch and keep a daily table current.
 
-Lines arrive with ascending ids.  A load splits the id space into ranges and
-processes one range per batch.  Each batch writes its output under its own
+Lines arrive with ascending ids.  Each batch takes the next range of ids after
+the last committed one.  The range is recorded before anything is written, so
+that a batch interrupted midway covers the same lines when it is repeated,
+even if more have arrived.  A batch writes its lines under its own
 ``batch=<n>`` partition with a dynamic partition overwrite, and only then
-records the batch in a commit table.  After a stop, the next run reads the
-commit table and resumes at the first uncommitted batch; a batch that was
-interrupted mid-write is simply written again, replacing its partial output.
-So every line lands exactly once, however often the job is stopped.
+records its range in a commit table.  So every line lands exactly once,
+however often the job is stopped, the input grows or the batch size changes.
 
 The daily traffic table is kept as versions ``version=<n>``, one per batch:
 version n holds the rows of version n-1 for dates the batch did not touch,
@@ -29,8 +29,8 @@ from logweave.functions.clf import RECORD_FIELDS
 from logweave.operators import ingest
 
 COMMITS = "commits"
-REQUESTS = "requests"
-QUARANTINE = "quarantine"
+PLANNED = "planned"
+LINES = "lines"
 DAILY = "daily"
 
 
@@ -55,21 +55,33 @@ def committed_batches(spark: SparkSession, out: str) -> DataFrame | None:
     return _read(spark, f"{out}/{COMMITS}")
 
 
+def _last_commit(spark: SparkSession, out: str) -> tuple[int, int | None]:
+    """Number of the last committed batch and the end of its range; (-1, None) before the first."""
+    commits = committed_batches(spark, out)
+    last = None if commits is None else commits.orderBy(F.desc("batch")).first()
+    return (-1, None) if last is None else (last["batch"], last["hi"])
+
+
 def last_commit(spark: SparkSession, out: str) -> int:
     """Number of the last committed batch, or -1 when nothing is committed."""
-    commits = committed_batches(spark, out)
-    if commits is None:
-        return -1
-    last = commits.agg(F.max("batch")).first()[0]
-    return -1 if last is None else int(last)
+    return _last_commit(spark, out)[0]
 
 
-def batch_ranges(lines: DataFrame, batch_lines: int, key: str = "line_id") -> list[tuple[int, int]]:
-    """Contiguous ``[lo, hi)`` id ranges of width ``batch_lines`` covering ``lines``."""
-    lo, hi = lines.agg(F.min(key), F.max(key)).first()
+def _next_range(lines: DataFrame, out: str, batch_lines: int, key: str) -> tuple[int, int, int] | None:
+    """The next batch and its ids ``[lo, hi)``: as planned before a stop, or new; None if no line is left."""
+    spark = lines.sparkSession
+    done, end = _last_commit(spark, out)
+    planned = _read(spark, f"{out}/{PLANNED}")
+    again = None if planned is None else planned.where(F.col("batch") == done + 1).first()
+    if again is not None:
+        return done + 1, again["lo"], again["hi"]
+    left = lines if end is None else lines.where(F.col(key) >= end)
+    lo, last = left.agg(F.min(key), F.max(key)).first()
     if lo is None:
-        return []
-    return [(start, start + batch_lines) for start in range(int(lo), int(hi) + 1, batch_lines)]
+        return None
+    hi = min(lo + batch_lines, last + 1)
+    _overwrite(spark.createDataFrame([(done + 1, lo, hi)], "batch int, lo bigint, hi bigint"), f"{out}/{PLANNED}", ["batch"])
+    return done + 1, lo, hi
 
 
 def _commit(spark: SparkSession, out: str, batch: int, lo: int, hi: int) -> None:
@@ -87,14 +99,17 @@ def _overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
 
 
 def ingest_batch(lines: DataFrame, out: str, batch: int, key: str = "line_id") -> None:
-    """Parse one batch; write its valid records and its quarantine, idempotently."""
-    tagged = ingest.ingest(lines.select(key, "value"), keep=[key]).withColumn("batch", F.lit(batch))
-    valid = tagged.where("is_valid").select(
-        key, *RECORD_FIELDS, F.col("ts_local").cast("date").alias("date"), "batch"
-    )
-    rejected = tagged.where("NOT is_valid").select(key, "raw_line", "reject_reason", "batch")
-    _overwrite(valid, f"{out}/{REQUESTS}", ["batch", "date"])
-    _overwrite(rejected, f"{out}/{QUARANTINE}", ["batch"])
+    """Parse one batch and write its lines, valid and rejected, in one pass and idempotently."""
+    tagged = ingest.ingest(lines.select(key, "value"), keep=[key])
+    raw = F.when(~F.col("is_valid"), F.col("raw_line")).alias("raw_line")
+    kept = tagged.select(key, *RECORD_FIELDS, raw, "reject_reason", "is_valid", F.col("ts_local").cast("date").alias("date"))
+    _overwrite(kept.withColumn("batch", F.lit(batch)), f"{out}/{LINES}", ["batch", "is_valid", "date"])
+
+
+def _loaded(spark: SparkSession, out: str, valid: bool) -> DataFrame | None:
+    """The valid or the rejected lines written so far, of uncommitted batches too."""
+    table = _read(spark, f"{out}/{LINES}")
+    return None if table is None else table.where(F.col("is_valid").cast("boolean") == valid).withColumn("date", F.col("date").cast("date"))
 
 
 def run_batches(
@@ -105,23 +120,17 @@ def run_batches(
     key: str = "line_id",
     stop_after: int | None = None,
 ) -> int:
-    """Run ``step(batch_lines_df, batch_no)`` for every uncommitted batch, then commit it.
+    """Run ``step(batch_lines_df, batch_no)`` for batch after batch of new lines, committing each.
 
     ``stop_after`` ends the run after that many batches (a planned stop);
     the next call resumes after the last commit.  Returns the number of
     batches run.
     """
-    spark = lines.sparkSession
-    done = last_commit(spark, out)
     ran = 0
-    for n, (lo, hi) in enumerate(batch_ranges(lines, batch_lines, key)):
-        if n <= done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
-        chunk = lines.where((F.col(key) >= lo) & (F.col(key) < hi))
-        step(chunk, n)
-        _commit(spark, out, n, lo, hi)
+    while (stop_after is None or ran < stop_after) and (batch := _next_range(lines, out, batch_lines, key)):
+        n, lo, hi = batch
+        step(lines.where((F.col(key) >= lo) & (F.col(key) < hi)), n)
+        _commit(lines.sparkSession, out, n, lo, hi)
         ran += 1
     return ran
 
@@ -135,22 +144,22 @@ _REQUEST_SCHEMA = (
 
 def committed_requests(spark: SparkSession, out: str, key: str = "line_id") -> DataFrame:
     """The request table as of the last commit, one row per line id."""
-    df = _committed(spark, out, REQUESTS)
+    df = _committed(spark, out, valid=True)
     if df is None:
         return spark.createDataFrame([], _REQUEST_SCHEMA.replace("line_id", key, 1))
     return df.select(key, *RECORD_FIELDS)
 
 
 def committed_quarantine(spark: SparkSession, out: str, key: str = "line_id") -> DataFrame:
-    df = _committed(spark, out, QUARANTINE)
+    df = _committed(spark, out, valid=False)
     if df is None:
         return spark.createDataFrame([], f"{key} bigint, raw_line string, reject_reason string")
     return df.select(key, "raw_line", "reject_reason")
 
 
-def _committed(spark: SparkSession, out: str, table: str) -> DataFrame | None:
+def _committed(spark: SparkSession, out: str, valid: bool) -> DataFrame | None:
     commits = committed_batches(spark, out)
-    df = _read(spark, f"{out}/{table}")
+    df = _loaded(spark, out, valid)
     if commits is None or df is None:
         return None
     # Partial output of a batch that never committed is not part of the table.
@@ -193,7 +202,7 @@ def upsert_daily_batch(lines: DataFrame, out: str, batch: int, key: str = "line_
     """Ingest one batch, then write daily-table version ``batch``."""
     spark = lines.sparkSession
     ingest_batch(lines, out, batch, key)
-    loaded = _read(spark, f"{out}/{REQUESTS}")
+    loaded = _loaded(spark, out, valid=True)
     if loaded is None:
         return  # no valid line loaded yet: the daily table has nothing to change
     requests = loaded.where(F.col("batch") <= batch)

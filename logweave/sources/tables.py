@@ -15,40 +15,7 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None,
-               spread: bool = False) -> DataFrame:
-    """Read table ``name`` from ``data_dir``, optionally just ``columns``.
-
-    With ``spread``, the selected columns of a table that the scan splits
-    into fewer partitions than the session has cores are spread over all
-    cores (see ``spread_small``).  Select first: the spread hashes every
-    column it is given, so only those columns are read and moved.
-    """
+def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Read table ``name`` from ``data_dir``, or just ``columns`` of it."""
     df = spark.read.parquet(table_path(data_dir, name))
-    if columns is not None:
-        df = df.select(*columns)
-    return spread_small(df) if spread else df
-
-
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spread a DataFrame that has fewer partitions than the session has cores.
-
-    A small table stored as one parquet row group is read by a single task,
-    and the line parse, not the read, is the expensive step.  Spreading it
-    costs a shuffle of a few megabytes and lets every core parse.  Rows are
-    hash-partitioned on all their columns, which is deterministic on retry
-    without the local sort a round-robin split needs.  A large table already
-    has at least one split per core and is returned as it is, so at scale no
-    shuffle is added.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without an RDD API (remote clients) read the table as it is.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *df.columns)
+    return df if columns is None else df.select(*columns)

@@ -130,29 +130,28 @@ def start_watermarked_hourly(
 ) -> StreamingQuery:
     """Hourly request counts that drop lines more than ``delay`` behind the newest event.
 
-    The watermark trails the largest ``ts`` seen by ``delay``; an hour is
-    final once the watermark passes its end and its state is dropped, so
-    lines for it that arrive later are ignored.  Update mode publishes each
-    hour's running count as it changes.
+    The watermark trails the largest ``ts`` seen by ``delay``.  Requests are
+    counted per second, so that a line is dropped for its own lag and not only
+    once its whole hour is over; ``read_watermarked_hourly`` adds the seconds up.
     """
     agg = (
         valid(feed)
         .withWatermark("ts", delay)
-        .groupBy(F.window("ts", "1 hour"))
+        .groupBy(F.window("ts", "1 second"))
         .agg(F.count(F.lit(1)).alias("requests"))
     )
-    table = VersionedTable(_table(out), ["window_start"])
+    table = VersionedTable(_table(out), ["second"])
 
     def prepare(b: DataFrame) -> DataFrame:
-        return b.select(
-            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "requests"
-        )
+        return b.select(F.col("window.start").alias("second"), "requests")
 
     return run_foreach_batch(agg, "update", table.sink("upsert", prepare), _checkpoint(out), trigger)
 
 
 def read_watermarked_hourly(spark: SparkSession, out: str) -> DataFrame:
-    return _latest(spark, out, "window_start timestamp, window_end timestamp, requests bigint")
+    seconds = _latest(spark, out, "second timestamp, requests bigint")
+    hours = seconds.groupBy(F.window("second", "1 hour")).agg(F.sum("requests").alias("requests"))
+    return hours.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "requests")
 
 
 def start_not_found_windows(feed: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:

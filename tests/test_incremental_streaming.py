@@ -59,6 +59,43 @@ def test_incremental_ingest_survives_stops_and_replays(spark):
     assert again.count() == result.count()
 
 
+def test_incremental_ingest_takes_lines_that_arrive_between_runs(spark):
+    text = _lines()
+    out = tempfile.mkdtemp(prefix="incr-") + "/t"
+    assert incremental.incremental_ingest(_access_log(spark, text[:25]), out, batch_lines=10).count() == 25
+    assert incremental.incremental_ingest(_access_log(spark, text[:30]), out, batch_lines=10).count() == 30
+    # Another batch size neither skips nor repeats lines.
+    got = incremental.incremental_ingest(_access_log(spark, text), out, batch_lines=7)
+    assert sorted(r.line_id for r in got.collect()) == [i for i, t in enumerate(text) if t != "broken line"]
+
+
+def test_incremental_ingest_repeats_an_interrupted_batch_on_the_same_lines(spark):
+    text = _lines()
+    out = tempfile.mkdtemp(prefix="incr-") + "/t"
+
+    def stop(df, n):
+        incremental.ingest_batch(df, out, n)
+        raise KeyboardInterrupt
+
+    try:
+        incremental.run_batches(_access_log(spark, text[:15]), out, 20, stop)
+    except KeyboardInterrupt:
+        pass
+    assert incremental.committed_requests(spark, out).count() == 0
+    got = incremental.incremental_ingest(_access_log(spark, text[:40]), out, batch_lines=50)
+    assert sorted(r.line_id for r in got.collect()) == list(range(40))
+    ranges = incremental.committed_batches(spark, out).orderBy("batch").collect()
+    assert [(r.lo, r.hi) for r in ranges] == [(0, 15), (15, 40)]
+
+
+def test_daily_upsert_counts_lines_that_arrive_between_runs(spark):
+    text = _lines()
+    out = tempfile.mkdtemp(prefix="daily-") + "/t"
+    incremental.upsert_daily_traffic(_access_log(spark, text[:25]), out, batch_lines=10)
+    got = incremental.upsert_daily_traffic(_access_log(spark, text[:30]), out, batch_lines=4)
+    assert sum(r.requests for r in got.collect()) == 30
+
+
 def test_daily_upsert_equals_full_recompute(spark):
     lines = _access_log(spark, _lines())
     out = tempfile.mkdtemp(prefix="daily-") + "/t"
@@ -179,6 +216,20 @@ def test_watermark_drops_lines_more_than_two_hours_behind(spark):
     assert got == {t0: 1, t0 + 2 * hour: 1, t0 + 3 * hour: 1}
 
 
+def test_watermark_drops_a_line_by_its_own_lag(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="stream-") + "/job"
+    newest = T0 + timedelta(hours=3, minutes=30)
+    _land(spark, landing, [(0, T0, "c1", _line(newest))], "chunk-00000")
+    stream.start_watermarked_hourly(read_feed(spark, landing + "/*"), out).awaitTermination()
+    late = [(1, T0, "c1", _line(newest - timedelta(minutes=125))), (2, T0, "c1", _line(newest - timedelta(minutes=115)))]
+    _land(spark, landing, late, "chunk-00001")
+    stream.start_watermarked_hourly(read_feed(spark, landing + "/*"), out).awaitTermination()
+    got = {int(r.window_start.timestamp()): r.requests for r in stream.read_watermarked_hourly(spark, out).collect()}
+    t0 = int(T0.timestamp())
+    assert got == {t0 + 3600: 1, t0 + 3 * 3600: 1}
+
+
 def test_late_request_joins_two_streamed_sessions(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
     out = tempfile.mkdtemp(prefix="stream-") + "/job"

@@ -195,11 +195,7 @@ def test_rejected_sample_orders_by_text_then_id(spark):
     assert got == [(1, "a"), (2, "a"), (0, "b")]
 
 
-def test_duplicate_lines_both_plans_agree(spark):
+def test_duplicate_lines_count_copies_and_empty_texts(spark):
     lines = ["a", "b", "a", "", "", "c", "a"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_id long, value string")
-    expected = {("a", 3, 0, 6), ("", 2, 3, 4)}
-    fingerprinted = traffic.duplicate_lines(df)
-    direct = traffic.duplicate_lines(df, max_broadcast_keys=0)
-    assert {tuple(r) for r in fingerprinted.collect()} == expected
-    assert {tuple(r) for r in direct.collect()} == expected
+    assert {tuple(r) for r in traffic.duplicate_lines(df).collect()} == {("a", 3, 0, 6), ("", 2, 3, 4)}
