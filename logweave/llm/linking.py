@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from logweave.workspace import new_folder
 
-_FILTER_WORDS = 1 << 18
+_FILTER_WORDS = 1 << 16
 #: Masks that give the nodes of a bucket a different order, and so a different pivot, in each turn.
 _ORDERS = (0, 0x5DEECE66D1234567, 0x2545F4914F6CDD1D)
 
@@ -56,7 +56,7 @@ def components(links: DataFrame, folder: str, name: str) -> DataFrame:
 def likely_among(column: str, nodes: DataFrame) -> Column:
     """A condition that holds for all ``nodes`` and for few other 64-bit hashes.
 
-    It looks up one bit per hash in a table of 2 MB, whatever the number of
+    It looks up one bit per hash in a table of 512 KB, whatever the number of
     nodes, so that a join with them need not shuffle rows that find no partner.
     """
     bit = lambda c: F.pmod(F.col(c), F.lit(64 * _FILTER_WORDS))
