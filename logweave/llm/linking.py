@@ -58,15 +58,14 @@ def likely_among(column: str, nodes: DataFrame) -> Column:
 
     It looks up one bit per hash in a table of 512 KB, whatever the number of
     nodes, so that a join with them need not shuffle rows that find no partner.
+    Spark computes the table as a scalar subquery: it is no part of the plan's text.
     """
     bit = lambda c: F.pmod(F.col(c), F.lit(64 * _FILTER_WORDS))
     words = nodes.select(bit("node").alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits"))
-    table = [0] * _FILTER_WORDS
-    for row in words.toLocalIterator():
-        table[row["word"]] = row["bits"]
-    bits = F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
-    return F.getbit(F.get(bits, F.floor(bit(column) / 64).cast("int")), (bit(column) % 64).cast("int")) == 1
+    every = nodes.sparkSession.range(_FILTER_WORDS).toDF("word").join(words, "word", "left").select("word", F.coalesce("bits", F.lit(0)).alias("bits"))
+    table = every.agg(F.array_sort(F.collect_list(F.struct("word", "bits")))["bits"].alias("table"))
+    return F.getbit(F.get(table.scalar(), F.floor(bit(column) / 64).cast("int")), (bit(column) % 64).cast("int")) == 1
 
 
 def _oriented(links: DataFrame) -> DataFrame:
