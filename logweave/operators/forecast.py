@@ -6,8 +6,8 @@ The forecast multiplies two patterns learned from the valid records:
   on the target date's weekday (all dates when that weekday never occurred);
 * the hourly profile: each local hour's share of all requests.
 
-Both are small aggregates (one row per date, one per hour); the raw records
-are read once per aggregate and never leave the executors.
+Both come from one small aggregate (a row per date and hour), so the raw
+records are read once and never leave the executors.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from logweave.operators.traffic import local_date, local_hour
 
 def hourly_traffic_forecast(v: DataFrame) -> DataFrame:
     """``date, hour, requests_forecast`` for the 24 hours after the last local date."""
-    daily = v.groupBy(local_date().alias("date")).agg(F.count(F.lit(1)).alias("requests")).checkpoint()
+    counts = v.groupBy(local_date().alias("date"), local_hour().alias("hour")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    daily = counts.groupBy("date").agg(F.sum("n").alias("requests"))
     spark = daily.sparkSession
     last = daily.agg(F.max("date")).first()[0]
     schema = "date date, hour int, requests_forecast double"
@@ -33,7 +34,7 @@ def hourly_traffic_forecast(v: DataFrame) -> DataFrame:
     level = same_day.agg(F.avg("requests")).first()[0]
     if level is None:
         level = daily.agg(F.avg("requests")).first()[0]
-    hourly = v.groupBy(local_hour().alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    hourly = counts.groupBy("hour").agg(F.sum("n").alias("n"))
     hours = spark.range(24).select(F.col("id").cast("int").alias("hour"))
     shares = hours.join(hourly, "hour", "left").select(
         "hour", F.coalesce(F.col("n"), F.lit(0)).alias("n")

@@ -29,13 +29,13 @@ RECORD_COLUMNS = [
 ]
 
 
-def dedupe_records(records: DataFrame, key: str = "record_id") -> DataFrame:
-    """One row per ``key``.  Copies are identical, so any copy will do.
+def dedupe_records(records: DataFrame) -> DataFrame:
+    """One row per record.  Copies of a record are identical in all columns.
 
-    Planned as a hash aggregate on ``key`` with map-side combining; a key
-    repeats only a handful of times, so no group is large.
+    Comparing whole rows lets Spark plan a hash aggregate with map-side
+    combining; one row per id would need a sort of all records.
     """
-    return records.dropDuplicates([key]).select(*RECORD_COLUMNS)
+    return records.select(*RECORD_COLUMNS).distinct()
 
 
 def export_clf(records: DataFrame, key: str = "record_id") -> DataFrame:

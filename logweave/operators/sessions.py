@@ -5,15 +5,16 @@ than ``gap`` (30 minutes by default) opens a new one.
 
 Skew.  The obvious plan, a window partitioned by host, sends every request of
 a host to one task; a proxy sending a third of all lines would make one task
-sort a third of the data.  Here the window is partitioned by (host, time
-bucket) with buckets exactly ``gap`` wide, so a hot host spreads over as many
-tasks as it has active buckets.  Because a bucket is as wide as the gap, a
-request whose predecessor lies two or more buckets back is always more than
+sort a third of the data.  Here time is cut into buckets exactly ``gap`` wide.
+Two requests of one bucket always belong to one session, so sessions are
+stitched from one summary row per (host, bucket), which partial aggregation
+computes before the shuffle; single requests are never sorted.
+
+Navigation steps need the order of single requests.  Their window is
+partitioned by (host, bucket), so a hot host spreads over its active buckets.
+A request whose predecessor lies two or more buckets back is always more than
 ``gap`` after it, so only the last request of the bucket just before is ever
-needed across a boundary; that comes from a per-(host, bucket) summary, which
-has at most one row per active host-bucket.  Session numbers that run across
-buckets are carried forward by a window over those summaries, partitioned by
-host (one row per active bucket, so small even for the hot host).
+needed across a boundary.
 """
 
 from __future__ import annotations
@@ -77,26 +78,17 @@ def with_previous(
     )
 
 
-def assign_sessions(
-    v: DataFrame, gap_seconds: int = GAP_SECONDS, key: str = "host", ts: str = "ts"
-) -> DataFrame:
-    """Add ``session_start``: the instant of the first request of the row's session."""
-    # Written once: both the stitching summary and the row-level pass read it,
-    # so the bucket window (a shuffle and a sort) is not computed twice.
-    x = with_previous(v, gap_seconds, key, ts).checkpoint()
-    starts = x.withColumn("__start", F.col("__prev_e").isNull())
-    w = Window.partitionBy(key, "__b").orderBy("__e").rowsBetween(Window.unboundedPreceding, 0)
-    local = starts.withColumn("__start_in_b", F.max(F.when(F.col("__start"), F.col("__e"))).over(w))
-    per_bucket = local.groupBy(key, "__b").agg(
-        F.max(F.when(F.col("__start"), F.col("__e"))).alias("__last_start")
-    )
-    wb = Window.partitionBy(key).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(
-        key, "__b", F.last("__last_start", ignorenulls=True).over(wb).alias("__carry")
-    )
-    y = local.join(carried, [key, "__b"], "left")
-    start_e = F.coalesce(F.col("__start_in_b"), F.col("__carry"))
-    return y.select(*[F.col(c) for c in v.columns], F.timestamp_micros(start_e).alias("session_start"))
+def _bucket(gap_seconds: int) -> Column:
+    return F.floor(_micros("ts") / F.lit(gap_seconds * 1_000_000)).cast("long").alias("bucket")
+
+
+def stitch(buckets: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Add ``session_start`` to summaries ``(host, bucket, first_ts, last_ts)``, one per active bucket."""
+    by_host = Window.partitionBy("host").orderBy("bucket")
+    before = F.lag("last_ts").over(by_host)
+    near = _micros("first_ts") - F.unix_micros(before) <= gap_seconds * 1_000_000
+    opened = buckets.withColumn("opened", F.when(F.coalesce(near, F.lit(False)), None).otherwise(F.col("first_ts")))
+    return opened.withColumn("session_start", F.last("opened", ignorenulls=True).over(by_host)).drop("opened")
 
 
 def _compact(v: DataFrame, cols: list[str]) -> DataFrame:
@@ -111,21 +103,34 @@ def _compact(v: DataFrame, cols: list[str]) -> DataFrame:
 
 def host_sessions(v: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """One row per session: host, start, end, requests and distinct endpoints."""
-    s = assign_sessions(_compact(v, ["host", "ts", "endpoint"]), gap_seconds)
-    return s.groupBy("host", "session_start").agg(
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"),
+    # Written once: the stitching and the endpoint count both read it.
+    seen = v.groupBy("host", _bucket(gap_seconds), "endpoint").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("requests")
+    ).checkpoint()
+    buckets = seen.groupBy("host", "bucket").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    starts = stitch(buckets, gap_seconds).select("host", "bucket", "session_start")
+    return seen.join(starts, ["host", "bucket"]).groupBy("host", "session_start").agg(
+        F.max("last_ts").alias("session_end"),
+        F.sum("requests").alias("requests"),
         F.count_distinct("endpoint").alias("endpoints"),
     )
 
 
 def session_length_stats(v: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """Per local date of a session's first request: sessions, mean requests, mean seconds."""
-    s = assign_sessions(_compact(v, ["host", "ts", "ts_local"]), gap_seconds)
-    per = s.groupBy("host", "session_start").agg(
-        F.min_by("ts_local", "ts").alias("first_local"),
-        F.max("ts").alias("session_end"),
+    """Per local date of a session's first request: sessions, mean requests, mean seconds.
+
+    Of several requests at the first instant, the one with the least ``line_id`` gives the date.
+    """
+    buckets = v.groupBy("host", _bucket(gap_seconds)).agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("requests"),
+        F.min(F.struct("ts", "line_id", "ts_local")).alias("first"),
+    )
+    per = stitch(buckets, gap_seconds).groupBy("host", "session_start").agg(
+        F.min("first")["ts_local"].alias("first_local"),
+        F.max("last_ts").alias("session_end"),
+        F.sum("requests").alias("requests"),
     )
     secs = (F.unix_micros("session_end") - F.unix_micros("session_start")) / 1_000_000
     return per.groupBy(F.col("first_local").cast("date").alias("date")).agg(
@@ -135,6 +140,31 @@ def session_length_stats(v: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFr
     )
 
 
+def entry_exit_endpoints(v: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Per endpoint: sessions that begin there, end there, or hold a single request for it.
+
+    Requests at one instant are ordered by ``line_id``.
+    """
+    place = F.struct("ts", "line_id", "endpoint")
+    buckets = v.groupBy("host", _bucket(gap_seconds)).agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("requests"),
+        F.min(place).alias("first"),
+        F.max(place).alias("last"),
+    )
+    per = stitch(buckets, gap_seconds).groupBy("host", "session_start").agg(
+        F.min("first")["endpoint"].alias("entry"), F.max("last")["endpoint"].alias("exit"), F.sum("requests").alias("requests")
+    )
+    one, none = F.lit(1), F.lit(0)
+    bounce = (F.col("requests") == 1).cast("int")
+    ends = F.array(
+        F.struct(F.col("entry").alias("endpoint"), one.alias("entries"), none.alias("exits"), bounce.alias("bounces")),
+        F.struct(F.col("exit").alias("endpoint"), none.alias("entries"), one.alias("exits"), none.alias("bounces")),
+    )
+    return per.select(F.inline(ends)).groupBy("endpoint").agg(*(F.sum(c).alias(c) for c in ("entries", "exits", "bounces")))
+
+
 def navigation_steps(v: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Weighted edges ``src -> dst`` between a host's consecutive requests.
 
