@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.functions.charset import decode_latin9
+
 
 def scan_log_lines(
-    spark: SparkSession, paths: str | list[str], name_depth: int = 2
+    spark: SparkSession, paths: str | list[str], name_depth: int = 2, encoding: str = "UTF-8"
 ) -> DataFrame:
     """One row per line of the text files under ``paths`` (any Hadoop URI).
 
@@ -28,9 +30,11 @@ def scan_log_lines(
         .option("recursiveFileLookup", "true")
         .text(paths)
     )
+    # The text source hands on the bytes of a line as they are.
+    value = F.col("value") if encoding == "UTF-8" else decode_latin9(F.col("value").cast("binary"))
     return df.select(
         F.substring_index(F.col("_metadata.file_path"), "/", -name_depth).alias("source_file"),
-        F.col("value"),
+        value.alias("value"),
     )
 
 

@@ -54,6 +54,14 @@ def test_latin9_lines_are_written_byte_for_byte(spark):
     assert sorted(written.split(b"\n")[:-1]) == sorted(lines)
 
 
+def test_latin9_files_read_back(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="latin9-"), "archive")
+    values = ["plain", "", "price \u20ac, \u0160koda", "caf\u00e9\r"]
+    lines = spark.createDataFrame([(v,) for v in values], "value string")
+    legacy.write_latin9_lines(legacy.encode_lines(lines), out)
+    assert sorted(r.value for r in scan_log_lines(spark, out, encoding="ISO-8859-15").collect()) == sorted(values)
+
+
 def test_text_lines_round_trip(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="lines-"), "t")
     values = ["one", "", "ünï", "tab\there"]
