@@ -28,6 +28,12 @@ LINE_PATTERN = (
     r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+)\s*(\S*) *" (\d{3}) (\S+)\z'
 )
 
+# Combined Log Format: the same line, then the quoted referrer and user agent
+# and, on some servers, the response time in microseconds.  A backslash escapes
+# the character after it.  The possessive runs keep long fields off the stack.
+_QUOTED = r'"([^"\\]*+(?:\\(?s:.)[^"\\]*+)*+)"'
+COMBINED_PATTERN = LINE_PATTERN[:-2] + rf" {_QUOTED} {_QUOTED}(?: (\d+))?\z"
+
 # The stamp layout dd/Mon/yyyy:HH:mm:ss +hhmm, checked after the line matched.
 STAMP_PATTERN = r"^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+\-]\d{4}\z"
 
@@ -84,12 +90,20 @@ RECORD_FIELDS = [
     "content_size",
 ]
 
+COMBINED_FIELDS = [*RECORD_FIELDS, "referrer", "user_agent", "duration_us"]
+
 
 def line_fields(line: Column) -> Column:
     """Array of the nine CLF groups of ``line``; all empty when it does not match."""
     return F.split(F.regexp_replace(line, _SPLIT_PATTERN, _REPLACEMENT), _SEP, -1)
 
 
+def combined_line_fields(line: Column) -> Column:
+    """Array of the twelve groups of a Combined Log Format ``line``; all empty when it does not match."""
+    groups = _SEP.join(f"${i}" for i in range(1, _GROUPS + 4))
+    return F.split(F.regexp_replace(line, f"^(?:{COMBINED_PATTERN[1:]})|^{_ANY}", groups), _SEP, -1)
+
+
 def content_size(token: Column) -> Column:
     """The size token as a 64-bit integer; 0 for '-', decimals or overflow."""
     return F.when(
@@ -97,17 +111,18 @@ def content_size(token: Column) -> Column:
     ).otherwise(F.lit(0))
 
 
-def parse_stages(df: DataFrame, line: str, keep: list[str]) -> DataFrame:
+def parse_stages(df: DataFrame, line: str, keep: list[str], combined: bool = False) -> DataFrame:
     """Add the parsed record of column ``line`` as ``__``-prefixed columns.
 
     Adds ``__valid``, ``__reason`` and ``__<field>`` for every record field
     (null unless valid).  Each step is its own projection so that every
     expensive expression (the line regex, the stamp regex, the calendar
-    check) is evaluated once per row.
+    check) is evaluated once per row.  With ``combined``, lines must be in
+    Combined Log Format and give its three further fields.
     """
     carry = [F.col(c) for c in keep] + [F.col(line)]
     f = F.col("__f")
-    s1 = df.select(*carry, line_fields(F.col(line)).alias("__f"))
+    s1 = df.select(*carry, (combined_line_fields if combined else line_fields)(F.col(line)).alias("__f"))
     s2 = s1.select(
         *carry,
         f,
@@ -179,6 +194,11 @@ def parse_stages(df: DataFrame, line: str, keep: list[str]) -> DataFrame:
         .when(~c("__valid"), F.lit(TIMESTAMP))
         .otherwise(F.lit(None).cast("string"))
     )
+    more = [
+        rec(f[9]).alias("__referrer"),
+        rec(f[10]).alias("__user_agent"),
+        rec(f[11].try_cast("bigint")).alias("__duration_us"),
+    ]
     return s7.select(
         *carry,
         "__valid",
@@ -194,4 +214,5 @@ def parse_stages(df: DataFrame, line: str, keep: list[str]) -> DataFrame:
         rec(f[6]).alias("__protocol"),
         rec(f[7].cast("int")).alias("__response_code"),
         rec(content_size(f[8])).alias("__content_size"),
+        *(more if combined else []),
     )

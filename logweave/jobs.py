@@ -13,13 +13,14 @@ the parse.
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave import workspace
-from logweave.functions.clf import RECORD_FIELDS
-from logweave.operators import approx, extract, forecast, graph, hosts, ingest, records, sessions, traffic
+from logweave.functions.clf import COMBINED_FIELDS, RECORD_FIELDS
+from logweave.operators import approx, clients, deliveries, extract, forecast, graph, hosts, ingest, records, sessions, traffic
 from logweave.sources import legacy, tables
 from logweave.sources.text import write_lines
 
@@ -269,6 +270,8 @@ peak_hour_per_date = _over_valid(traffic.peak_hour_per_date, "ts_local")
 
 host_sessions = _over_valid(sessions.host_sessions, "host", "ts", "endpoint")
 session_length_stats = _over_valid(sessions.session_length_stats, "host", "ts", "ts_local")
+entry_exit_endpoints = _over_valid(sessions.entry_exit_endpoints, "host", "ts", "endpoint")
+host_retention_weeks = _over_valid(traffic.host_retention_weeks, "host", "ts_local")
 host_features = _over_valid(hosts.host_features, "host", "endpoint", "method", "response_code", "ts_local")
 host_traffic_clusters = _over_valid(hosts.host_traffic_clusters, "host", "endpoint", "method", "response_code", "ts_local")
 hourly_traffic_forecast = _over_valid(forecast.hourly_traffic_forecast, "ts_local")
@@ -291,6 +294,44 @@ def robot_host_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return hosts.robot_host_classifier(valid_access_log(spark, data_dir, fields), labels)
 
 
+# ------------------------------------------------------------------ Combined Log Format, deliveries
+
+
+def ingest_combined_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse combined_log; write valid records and the quarantine in one pass, as ``ingest_logs`` does."""
+    out = workspace.new_folder(spark, "ingest_combined_logs")
+    lines = tables.read_table(spark, data_dir, "combined_log", ["line_id", "value"])
+    ingest.ingest(lines, combined=True).write.partitionBy("is_valid").parquet(out)
+    return _read_tagged(spark, out).select("line_id", "raw_line", "is_valid", "reject_reason", *COMBINED_FIELDS)
+
+
+def _combined_records(spark: SparkSession, data_dir: str, names: list[str], fields: list[str]) -> DataFrame:
+    """The valid Combined Log Format records of the tables ``names``."""
+    lines = [tables.read_table(spark, data_dir, name, ["value"]) for name in names]
+    tagged = ingest.ingest(reduce(DataFrame.unionAll, lines), fields=fields, combined=True)
+    return tagged.where("is_valid").select(*fields)
+
+
+def referrer_top_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten sites that refer the most requests."""
+    return clients.referrer_top_sources(_combined_records(spark, data_dir, ["combined_log", tables.ACCESS_LOG], ["referrer"]))
+
+
+def user_agent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and hosts of every user agent."""
+    return clients.user_agent_counts(_combined_records(spark, data_dir, ["combined_log", tables.ACCESS_LOG], ["host", "user_agent"]))
+
+
+def slow_endpoint_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response-time percentiles of every endpoint."""
+    return clients.slow_endpoint_latency(_combined_records(spark, data_dir, ["combined_log"], ["endpoint", "duration_us"]))
+
+
+def collector_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines lost between a collector and the stream."""
+    return deliveries.collector_gaps(tables.read_table(spark, data_dir, "delivery_log", ["collector", "seq", "arrival_ts"]))
+
+
 # ------------------------------------------------------------------ multi-step plans
 
 

@@ -299,6 +299,52 @@ HOST_FEATURES = _q(
     "CAST(count(*) FILTER (hour(ts_local) < 6) AS DOUBLE) / count(*) AS night_share "
     "FROM logs GROUP BY 1"
 )
+_SESSION_ROWS = (
+    "SELECT *, sum(CASE WHEN prev IS NULL OR ts_epoch - prev > 1800 THEN 1 ELSE 0 END) OVER "
+    "(PARTITION BY host ORDER BY ts_epoch, line_id ROWS UNBOUNDED PRECEDING) AS sid FROM ("
+    "SELECT *, lag(ts_epoch) OVER (PARTITION BY host ORDER BY ts_epoch, line_id) AS prev FROM logs)"
+)
+ENTRY_EXIT_ENDPOINTS = _q(
+    "SELECT endpoint, sum(CAST(a = 1 AS INT)) AS entries, sum(CAST(z = 1 AS INT)) AS exits, "
+    "sum(CAST(a = 1 AND z = 1 AS INT)) AS bounces FROM (SELECT endpoint, "
+    "row_number() OVER (PARTITION BY host, sid ORDER BY ts_epoch, line_id) AS a, "
+    "row_number() OVER (PARTITION BY host, sid ORDER BY ts_epoch DESC, line_id DESC) AS z "
+    f"FROM ({_SESSION_ROWS})) WHERE a = 1 OR z = 1 GROUP BY 1"
+)
+HOST_RETENTION_WEEKS = _q(
+    "SELECT first_week, CAST((week - first_week) / 7 AS INT) AS weeks_later, count(DISTINCT host) AS hosts FROM ("
+    "SELECT host, week, min(week) OVER (PARTITION BY host) AS first_week FROM ("
+    "SELECT host, CAST(ts_local AS DATE) - CAST(isodow(ts_local) - 1 AS INT) AS week FROM logs)) GROUP BY 1, 2"
+)
+COLLECTOR_GAP_REPORT = (
+    "SELECT collector, seq + 1 AS first_missing, after - 1 AS last_missing, after - seq - 1 AS missing_lines, "
+    "seen AS seen_before, seen_next AS seen_after FROM (SELECT *, lead(seq) OVER w AS after, lead(seen) OVER w AS seen_next "
+    "FROM (SELECT collector, seq, min(arrival_ts) AS seen FROM delivery_log GROUP BY 1, 2) "
+    "WINDOW w AS (PARTITION BY collector ORDER BY seq)) WHERE after > seq + 1"
+)
+
+# Combined Log Format lines of one or both tables, tagged and typed in the same way.
+_QUOTED = r'"((?:[^"\\]|\\.)*)"'
+
+
+def _combined(source: str, body: str) -> str:
+    parsed = PARSED_ACCESS_LOG.replace(_LINE, _LINE[:-2] + rf" {_QUOTED} {_QUOTED}(?: (\d+))?\z")
+    parsed = parsed.replace("'size']", "'size','referrer','user_agent','duration']").replace("FROM access_log", f"FROM ({source})")
+    more = ", ".join(f"CASE WHEN wall IS NOT NULL THEN {v} END AS {c}" for c, v in [
+        ("referrer", "g.referrer"), ("user_agent", "g.user_agent"), ("duration_us", "TRY_CAST(g.duration AS BIGINT)")])
+    return parsed.replace("AS content_size\n", f"AS content_size, {more}\n") + body
+
+
+_ONE = "SELECT line_id, value FROM combined_log"
+_BOTH = _ONE + " UNION ALL SELECT line_id, value FROM access_log"
+INGEST_COMBINED_LOGS = _combined(
+    _ONE, "SELECT line_id, raw_line, is_valid, reject_reason, host, client_identd, user_id, to_timestamp(ts_epoch) AS ts, ts_local, "
+    "utc_offset, method, endpoint, protocol, response_code, content_size, referrer, user_agent, duration_us FROM tagged")
+USER_AGENT_COUNTS = _combined(_BOTH, "SELECT user_agent, count(*) AS requests, count(DISTINCT host) AS hosts FROM logs GROUP BY 1")
+REFERRER_TOP_SOURCES = _combined(
+    _BOTH, "SELECT translate(regexp_replace(regexp_replace(regexp_extract(referrer, '^(?i:https?)://([^/?#]*)', 1), '^.*@', ''), ':[0-9]*$', ''), "
+    "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS site, count(*) AS requests FROM logs "
+    "GROUP BY 1 HAVING site <> '' ORDER BY 2 DESC, 1 LIMIT 10")
 UNIFY_ACCESS_SOURCES = _q(
     "SELECT 'log' AS source, line_id AS id, host, client_identd, user_id, to_timestamp(ts_epoch) AS ts, "
     "ts_local, utc_offset, method, endpoint, protocol, response_code, content_size FROM logs "

@@ -21,7 +21,11 @@ TAGGED_COLUMNS = ["raw_line", "is_valid", "reject_reason", *clf.RECORD_FIELDS]
 
 
 def ingest(
-    lines: DataFrame, value: str = "value", keep: list[str] | None = None, fields: list[str] | None = None
+    lines: DataFrame,
+    value: str = "value",
+    keep: list[str] | None = None,
+    fields: list[str] | None = None,
+    combined: bool = False,
 ) -> DataFrame:
     """Tag each row of ``lines`` valid or rejected and add its typed record.
 
@@ -40,12 +44,15 @@ def ingest(
     cannot prune a generator's fields, so a caller that needs only some
     record fields names them in ``fields`` (default: all) and the others are
     never computed.
+
+    With ``combined``, valid lines are those in Combined Log Format, and their
+    records also hold ``referrer``, ``user_agent`` and ``duration_us``.
     """
     if keep is None:
         keep = [c for c in lines.columns if c != value]
     kept = [F.col(c) for c in keep]
-    staged = clf.parse_stages(lines.select(*kept, F.col(value).alias("__line")), "__line", keep)
-    wanted = clf.RECORD_FIELDS if fields is None else [c for c in clf.RECORD_FIELDS if c in fields]
+    staged = clf.parse_stages(lines.select(*kept, F.col(value).alias("__line")), "__line", keep, combined)
+    wanted = [c for c in (clf.COMBINED_FIELDS if combined else clf.RECORD_FIELDS) if fields is None or c in fields]
     record = F.struct(
         F.col("__line").alias("raw_line"),
         F.col("__valid").alias("is_valid"),

@@ -351,3 +351,13 @@ def requests_per_collector_date(tagged: DataFrame, file_col: str = "source_file"
         F.coalesce(_bigint_sum("content_size"), F.lit(0).cast("bigint")).alias("bytes"),
         F.count_if(~valid).alias("rejects"),
     )
+
+
+def host_retention_weeks(v: DataFrame) -> DataFrame:
+    """Of the hosts first seen in a week (named by its Monday), how many return in each later week."""
+    active = v.select("host", F.date_trunc("week", "ts_local").cast("date").alias("week")).distinct()
+    # At most one row per host and week reaches the window.
+    first = F.min("week").over(Window.partitionBy("host")).alias("first_week")
+    return active.select("week", first).groupBy(
+        "first_week", (F.datediff("week", "first_week") / 7).cast("int").alias("weeks_later")
+    ).agg(F.count(F.lit(1)).alias("hosts"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["access_log", "log_stream", "legacy_log", "access_records", "host_flags"]
+TABLES = ["access_log", "log_stream", "legacy_log", "access_records", "host_flags", "combined_log", "delivery_log"]
 
 
 def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:

@@ -66,6 +66,12 @@ CASES = {
     "traffic_report": sql.TRAFFIC_REPORT,
     "host_sessions": sql.HOST_SESSIONS,
     "session_length_stats": sql.SESSION_LENGTH_STATS,
+    "entry_exit_endpoints": sql.ENTRY_EXIT_ENDPOINTS,
+    "host_retention_weeks": sql.HOST_RETENTION_WEEKS,
+    "collector_gap_report": sql.COLLECTOR_GAP_REPORT,
+    "ingest_combined_logs": sql.INGEST_COMBINED_LOGS,
+    "user_agent_counts": sql.USER_AGENT_COUNTS,
+    "referrer_top_sources": sql.REFERRER_TOP_SOURCES,
     "host_features": sql.HOST_FEATURES,
     "unify_access_sources": sql.UNIFY_ACCESS_SOURCES,
     "export_clf": sql.EXPORT_CLF,
