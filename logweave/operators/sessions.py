@@ -78,7 +78,8 @@ def with_previous(
     )
 
 
-def _bucket(gap_seconds: int) -> Column:
+def bucket_of(gap_seconds: int = GAP_SECONDS) -> Column:
+    """The time bucket of ``ts``, as wide as the gap that ends a session."""
     return F.floor(_micros("ts") / F.lit(gap_seconds * 1_000_000)).cast("long").alias("bucket")
 
 
@@ -104,7 +105,7 @@ def _compact(v: DataFrame, cols: list[str]) -> DataFrame:
 def host_sessions(v: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """One row per session: host, start, end, requests and distinct endpoints."""
     # Written once: the stitching and the endpoint count both read it.
-    seen = v.groupBy("host", _bucket(gap_seconds), "endpoint").agg(
+    seen = v.groupBy("host", bucket_of(gap_seconds), "endpoint").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("requests")
     ).checkpoint()
     buckets = seen.groupBy("host", "bucket").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
@@ -121,7 +122,7 @@ def session_length_stats(v: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFr
 
     Of several requests at the first instant, the one with the least ``line_id`` gives the date.
     """
-    buckets = v.groupBy("host", _bucket(gap_seconds)).agg(
+    buckets = v.groupBy("host", bucket_of(gap_seconds)).agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("requests"),
@@ -146,7 +147,7 @@ def entry_exit_endpoints(v: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFr
     Requests at one instant are ordered by ``line_id``.
     """
     place = F.struct("ts", "line_id", "endpoint")
-    buckets = v.groupBy("host", _bucket(gap_seconds)).agg(
+    buckets = v.groupBy("host", bucket_of(gap_seconds)).agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("requests"),

@@ -10,18 +10,16 @@ Sinks:
 * the parquet file sink (``append_files``) is exactly-once on its own: it
   records committed files in its ``_spark_metadata`` log, and batch readers
   of the folder see only those;
-* ``VersionedTable`` keeps a small keyed table current from ``foreachBatch``:
-  micro-batch ``n`` writes version ``n`` (rows of the previous version whose
-  key it did not touch, plus its own rows).  Writing version ``n`` replaces
-  any partial attempt of the same batch, so a replay after a crash changes
-  nothing.  Readers take the newest version.
+* ``batch_log_sink`` keeps a keyed table current from ``foreachBatch``: each
+  micro-batch appends the rows it changed, so its cost follows the change and
+  not the size of the table.  Replaying a batch after a crash replaces its own
+  rows.  ``read_latest`` gives the newest row of every key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -52,70 +50,6 @@ def append_files(
     return with_trigger(w, trigger).start(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
-
-class VersionedTable:
-    """A keyed table kept current by ``foreachBatch``, one version per micro-batch."""
-
-    def __init__(self, path: str, keys: list[str]):
-        self.path = path
-        self.keys = keys
-
-    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        if not _exists(spark, self.path):
-            return None
-        try:
-            versions = spark.read.parquet(self.path)
-        except AnalysisException:
-            # Only empty micro-batches have run: nothing holds a row yet.
-            return None
-        if before is not None:
-            versions = versions.where(F.col("version") < before)
-        newest = versions.agg(F.max("version")).first()[0]
-        if newest is None:
-            return None
-        return versions.where(F.col("version") == newest).drop("version")
-
-    def _write(self, df: DataFrame, batch_id: int) -> None:
-        (
-            df.withColumn("version", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(self.path)
-        )
-
-    def replace(self, batch: DataFrame, batch_id: int) -> None:
-        """Version ``batch_id`` is exactly ``batch`` (complete-mode results)."""
-        self._write(batch, batch_id)
-
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Version ``batch_id`` = previous version with ``batch``'s keys replaced."""
-        spark = batch.sparkSession
-        previous = self.latest(spark, before=batch_id)
-        if previous is None:
-            merged = batch
-        else:
-            merged = previous.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
-        self._write(merged, batch_id)
-
-    def sink(self, mode: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
-        """A ``foreachBatch`` function that replaces or upserts each micro-batch."""
-
-        def run(batch: DataFrame, batch_id: int) -> None:
-            rows = prepare(batch) if prepare else batch
-            if mode == "replace":
-                self.replace(rows, batch_id)
-            else:
-                self.upsert(rows, batch_id)
-
-        return run
-
-
 def batch_log_sink(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function appending each micro-batch under ``batch=<id>``.
 
@@ -136,6 +70,13 @@ def batch_log_sink(path: str, prepare: Callable[[DataFrame], DataFrame] | None =
     return run
 
 
+def read_latest(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest row of every key in a table written by ``batch_log_sink``."""
+    rest = [c for c in log.columns if c not in keys and c != "batch"]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("last"))
+    return newest.select(*keys, "last.*")
+
+
 def run_foreach_batch(
     df: DataFrame, mode: str, fn, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

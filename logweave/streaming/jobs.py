@@ -13,25 +13,22 @@ without a watermark; for the windowed, per-date and per-collector jobs that
 state has one row per window (hour, five minutes), date or collector, so it
 stays small however much data flows through.  Two jobs keep larger state
 because their result needs it: the redelivery filter remembers every
-distinct line text, and sessions remember each host's sessions.
+distinct line by its SHA-256, and sessions keep one row per host and half hour.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from logweave.functions.clf import RECORD_FIELDS
-from logweave.operators import ingest
+from logweave.operators import ingest, sessions
 from logweave.streaming.feed import (
-    VersionedTable,
     append_files,
     batch_log_sink,
+    read_latest,
     run_foreach_batch,
 )
 
@@ -56,8 +53,8 @@ def valid(feed: DataFrame) -> DataFrame:
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """The feed without redelivered lines (state: one key per distinct line text)."""
-    return feed.dropDuplicates(["value"])
+    """The feed without redelivered lines (state: one SHA-256 per distinct line)."""
+    return feed.withColumn("digest", F.unhex(F.sha2("value", 256))).dropDuplicates(["digest"]).drop("digest")
 
 
 # ------------------------------------------------------------------ ingest
@@ -113,12 +110,11 @@ def start_hourly_requests(feed: DataFrame, out: str, trigger: dict | None = None
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("response_code") == 404).alias("not_found"),
     )
-    table = VersionedTable(_table(out), ["window_start"])
 
     def prepare(b: DataFrame) -> DataFrame:
         return b.select(F.col("window.start").alias("window_start"), "requests", "not_found")
 
-    return run_foreach_batch(agg, "update", table.sink("upsert", prepare), _checkpoint(out), trigger)
+    return run_foreach_batch(agg, "update", batch_log_sink(_table(out), prepare), _checkpoint(out), trigger)
 
 
 def read_hourly_requests(spark: SparkSession, out: str) -> DataFrame:
@@ -140,12 +136,11 @@ def start_watermarked_hourly(
         .groupBy(F.window("ts", "1 second"))
         .agg(F.count(F.lit(1)).alias("requests"))
     )
-    table = VersionedTable(_table(out), ["second"])
 
     def prepare(b: DataFrame) -> DataFrame:
         return b.select(F.col("window.start").alias("second"), "requests")
 
-    return run_foreach_batch(agg, "update", table.sink("upsert", prepare), _checkpoint(out), trigger)
+    return run_foreach_batch(agg, "update", batch_log_sink(_table(out), prepare), _checkpoint(out), trigger)
 
 
 def read_watermarked_hourly(spark: SparkSession, out: str) -> DataFrame:
@@ -160,12 +155,11 @@ def start_not_found_windows(feed: DataFrame, out: str, trigger: dict | None = No
         F.count_if(F.col("response_code") == 404).alias("not_found"),
         F.count(F.lit(1)).alias("requests"),
     )
-    table = VersionedTable(_table(out), ["window_start"])
 
     def prepare(b: DataFrame) -> DataFrame:
         return b.select(F.col("window.start").alias("window_start"), "not_found", "requests")
 
-    return run_foreach_batch(agg, "update", table.sink("upsert", prepare), _checkpoint(out), trigger)
+    return run_foreach_batch(agg, "update", batch_log_sink(_table(out), prepare), _checkpoint(out), trigger)
 
 
 def read_not_found_windows(spark: SparkSession, out: str) -> DataFrame:
@@ -181,8 +175,7 @@ def start_unique_hosts_per_date(feed: DataFrame, out: str, trigger: dict | None
     """Exact distinct hosts per local date: dedupe (date, host), then count per date."""
     pairs = valid(feed).select(F.col("ts_local").cast("date").alias("date"), "host")
     agg = pairs.dropDuplicates(["date", "host"]).groupBy("date").agg(F.count(F.lit(1)).alias("unique_hosts"))
-    table = VersionedTable(_table(out), ["date"])
-    return run_foreach_batch(agg, "update", table.sink("upsert"), _checkpoint(out), trigger)
+    return run_foreach_batch(agg, "update", batch_log_sink(_table(out)), _checkpoint(out), trigger)
 
 
 def read_unique_hosts_per_date(spark: SparkSession, out: str) -> DataFrame:
@@ -205,8 +198,7 @@ def start_arrival_lag(
         F.count_if(lag > late_after_seconds).alias("late_lines"),
         F.max(lag).alias("max_lag_seconds"),
     )
-    table = VersionedTable(_table(out), ["collector"])
-    return run_foreach_batch(agg, "update", table.sink("upsert"), _checkpoint(out), trigger)
+    return run_foreach_batch(agg, "update", batch_log_sink(_table(out)), _checkpoint(out), trigger)
 
 
 def read_arrival_lag(spark: SparkSession, out: str) -> DataFrame:
@@ -221,8 +213,7 @@ def start_daily_upsert(feed: DataFrame, out: str, trigger: dict | None = None) -
         F.count_if(F.col("response_code") == 404).alias("not_found"),
         F.sum(F.col("content_size").cast("decimal(38,0)")).cast("bigint").alias("bytes"),
     )
-    table = VersionedTable(_table(out), ["date"])
-    return run_foreach_batch(agg, "update", table.sink("upsert"), _checkpoint(out), trigger)
+    return run_foreach_batch(agg, "update", batch_log_sink(_table(out)), _checkpoint(out), trigger)
 
 
 def read_daily_upsert(spark: SparkSession, out: str) -> DataFrame:
@@ -255,107 +246,35 @@ def read_dedup_lines(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-_SESSION_OUT = "host string, start_us long, end_us long, requests long, live boolean"
-_SESSION_STATE = "starts array<long>, ends array<long>, counts array<long>"
-
-
-def _session_updates(gap_us: int):
-    """The per-host state function; self-contained so workers need only numpy and pandas."""
-
-    def merge(starts: np.ndarray, ends: np.ndarray, counts: np.ndarray):
-        if len(starts) == 0:
-            return starts, ends, counts
-        order = np.argsort(starts, kind="stable")
-        s, e, c = starts[order], ends[order], counts[order]
-        latest_end = np.maximum.accumulate(e)
-        breaks = np.empty(len(s), dtype=bool)
-        breaks[0] = True
-        breaks[1:] = s[1:] - latest_end[:-1] > gap_us
-        at = np.flatnonzero(breaks)
-        return s[at], np.maximum.reduceat(e, at), np.add.reduceat(c, at)
-
-    def update(key, batches, state):
-        (host,) = key
-        new = np.concatenate([b["e"].to_numpy(dtype="int64") for b in batches])
-        if state.exists:
-            old_s, old_e, old_c = (np.asarray(x, dtype="int64") for x in state.get)
-        else:
-            old_s = old_e = old_c = np.empty(0, dtype="int64")
-        s, e, c = merge(
-            np.concatenate([old_s, new]),
-            np.concatenate([old_e, new]),
-            np.concatenate([old_c, np.ones(len(new), dtype="int64")]),
-        )
-        state.update((s.tolist(), e.tolist(), c.tolist()))
-        before = set(zip(old_s.tolist(), old_e.tolist(), old_c.tolist()))
-        changed = [(a, b, n) for a, b, n in zip(s.tolist(), e.tolist(), c.tolist()) if (a, b, n) not in before]
-        gone = set(old_s.tolist()) - set(s.tolist())
-        rows = [(host, a, b, n, True) for a, b, n in changed] + [(host, a, a, 0, False) for a in sorted(gone)]
-        yield pd.DataFrame(rows, columns=["host", "start_us", "end_us", "requests", "live"]).astype(
-            {"start_us": "int64", "end_us": "int64", "requests": "int64", "live": "bool"}
-        )
-
-    update.merge = merge
-    return update
-
-
-def merge_sessions(
-    starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, gap_us: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge intervals ``[start, end]`` with ``count`` requests into sessions.
-
-    Intervals are sorted by start; a new session begins where an interval
-    starts more than ``gap_us`` after the latest end seen so far.  Existing
-    sessions are intervals, new requests are points, so one call folds a
-    micro-batch into a host's sessions, including late requests that bridge
-    two sessions.
-    """
-    return _session_updates(gap_us).merge(starts, ends, counts)
-
-
 def start_sessions(
-    feed: DataFrame, out: str, gap_seconds: int = 30 * 60, trigger: dict | None = None
+    feed: DataFrame, out: str, gap_seconds: int = sessions.GAP_SECONDS, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Per-host sessions closed after ``gap_seconds`` of silence, over first deliveries.
-
-    Each host's state holds its sessions as (start, end, requests).  A
-    micro-batch calls one vectorized merge per touched host (late requests
-    may extend or join sessions) and publishes only the sessions that
-    changed, plus a tombstone for each session absorbed into another.  The
-    cost of a trigger therefore follows the hosts it touches, not the whole
-    history.  The log keeps every batch's changes; the current sessions are
-    the latest live row per (host, start).  A request exactly ``gap_seconds``
-    after the previous one continues the session.
+    """Per-host sessions ended by more than ``gap_seconds`` of silence, over first deliveries.
+
+    The stream keeps first, last and number of requests per host and time
+    bucket, so a busy host is spread over its buckets and a late request
+    changes one row.  ``read_sessions`` stitches the buckets together.
     """
-    v = valid(first_deliveries(feed)).select("host", F.unix_micros("ts").alias("e"))
-    changes = v.groupBy("host").applyInPandasWithState(
-        _session_updates(gap_seconds * 1_000_000),
-        _SESSION_OUT,
-        _SESSION_STATE,
-        "update",
-        GroupStateTimeout.NoTimeout,
+    buckets = valid(first_deliveries(feed)).groupBy("host", sessions.bucket_of(gap_seconds)).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("requests")
     )
-    return run_foreach_batch(changes, "update", batch_log_sink(_table(out)), _checkpoint(out), trigger)
+    return run_foreach_batch(buckets, "update", batch_log_sink(_table(out)), _checkpoint(out), trigger)
 
 
-def read_sessions(spark: SparkSession, out: str) -> DataFrame:
+def read_sessions(spark: SparkSession, out: str, gap_seconds: int = sessions.GAP_SECONDS) -> DataFrame:
+    """The sessions so far; ``gap_seconds`` must be that of ``start_sessions``."""
     log = _read_or_none(spark, _table(out))
     if log is None:
         return spark.createDataFrame([], "host string, session_start timestamp, session_end timestamp, requests bigint")
-    latest = log.groupBy("host", "start_us").agg(
-        F.max_by(F.struct("live", "end_us", "requests"), "batch").alias("last")
-    )
-    return latest.where("last.live").select(
-        "host",
-        F.timestamp_micros("start_us").alias("session_start"),
-        F.timestamp_micros("last.end_us").alias("session_end"),
-        F.col("last.requests").alias("requests"),
+    return sessions.stitch(read_latest(log, ["host", "bucket"]), gap_seconds).groupBy("host", "session_start").agg(
+        F.max("last_ts").alias("session_end"), F.sum("requests").alias("requests")
     )
 
 
 def _latest(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    latest = VersionedTable(_table(out), []).latest(spark)
-    if latest is None:
+    """The newest row per value of the first column of ``schema``."""
+    log = _read_or_none(spark, _table(out))
+    if log is None:
         return spark.createDataFrame([], schema)
     names = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return latest.select(*names)
+    return read_latest(log, names[:1]).select(*names)

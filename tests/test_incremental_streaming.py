@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logweave.operators import ingest, sessions, traffic
 from logweave.plans import incremental
 from logweave.streaming import jobs as stream
-from logweave.streaming.feed import read_feed
+from logweave.streaming.feed import batch_log_sink, read_feed, read_latest
 
 
 def _line(t: datetime, host="h", code=200, endpoint="/a", size=10):
@@ -251,13 +251,13 @@ def test_late_request_joins_two_streamed_sessions(spark):
     assert after == [(t0, t0 + 70 * 60, 4)]
 
 
-def test_merge_sessions_vectorized():
-    import numpy as np
-
-    gap = 1800
-    s, e, c = stream.merge_sessions(
-        np.array([0, 4000, 100, 2000, 5801]), np.array([1000, 4000, 100, 2000, 5801]), np.array([5, 1, 1, 1, 1]), gap
-    )
-    # 2000 is within 1800 of 1000 (the latest end so far); 4000 is exactly 2000 later: a new session;
-    # 5801 is 1801 after 4000: another one.
-    assert (s.tolist(), e.tolist(), c.tolist()) == ([0, 4000, 5801], [2000, 4000, 5801], [7, 1, 1])
+def test_a_batch_writes_only_what_it_changed_and_can_be_replayed(spark):
+    path = tempfile.mkdtemp(prefix="log-") + "/t"
+    write = batch_log_sink(path)
+    for batch in range(6):
+        changed = spark.createDataFrame([("old", 0)] if batch == 0 else [("new", batch)], "key string, n int")
+        write(changed, batch)
+    write(changed, batch)
+    log = spark.read.parquet(path)
+    assert log.count() == 6
+    assert sorted(map(tuple, read_latest(log, ["key"]).collect())) == [("new", 5), ("old", 0)]
