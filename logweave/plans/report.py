@@ -1,8 +1,7 @@
 """The traffic report: ingest once, then write every section.
 
-The report parses its input once and keeps the tagged rows in a checkpoint
-in the shared folder (a written table, so executor loss does not force a
-re-parse).  Each section is then a small aggregate over that table, written
+The report parses its input once and writes the few columns it needs as a
+Parquet table, so that executor loss does not force a re-parse.  Each section is then a small aggregate over that table, written
 as its own table; the combined ``(section, key, value)`` view is the union of
 the written sections.
 
@@ -81,8 +80,8 @@ def sections(tagged: DataFrame) -> dict[str, DataFrame]:
 def traffic_report(tagged: DataFrame, out: str, sample_size: int = 10) -> DataFrame:
     """Write every section under ``out/sections/section=<name>`` and the reject sample.
 
-    ``tagged`` is read exactly once: it is checkpointed first, and every
-    section and the sample read the checkpoint.  The sections are written by
+    ``tagged`` is read exactly once: its few columns are written as Parquet
+    first, and every section and the sample read only those they need.  The sections are written by
     one job as one table partitioned by section (a folder per section).
     Returns that table.
     """
@@ -97,7 +96,8 @@ def traffic_report(tagged: DataFrame, out: str, sample_size: int = 10) -> DataFr
         "ts_local",
         "response_code",
     )
-    once = narrow.checkpoint()
+    narrow.write.parquet(f"{out}/parsed")
+    once = spark.read.parquet(f"{out}/parsed")
     parts = list(sections(once).values())
     union = parts[0]
     for p in parts[1:]:
