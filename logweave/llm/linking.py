@@ -6,8 +6,9 @@ near copies, whose pairs must not be written out.  So the links are found in
 two passes:
 
 1. In each bucket every item is compared with one pivot, then those still in
-   another class with a second one, and so on.  That joins nearly all of a
-   group of near copies through few comparisons.
+   another class with a second one, and so on.  An item starts with the pivot
+   that it shares most buckets with.  That joins nearly all of a group of near
+   copies through few comparisons.
 2. Items of one bucket that are still in different classes, and were not yet
    compared there, are compared pair by pair.
 
@@ -17,14 +18,17 @@ directly, so the classes are those of the full link graph.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.workspace import new_folder
 
 _FILTER_WORDS = 1 << 16
+_BUFFER = 2_000_000
 #: Masks that give the nodes of a bucket a different order, and so a different pivot, in each turn.
 _ORDERS = (0, 0x5DEECE66D1234567, 0x2545F4914F6CDD1D)
 
@@ -35,6 +39,62 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 
+def _by_key(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the distinct (key, node) by key, and whether each starts a key."""
+    order = np.lexsort((nodes, keys))
+    k, n = keys[order], nodes[order]
+    starts = np.append(True, k[1:] != k[:-1])[: len(k)]
+    fresh = starts | np.append(True, n[1:] != n[:-1])[: len(k)]
+    return order[fresh], starts[fresh]
+
+
+def _packed(keys: np.ndarray, nodes: np.ndarray, groups: int) -> Iterator[pa.RecordBatch]:
+    """Signatures as byte strings per group.
+
+    Two nodes of a key go to the group of the key, which shows there that it is
+    shared.  Further ones are known to be in a shared bucket and go anywhere,
+    so that a popular key never gathers its nodes in one group.
+    """
+    order, starts = _by_key(keys, nodes)
+    further = ~(starts | np.append(False, starts[:-1])[: len(starts)])
+    for known, at in ((False, np.sort(order[~further])), (True, np.sort(order[further]))):
+        k, n = keys[at], nodes[at]
+        group = ((n if known else k).view(np.uint64) % np.uint64(groups)).astype(np.int64)
+        sort = np.argsort(group, kind="stable")
+        k, n, (ids, begin) = k[sort], n[sort], np.unique(group[sort], return_index=True)
+        cut = lambda x: pa.array([part.tobytes() for part in np.split(x, begin[1:])][: len(ids)], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([known] * len(ids), pa.bool_()), cut(k), cut(n)],
+                                         names=["group", "known", "keys", "nodes"])
+
+
+def shared_signatures(docs: DataFrame, sign: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]], groups: int) -> DataFrame:
+    """Rows ``(key, node)`` of all signatures that two or more nodes hold.
+
+    ``sign`` turns batches of ``docs`` into arrays of keys and of their nodes,
+    as signed 64-bit numbers.  Most signatures have no partner; they are
+    shuffled once, packed, and end here.  A row may repeat.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for part in sign(batches):
+            held.append(part)
+            size += len(part[0])
+            if size >= _BUFFER:
+                yield from _packed(*map(np.concatenate, zip(*held)), groups)
+                held, size = [], 0
+        if size:
+            yield from _packed(*map(np.concatenate, zip(*held)), groups)
+
+    def unpack(table: pa.Table) -> pa.Table:
+        join = lambda known, name: np.frombuffer(b"".join(v for v, k in zip(table[name].to_pylist(), table["known"].to_pylist()) if k == known), np.int64)
+        keys, nodes = join(False, "keys"), join(False, "nodes")
+        order, starts = _by_key(keys, nodes)
+        shared = order[~(starts & np.append(starts[1:], True)[: len(starts)])]
+        return pa.table({"key": np.concatenate([keys[shared], join(True, "keys")]), "node": np.concatenate([nodes[shared], join(True, "nodes")])})
+
+    return docs.mapInArrow(pack, "group long, known boolean, keys binary, nodes binary").groupBy("group").applyInArrow(unpack, "key long, node long")
+
+
 def components(links: DataFrame, folder: str, name: str) -> DataFrame:
     """Connected components of ``links(a, b)``: one row ``(node, label)`` per linked node.
 
@@ -103,23 +163,31 @@ def linked_classes(
     ``(a, b)`` with the traits as structs ``x`` and ``y`` and keeps those that
     really link.  Items without links are absent from the result.
     """
+    def described(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(about.alias("x"), F.col("a") == F.col("x.node")).join(about.alias("y"), F.col("b") == F.col("y.node"))
+                .where(plausible("x", "y")).select(*sides))
+
     folder = new_folder(members.sparkSession, job)
     rows, classes, links = members.withColumn("label", F.col("node")), None, None
     for turn, salt in enumerate(_ORDERS):
         name = lambda part: f"{part}-{turn}"
         order = F.col("node").bitwiseXOR(F.lit(salt))
-        heads = rows.where("indexed").groupBy("key").agg(F.min(order).bitwiseXOR(F.lit(salt)).alias("pivot"))
+        heads = rows.groupBy("key").agg(F.min(F.when(F.col("indexed"), order)).bitwiseXOR(F.lit(salt)).alias("pivot"), F.min("label").alias("lo"), F.max("label").alias("hi"))
+        heads = heads.where("lo < hi and pivot is not null").select("key", "pivot")
         # A pivot meets its whole bucket here, so only pairs without it remain for later.
         rows = stored(rows.join(heads, "key").where("node <> pivot").distinct(), folder, name("rows"))
         if turn == 0:
             about = stored(traits(rows.select("node").union(rows.select("pivot")).distinct()), folder, "traits")
             sides = F.col("x.node").alias("a"), F.col("y.node").alias("b"), *(F.struct(*(F.col(f"{s}.{c}") for c in about.columns)).alias(s) for s in "xy")
-        stars = rows.select(F.col("pivot").alias("a"), F.col("node").alias("b"), "label").distinct()
-        if classes is not None:
-            stars = stars.join(classes.select(F.col("node").alias("a"), F.col("label").alias("of_pivot")), "a", "left").where("label <> coalesce(of_pivot, a)")
-        found = verify(stars.join(about.alias("x"), F.col("a") == F.col("x.node")).join(about.alias("y"), F.col("b") == F.col("y.node"))
-                       .where(plausible("x", "y")).select(*sides))
-        links = stored(found if links is None else links.unionByName(found), folder, name("links"))
+        stars = rows.groupBy(F.col("pivot").alias("a"), F.col("node").alias("b"), "label").agg(F.count(F.lit(1)).alias("n"))
+        if classes is None:
+            stars = stored(stars, folder, "stars")
+            likeliest = stars.groupBy("b").agg(F.max_by("a", F.struct("n", F.bitwise_not("a"))).alias("a"))
+            links = stored(verify(described(likeliest)), folder, "first-links")
+            classes = stored(components(links, folder, "first-step"), folder, "first-classes")
+            stars = stars.join(classes.select(F.col("node").alias("b"), F.col("label").alias("of_node")), "b", "left").withColumn("label", F.coalesce("of_node", "b"))
+        stars = stars.join(classes.select(F.col("node").alias("a"), F.col("label").alias("of_pivot")), "a", "left").where("label <> coalesce(of_pivot, a)")
+        links = stored(links.unionByName(verify(described(stars))), folder, name("links"))
         classes = stored(components(links, folder, name("step")), folder, name("classes"))
         rows = rows.drop("label", "pivot").join(classes, "node", "left").withColumn("label", F.coalesce("label", "node"))
 

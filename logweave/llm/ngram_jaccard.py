@@ -24,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.linking import linked_classes, stored
+from logweave.llm.linking import likely_among, linked_classes, shared_signatures, stored
 from logweave.llm.text_arrays import mix, shingle_sets, slices
 from logweave.workspace import new_folder
 
 BAND_RATIO = 1.5
 FEW_DIFFERENCES = 3
+GROUP_SHINGLES = 2_000_000
+PARITY_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -75,34 +77,41 @@ def signatures(elements: np.ndarray, band: Band) -> np.ndarray:
 
 
 def _parity_bits(elements: np.ndarray) -> list[int]:
-    """256 parities of element counts; two sets differ in at least as many elements as bits."""
-    odd = np.bincount((elements & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    """Parities of element counts; two sets differ in at least as many elements as bits."""
+    odd = np.bincount((elements % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
-def _describe(batches, words: int, percent: int):
-    """Per document: set size, a 128-bit identity of the set, parities and signatures."""
-    bands = [Band.make(0, 1, percent)]
+def _identities(elements: np.ndarray) -> list[int]:
+    """Two 64-bit hashes of a set."""
+    whole = [int(np.bitwise_xor.reduce(mix(elements + np.uint64(s)), initial=np.uint64(len(elements)))) for s in (11, 23)]
+    return np.array(whole, dtype=np.uint64).view(np.int64).tolist()
+
+
+def _describe(batches, words: int):
+    """Per document: set size, a 128-bit identity of the set and parities."""
     for batch in batches:
         for first, part in slices(batch.column("text")):
-            rows = []
+            n, one, two, bits = zip(*((len(e), *_identities(e), _parity_bits(e)) for e in shingle_sets(part, words)))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).slice(first, len(part)) for c in ("doc_id", "row")), pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
+                 pa.array(bits, pa.list_(pa.int64()))],
+                names=["doc_id", "row", "n_shingles", "set_one", "set_two", "bits"])
+
+
+def _sign(batches, words: int, percent: int):
+    """The signatures of each text's set, and the set's first identity beside each."""
+    bands = [Band.make(0, 1, percent)]
+    for batch in batches:
+        for _, part in slices(batch.column("text")):
             for elements in shingle_sets(part, words):
                 n = len(elements)
                 while percent * bands[-1].low <= 100 * n:
                     bands.append(Band.make(len(bands), bands[-1].high + 1, percent))
-                keys = [np.zeros(0, dtype=np.uint64)]
-                if n:
-                    own = next(i for i, b in enumerate(bands) if b.low <= n <= b.high)
-                    near = [bands[own]] + [b for b in bands[own + 1 :] if 100 * n >= percent * b.low]
-                    keys += [signatures(elements, b) for b in near if b.k]
-                whole = [int(np.bitwise_xor.reduce(mix(elements + np.uint64(s)), initial=np.uint64(n))) for s in (11, 23)]
-                rows.append((n, *np.array(whole, dtype=np.uint64).view(np.int64).tolist(), _parity_bits(elements),
-                             np.concatenate(keys).view(np.int64)))
-            n, one, two, bits, keys = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).slice(first, len(part)) for c in ("doc_id", "row")), pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
-                 pa.array(bits, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "row", "n_shingles", "set_one", "set_two", "bits", "keys"])
+                near = [b for b in bands if b.k and b.high >= n and 100 * n >= percent * b.low] if n else []
+                if near:
+                    keys = np.concatenate([signatures(elements, b) for b in near]).view(np.int64)
+                    yield keys, np.full(len(keys), _identities(elements)[0])
 
 
 def _similar(batches, words: int, percent: int):
@@ -154,25 +163,28 @@ def _classified(docs: DataFrame, words: int, percent: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
     described = stored(texts.mapInArrow(
-        lambda batches: _describe(batches, words, percent),
-        "doc_id long, row long, n_shingles long, set_one long, set_two long, bits array<long>, keys array<long>"), folder, "sets")
-    nodes = stored(described.where("n_shingles > 0").groupBy("set_one", "set_two").agg(
-        F.min("row").alias("node"), F.min("doc_id").alias("first_doc"), F.min("n_shingles").alias("size"),
-        F.first("bits").alias("bits"), F.first("keys").alias("keys")), folder, "nodes")
-    members = nodes.select(F.explode("keys").alias("key"), "node", F.lit(True).alias("indexed"))
+        lambda batches: _describe(batches, words),
+        "doc_id long, row long, n_shingles long, set_one long, set_two long, bits array<long>"), folder, "sets")
+    nodes = stored(described.where("n_shingles > 0").groupBy(F.col("set_one").alias("node"), "set_two").agg(
+        F.min("row").alias("row"), F.min("doc_id").alias("first_doc"), F.min("n_shingles").alias("size"), F.min("bits").alias("bits")), folder, "nodes")
+    groups = 1 + (described.agg(F.sum("n_shingles")).first()[0] or 0) // GROUP_SHINGLES
+    members = stored(shared_signatures(texts, lambda batches: _sign(batches, words, percent), groups), folder, "shared").withColumn("indexed", F.lit(True))
 
     def plausible(x: str, y: str) -> Column:
         a, b = F.col(f"{x}.size"), F.col(f"{y}.size")
-        apart = sum((F.bit_count(F.col(f"{x}.bits")[i].bitwiseXOR(F.col(f"{y}.bits")[i])) for i in range(4)), F.lit(0))
+        apart = sum((F.bit_count(F.col(f"{x}.bits")[i].bitwiseXOR(F.col(f"{y}.bits")[i])) for i in range(PARITY_WORDS)), F.lit(0))
         return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * apart <= (100 - percent) * (a + b))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        side = lambda s: texts.select(F.col("row").alias(s), F.col("text").alias(f"text_{s}"))
-        return pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(
+        pairs = stored(pairs.select("a", "b", F.col("x.row").alias("row_a"), F.col("y.row").alias("row_b")), new_folder(docs.sparkSession, "ngram-jaccard"), "pairs")
+        rows = pairs.select(F.explode(F.array("row_a", "row_b")).alias("node"))
+        some = texts.where(likely_among("row", rows))
+        side = lambda s: some.select(F.col("row").alias(f"row_{s}"), F.col("text").alias(f"text_{s}"))
+        return pairs.join(side("b"), "row_b").join(side("a"), "row_a").select("a", "b", "text_a", "text_b").mapInArrow(
             lambda batches: _similar(batches, words, percent), "a long, b long").distinct()
 
-    classes = linked_classes(members, lambda some: some.join(nodes.select("node", "size", "bits"), "node"), plausible, verify, "ngram-jaccard")
-    labelled = nodes.join(classes, "node", "left").select("set_one", "set_two", "first_doc", F.coalesce("label", "node").alias("label"))
+    classes = linked_classes(members, lambda some: some.join(nodes.select("node", "size", "bits", "row"), "node"), plausible, verify, "ngram-jaccard")
+    labelled = nodes.join(classes, "node", "left").select("node", "set_two", "first_doc", F.coalesce("label", "node").alias("label"))
     first = labelled.groupBy("label").agg(F.min("first_doc").alias("component_id"))
-    return described.join(labelled.join(first, "label").select("set_one", "set_two", "component_id"), ["set_one", "set_two"], "left").select(
+    return described.join(labelled.join(first, "label").select(F.col("node").alias("set_one"), "set_two", "component_id"), ["set_one", "set_two"], "left").select(
         "doc_id", "row", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
