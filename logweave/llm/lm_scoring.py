@@ -18,6 +18,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -82,8 +83,18 @@ class Model:
 
     def symbols(self, words: list[bytes]) -> np.ndarray:
         """Rank of a frequent word, or the number of a word's tail class behind all ranks."""
-        get = self.head.get
-        return np.array([r if (r := get(w)) is not None else HEAD + _tail_class(w) for w in words], dtype=np.int64)
+        rank = np.fromiter(map(self.head.get, words, repeat(-1)), np.int64, len(words))
+        tail = np.flatnonzero(rank < 0)
+        rank[tail] = [HEAD + _tail_class(words[i]) for i in tail.tolist()]
+        return rank
+
+
+def _repetitions(words: list[bytes], symbol: np.ndarray) -> np.ndarray:
+    """Marks each word that equals the one before it."""
+    again = np.zeros(len(words), dtype=bool)
+    alike = np.flatnonzero(symbol[1:] == symbol[:-1]) + 1
+    again[alike] = [words[i] == words[i - 1] for i in alike.tolist()]
+    return again
 
 
 def _features(symbol: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -108,17 +119,49 @@ def _word_rows(features: np.ndarray, kind: np.ndarray) -> np.ndarray:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
+    """Probabilities from scores, which are overwritten."""
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
+
+
+def _scores(weight: np.ndarray, rows: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """The prior plus the weights of each token's features."""
+    total = weight[rows[:, 0]]
+    for column in rows.T[1:]:
+        total += weight[column]
+    total += prior
+    return total
+
+
+def _row_sums(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct feature rows, their summed gradients and how often each occurs.
+
+    Occurrences of one row are added in pairs, then pairs of pairs and so on,
+    which keeps every addition a long vector operation.
+    """
+    flat = rows.ravel()
+    order = np.argsort(flat.astype(np.uint16), kind="stable")
+    row, total = flat[order], gradient[order // rows.shape[1]]
+    touched, start, count = np.unique(row, return_index=True, return_counts=True)
+    place = np.arange(len(row)) - np.repeat(start, count)
+    later, apart = np.flatnonzero(place), 1
+    while len(later):
+        odd = (place[later] & apart) > 0
+        source = later[odd]
+        total[source - apart] += total[source]
+        later, apart = later[~odd], 2 * apart
+    return touched, total[start], count
 
 
 def log_probability(model: Model, symbol: np.ndarray, again: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
     """log10 probability of each token; ``count`` is its frequency in training."""
     features, (kind, place) = _features(symbol, first), _targets(symbol, again)
-    p = _softmax(model.class_weight[features].sum(axis=1) + model.class_prior)[np.arange(len(symbol)), kind].astype(float)
+    p = _softmax(_scores(model.class_weight, features, model.class_prior))[np.arange(len(symbol)), kind].astype(float)
     head = np.flatnonzero(place >= 0)
     rows = _word_rows(features[head], kind[head])
-    p[head] *= _softmax(model.word_weight[rows].sum(axis=1) + model.word_prior[kind[head] - 1])[np.arange(len(head)), place[head]]
+    p[head] *= _softmax(_scores(model.word_weight, rows, model.word_prior[kind[head] - 1]))[np.arange(len(head)), place[head]]
     tail = np.flatnonzero(kind > HEAD_CLASSES)
     p[tail] *= (count[tail] + SMOOTHING) / model.tail_mass[kind[tail] - 1 - HEAD_CLASSES]
     return np.log10(np.maximum(p, 1e-300))
@@ -132,13 +175,11 @@ class _Table:
         self.updates = np.zeros(len(weight), dtype=np.float32)
 
     def step(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
-        flat = rows.ravel()
-        order = np.argsort(flat.astype(np.uint16), kind="stable")
-        touched, start = np.unique(flat[order], return_index=True)
-        total = np.add.reduceat(gradient[order // rows.shape[1]], start, axis=0)
-        self.square[touched] += (total**2).mean(axis=1) * 8
-        self.weight[touched] -= rate * total / np.sqrt(self.square[touched])[:, None]
-        self.updates[touched] += np.diff(np.append(start, len(flat)))
+        touched, total, count = _row_sums(rows, gradient)
+        self.square[touched] += np.einsum("ij,ij->i", total, total) * (8 / total.shape[1])
+        total *= (rate / np.sqrt(self.square[touched]))[:, None]
+        self.weight[touched] -= total
+        self.updates[touched] += count
 
 
 def _learn(model: Model, symbol: np.ndarray, again: np.ndarray, first: np.ndarray, tables: tuple[_Table, _Table], rate: float) -> None:
@@ -147,13 +188,13 @@ def _learn(model: Model, symbol: np.ndarray, again: np.ndarray, first: np.ndarra
     for lo in range(0, len(order), STEP_TOKENS):
         at = order[lo : lo + STEP_TOKENS]
         rows, k = features[at], kind[at]
-        p = _softmax(tables[0].weight[rows].sum(axis=1) + model.class_prior)
+        p = _softmax(_scores(tables[0].weight, rows, model.class_prior))
         p[np.arange(len(at)), k] -= 1
         tables[0].step(rows, p, rate)
         head = np.flatnonzero(place[at] >= 0)
         if len(head):
             rows = _word_rows(rows[head], k[head])
-            p = _softmax(tables[1].weight[rows].sum(axis=1) + model.word_prior[k[head] - 1])
+            p = _softmax(_scores(tables[1].weight, rows, model.word_prior[k[head] - 1]))
             p[np.arange(len(head)), place[at][head]] -= 1
             tables[1].step(rows, p, rate)
 
@@ -165,8 +206,7 @@ def _streams(model: Model, texts: Iterator[str | None], limit: int = 200_000):
         words = tokens(text)
         symbol, first = model.symbols(words), np.zeros(len(words), dtype=bool)
         first[0] = True
-        again = np.array([False, *(a == b for a, b in zip(words, words[1:]))])
-        parts.append((symbol, again, first))
+        parts.append((symbol, _repetitions(words, symbol), first))
         size += len(words)
         if size >= limit:
             yield tuple(map(np.concatenate, zip(*parts)))
@@ -281,8 +321,8 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, block_bytes: int = 1
             split = tokens(t)
             first = np.zeros(len(split), dtype=bool)
             first[0] = True
-            parts.append((model.symbols(split), np.array([False, *(a == b for a, b in zip(split, split[1:]))]), first,
-                          np.array([get(w, 0) for w in split], dtype=np.int64)))
+            symbol = model.symbols(split)
+            parts.append((symbol, _repetitions(split, symbol), first, np.fromiter(map(get, split, repeat(0)), np.int64, len(split))))
             held += len(split)
             if held > 20_000:
                 flush()
