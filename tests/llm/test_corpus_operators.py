@@ -178,6 +178,17 @@ def test_frequent_lines_reject_only_depleted_documents_and_not_copies(spark):
     assert {i for i, kept in got.items() if not kept} == {100, 101, 102}
 
 
+def test_pages_that_share_most_lines_are_distinct_documents(spark):
+    rng = random.Random(10)
+    menu = "\n".join(_text(rng, 10) for _ in range(10))
+    footer = _text(rng, 40)
+    rows = [(i, f"{menu}\n{_text(rng, 12)}", "menu") for i in range(30)]
+    rows += [(100 + i, f"{_text(rng, 12)}\n{footer}", "footer") for i in range(30)]
+    rows += [(200 + i, f"{rows[30][1]}\n{_text(random.Random(11), 200)}", "footer") for i in range(90)]  # copies of one long text with the footer
+    got = {r.doc_id: r.kept for r in line_frequency.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert {i for i, kept in got.items() if kept} == set(range(200, 290))
+
+
 @pytest.mark.parametrize("block_chars", [4_000_000, 60])
 def test_passages_match_brute_force(docs, texts, spark, block_chars):
     items = [(1, " ".join(texts[6].split()[10:40])), (2, " ".join(texts[7].split()[5:18])), (3, "KABAL, loden"), (None, None), (3, "?!")]
