@@ -22,7 +22,12 @@ def code_points(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def within(left: pa.Array, right: pa.Array, edits: int) -> np.ndarray:
     """Whether each pair of strings is at most ``edits`` insertions, deletions and substitutions apart."""
-    (one, at_one), (two, at_two) = code_points(left), code_points(right)
+    return sequences_within(code_points(left), code_points(right), edits)
+
+
+def sequences_within(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], edits: int) -> np.ndarray:
+    """``within`` for sequences of numbers, each side given as all numbers in a row and where each sequence begins."""
+    (one, at_one), (two, at_two) = left, right
     n_one, n_two = np.diff(at_one), np.diff(at_two)
     swap = n_one < n_two  # the longer string is the pattern, down the rows
     chars = np.concatenate([one, two])

@@ -1,6 +1,8 @@
 """Near-duplicate lines by a segment-partition edit join.
 
-Lines at most ``max_edits`` (k) edits apart are one class.  Each line is cut
+Lines at most k edits apart are one class.  Edits are counted in characters,
+and in longer lines also in words, with a k that grows with the line, so that a
+few replaced words do not part two copies.  Each line is cut
 into k + 1 segments of nearly equal length.  k edits leave one of them intact,
 so a line within k edits of another holds one of the other's segments as a
 substring, shifted by no more than the edits before and after it allow.  A
@@ -16,9 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.edit_distance import code_points, within
-from logweave.llm.linking import likely_among, linked_classes
-from logweave.llm.text_arrays import POWERS, mix, slices
+from logweave.llm.edit_distance import code_points, sequences_within, within
+from logweave.llm.linking import likely_among, linked_classes, shared_signatures, stored
+from logweave.llm.text_arrays import POWERS, mix, slices, word_hashes
+from logweave.workspace import new_folder
+
+#: Lines whose signatures are matched in one task at a time.
+GROUP_LINES = 50_000
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -46,66 +52,77 @@ def _segment(length: np.ndarray, i: int, pieces: int) -> tuple[np.ndarray, np.nd
     return i * size + np.maximum(0, i - plain), size + (i >= plain)
 
 
+def word_edits(words: np.ndarray) -> np.ndarray:
+    """How many word edits link lines of so many words: one from 8 words on, and one more for each doubling."""
+    return np.maximum(np.frexp(words)[1] - 3, 0)
+
+
+def _signatures(node: np.ndarray, symbols: np.ndarray, starts: np.ndarray, allowed):
+    """Arrays of keys and their nodes for sequences of symbols; ``allowed`` gives the edits by the shorter one's length."""
+    length, begin = np.diff(starts), starts[:-1]
+    up, down = POWERS.get(len(symbols) + 1)
+    prefix = np.zeros(len(symbols) + 1, dtype=np.uint64)
+    np.cumsum(mix(symbols.astype(np.uint64) + np.uint64(1)) * up[: len(symbols)], out=prefix[1:])
+
+    def signed(rows, at, size, place):
+        lo = begin[rows] + at
+        text = (prefix[lo + size] - prefix[lo]) * down[lo]
+        return mix(text + mix(place.astype(np.uint64))).view(np.int64), node[rows]
+
+    for edits in range(1, int(allowed(length).max(initial=0)) + 1):
+        pieces = edits + 1
+        for less in range(edits + 1):  # how much shorter the other line is
+            every = np.flatnonzero(allowed(length - less) == edits)
+            target = length[every] - less
+            for i in range(pieces):
+                at, size = _segment(target, i, pieces)
+                left, right = max(-i, less - (edits - i)), min(i, less + (edits - i))
+                for move in range(left, right + 1):
+                    fits = (at + move >= 0) & (at + move + size <= length[every])
+                    yield signed(every[fits], at[fits] + move, size[fits], target[fits] * pieces + i)
+
+
 def _segment_keys(batches, edits: int):
-    """Signature rows ``(key, node, indexed)`` of the lines of each batch."""
-    pieces = edits + 1
+    """Signatures of the lines of each batch, as arrays of keys and of their nodes."""
     for batch in batches:
         nodes = batch.column("node").to_numpy()
         for first, part in slices(batch.column("line")):
             node, some = np.unique(nodes[first : first + len(part)], return_index=True)
-            chars, starts = code_points(part.take(pa.array(some)))
-            length, begin = np.diff(starts), starts[:-1]
-            up, down = POWERS.get(len(chars) + 1)
-            prefix = np.zeros(len(chars) + 1, dtype=np.uint64)
-            np.cumsum(mix(chars.astype(np.uint64) + np.uint64(1)) * up[: len(chars)], out=prefix[1:])
-            keys, owners, indexed = [], [], []
-
-            def emit(rows, at, size, target, i, own):
-                lo = begin[rows] + at
-                text = (prefix[lo + size] - prefix[lo]) * down[lo]
-                keys.append(mix(text + mix((target * pieces + i).astype(np.uint64))))
-                owners.append(node[rows])
-                indexed.append(np.full(len(rows), own))
-
-            every = np.arange(len(node))
-            for i in range(pieces):
-                emit(every, *_segment(length, i, pieces), length, i, True)
-            for less in range(edits + 1):  # how much shorter the other line is
-                for i in range(pieces):
-                    target = length - less
-                    at, size = _segment(target, i, pieces)
-                    left, right = max(-i, less - (edits - i)), min(i, less + (edits - i))
-                    for move in range(left, right + 1):
-                        if less == 0 and move == 0:
-                            continue  # the line's own segment, which it indexes
-                        rows = np.flatnonzero((at + move >= 0) & (at + move + size <= length))
-                        emit(rows, at[rows] + move, size[rows], target[rows], i, False)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners)), pa.array(np.concatenate(indexed))],
-                names=["key", "node", "indexed"])
+            lines = part.take(pa.array(some))
+            for symbols, allowed in ((code_points(lines), lambda n: np.full(len(n), edits)), (word_hashes(lines), word_edits)):
+                yield from _signatures(node, *symbols, allowed)
+
+
+def _parities(symbols: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """64 parities of the symbols' counts in each sequence; an edit changes at most two."""
+    bits = np.uint64(1) << (mix(symbols.astype(np.uint64)) & np.uint64(63))
+    return pa.array(np.bitwise_xor.reduceat(np.append(bits, np.uint64(0)), starts[:-1]).view(np.int64))
 
 
-def _letter_parities(batches):
-    """Adds the line's length and 64 parities of its letters' counts; an edit changes at most two."""
+def _line_traits(batches):
+    """Adds the line's length and parities in characters and in words, and the word edits it allows."""
     for batch in batches:
-        bits, sizes = [], []
-        for _, part in slices(batch.column("line")):
-            chars, starts = code_points(part)
-            spread = (mix(chars.astype(np.uint64)) & np.uint64(63)).astype(np.int64)
-            for lo, hi in zip(starts[:-1], starts[1:]):
-                odd = np.bincount(spread[lo:hi], minlength=64) & 1
-                bits.append(int(np.packbits(odd.astype(np.uint8)).view(np.int64)[0]))
-            sizes.extend(np.diff(starts).tolist())
-        yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("line"), pa.array(sizes, pa.int64()), pa.array(bits, pa.int64())],
-                                         names=["node", "line", "size", "bits"])
+        for first, part in slices(batch.column("line")):
+            chars, words = code_points(part), word_hashes(part)
+            n_words = np.diff(words[1])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node").slice(first, len(part)), part.cast(pa.string()), pa.array(np.diff(chars[1])), _parities(*chars),
+                 pa.array(n_words), _parities(*words), pa.array(word_edits(n_words).astype(np.int64))],
+                names=["node", "line", "size", "bits", "n_words", "word_bits", "word_edits"])
 
 
 def _close(batches, edits: int):
-    """Keep the pairs of lines within the edit distance."""
+    """Keep the pairs of lines within the edits allowed in characters or in words."""
     for batch in batches:
         kept = [np.zeros(0, dtype=bool)]
-        for first, part in slices(batch.column("one")):
-            kept.append(within(part, batch.column("two").slice(first, len(part)).cast(pa.large_string()), edits))
+        for first, one in slices(batch.column("one")):
+            two = batch.column("two").slice(first, len(one)).cast(pa.large_string())
+            near = within(one, two, edits)
+            allowed = word_edits(np.minimum(*(np.diff(word_hashes(side)[1]) for side in (one, two))))
+            for k in np.unique(allowed[~near & (allowed > 0)]):
+                some = np.flatnonzero(~near & (allowed == k))
+                near[some] = sequences_within(*(word_hashes(side.take(pa.array(some))) for side in (one, two)), int(k))
+            kept.append(near)
         mask = pa.array(np.concatenate(kept))
         yield pa.RecordBatch.from_arrays([batch.column(c).filter(mask) for c in ("a", "b")], names=["a", "b"])
 
@@ -114,8 +131,9 @@ def line_classes(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> Da
     """The class of every non-blank line: ``doc_id, line_no, class_id, first_doc_id, duplicate``.
 
     Lines are compared in normal form (see ``lines_of``).  Lines of at least
-    ``min_chars`` characters link when at most ``max_edits`` edits apart;
-    shorter ones only when equal, as two edits turn a short line into any
+    ``min_chars`` characters link when at most ``max_edits`` edits apart, or
+    when at most as many words apart as ``word_edits`` allows for the shorter
+    one; shorter ones only when equal, as two edits turn a short line into any
     other.  Links are transitive.  ``duplicate`` is false for the class's first
     line, by ``doc_id`` and then ``line_no``; ``first_doc_id`` is its document.
 
@@ -129,15 +147,19 @@ def line_classes(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> Da
 
 def _classified(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     long_lines = lines.where(F.length("line") >= max(min_chars, max_edits + 1)).select("node", "line")
-    members = long_lines.mapInArrow(lambda batches: _segment_keys(batches, max_edits), "key long, node long, indexed boolean")
+    groups = 1 + long_lines.count() // GROUP_LINES
+    shared = shared_signatures(long_lines, lambda batches: _segment_keys(batches, max_edits), groups)
+    members = stored(shared, new_folder(lines.sparkSession, "line-dedup"), "shared").withColumn("indexed", F.lit(True))
 
     def traits(some: DataFrame) -> DataFrame:
         texts = long_lines.where(likely_among("node", some)).join(some, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
-        return texts.mapInArrow(_letter_parities, "node long, line string, size long, bits long")
+        return texts.mapInArrow(_line_traits, "node long, line string, size long, bits long, n_words long, word_bits long, word_edits long")
 
     def plausible(x: str, y: str) -> Column:
-        return (F.abs(F.col(f"{x}.size") - F.col(f"{y}.size")) <= max_edits) & (
-            F.bit_count(F.col(f"{x}.bits").bitwiseXOR(F.col(f"{y}.bits"))) <= 2 * max_edits)
+        def near(size: str, bits: str, edits: Column) -> Column:
+            return (F.abs(F.col(f"{x}.{size}") - F.col(f"{y}.{size}")) <= edits) & (F.bit_count(F.col(f"{x}.{bits}").bitwiseXOR(F.col(f"{y}.{bits}"))) <= 2 * edits)
+
+        return near("size", "bits", F.lit(max_edits)) | near("n_words", "word_bits", F.least(f"{x}.word_edits", f"{y}.word_edits"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         return pairs.select("a", "b", F.col("x.line").alias("one"), F.col("y.line").alias("two")).mapInArrow(

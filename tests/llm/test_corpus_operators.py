@@ -145,6 +145,24 @@ def test_line_classes_match_brute_force(spark):
     assert all(r.duplicate == (expected[r.doc_id] != r.doc_id) for r in got)
 
 
+def test_long_lines_link_across_replaced_words(spark):
+    rng = random.Random(13)
+    lines = []
+    for n in (7, 8, 15, 17, 33, 70):
+        base = _text(rng, n).split()
+        lines.append(base)
+        for edits in (1, 2, 3, 4, 5):
+            words = list(base)
+            for _ in range(edits):
+                at = rng.randrange(len(words))
+                words[at : at + 1] = rng.choice([[], ["replaced"], [words[at], "added"]])
+            lines.append(words)
+    allowed = lambda n: max(0, n.bit_length() - 3)
+    linked = lambda a, b: _distance(lines[a], lines[b]) <= allowed(min(len(lines[a]), len(lines[b]))) or _distance(" ".join(lines[a]), " ".join(lines[b])) <= 2
+    got = line_dedup.line_classes(spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lines)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.first_doc_id for r in got} == _components(range(len(lines)), linked)
+
+
 def test_repeated_lines_are_cut_from_original_documents_only(spark):
     rng = random.Random(8)
     shared, one, two = (_text(rng, n) for n in (12, 30, 30))
