@@ -21,6 +21,7 @@ from logweave.llm import (
     quality_classifier,
     secret_scan,
     sharding,
+    token_alignment,
     unigram_codec,
 )
 from logweave.sources.tables import read_table
@@ -112,3 +113,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir, "doc_id", "text")
     placed = sharding.shard_by_size(docs.withColumn("text_crc32", F.crc32(F.coalesce(F.col("text"), F.lit("")))), shards=40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the token ids of a byte-level and a piece vocabulary line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    files = token_alignment.Tokenizers(os.path.join(folder, "byte_bpe_50k.json"), piece_model_path())
+    rated = token_alignment.rate_links(_documents(spark, data_dir, "doc_id", "text"), files)
+    groups = F.col("aligned.groups")
+    return rated.select("doc_id", "aligned.n_a", "aligned.n_b", "aligned.n_groups", "n_links", "n_best", "count_sum",
+                        F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"))
