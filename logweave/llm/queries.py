@@ -21,6 +21,7 @@ from logweave.llm import (
     quality_classifier,
     secret_scan,
     sharding,
+    source_mixing,
     token_alignment,
     unigram_codec,
 )
@@ -123,3 +124,9 @@ def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = F.col("aligned.groups")
     return rated.select("doc_id", "aligned.n_a", "aligned.n_b", "aligned.n_groups", "n_links", "n_best", "count_sum",
                         F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"))
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that weighs the sources 3, 1 and 2 in turn and is half as large again as the corpus."""
+    mixed = source_mixing.mix_sources(_documents(spark, data_dir, "doc_id", "text", "source"), weights=(3, 1, 2), share=1.5, most_copies=2)
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
