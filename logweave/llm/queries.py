@@ -92,8 +92,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text."""
     vocabulary = unigram_codec.Vocabulary.from_model(piece_model_path())
-    docs = unigram_codec.decode(unigram_codec.encode(_documents(spark, data_dir, "doc_id", "text"), vocabulary), vocabulary)
-    return docs.select("doc_id", F.size("piece_ids").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"), "piece_ids")
+    docs = unigram_codec.encode_checked(_documents(spark, data_dir, "doc_id", "text"), vocabulary)
+    return docs.select("doc_id", F.size("piece_ids").alias("n_pieces"), "round_trip", "piece_ids")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

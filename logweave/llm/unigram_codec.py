@@ -250,16 +250,43 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for texts in batches:
-            parts = [pa.array([], pa.list_(pa.int32()))]
-            for first, part in slices(texts):
-                ids, ends = encoder.encode(part.to_pylist())
-                offsets = pa.array(np.concatenate([[0], ends]).astype(np.int32))
-                parts.append(pa.ListArray.from_arrays(offsets, pa.array(ids), mask=texts.slice(first, len(part)).is_null()))
-            yield pa.concat_arrays(parts)
+            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(ids for _, ids in _encoded(encoder, texts))])
 
     return docs.withColumn("piece_ids", F.arrow_udf(run, "array<int>")(F.col("text").cast("string")))
 
 
+def _encoded(encoder: Encoder, texts: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Slices of texts, and their piece ids."""
+    for first, part in slices(texts):
+        ids, ends = encoder.encode(part.to_pylist())
+        offsets = pa.array(np.concatenate([[0], ends]).astype(np.int32))
+        yield part, pa.ListArray.from_arrays(offsets, pa.array(ids), mask=texts.slice(first, len(part)).is_null())
+
+
+def encode_checked(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode``, with ``round_trip``: whether the ids decode to exactly the text.
+
+    Both happen in one pass over each text, so that a task holds one vocabulary.
+    A null text has null ids and counts as decoded.  Existing columns of these
+    names are replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = Encoder(shared.value), Decoder(shared.value)
+        for texts in batches:
+            parts = [pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("same", pa.bool_())]))]
+            for part, ids in _encoded(encoder, texts):
+                offsets, values = ids.offsets.to_numpy(), ids.values.to_numpy()
+                same = [decoder.decode(values[lo:hi].tolist()) == text.as_py() for lo, hi, text in zip(offsets[:-1], offsets[1:], part)]
+                parts.append(pa.StructArray.from_arrays([ids, pa.array(same)], ["ids", "same"]))
+            yield pa.concat_arrays(parts)
+
+    coded = F.arrow_udf(run, "struct<ids: array<int>, same: boolean>")(F.col("text").cast("string"))
+    kept = [c for c in docs.columns if c.lower() not in ("piece_ids", "round_trip", "text pieces")]
+    return docs.withColumn("text pieces", coded).select(*(F.col(f"`{c}`") for c in kept), F.col("text pieces.ids").alias("piece_ids"), F.col("text pieces.same").alias("round_trip"))
+
+
 def decode(docs: DataFrame, vocabulary: Vocabulary, column: str = "decoded") -> DataFrame:
     """``docs`` with the text that ``piece_ids`` stand for; null stays null."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)

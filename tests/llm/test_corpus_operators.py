@@ -244,6 +244,14 @@ def test_pieces_decode_to_the_text(docs, vocabulary, spark):
     assert coded.where("not (decoded <=> text)").count() == 0
 
 
+def test_pieces_are_checked_in_the_same_pass(docs, vocabulary):
+    plain = {(r["doc_id"], r["text"]): r["piece_ids"] for r in unigram_codec.encode(docs, vocabulary).collect()}
+    checked = unigram_codec.encode_checked(docs.withColumn("round_trip", F.lit("old")), vocabulary)
+    assert checked.columns == [*docs.columns, "piece_ids", "round_trip"]
+    for r in checked.collect():
+        assert r["round_trip"] is True and r["piece_ids"] == plain[r["doc_id"], r["text"]]
+
+
 def test_pieces_have_the_largest_score(vocabulary):
     ids = {p: i for i, p in enumerate(vocabulary.pieces) if vocabulary.usable[i]}
     encoder = unigram_codec.Encoder(vocabulary)
