@@ -42,8 +42,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The piece ids of each text, with a check that they decode to it."""
     vocabulary = unigram_codec.Vocabulary.from_model(piece_model_path())
-    coded = unigram_codec.decode(unigram_codec.encode(docs, vocabulary), vocabulary)
-    return coded.select("doc_id", "lang", "source", "piece_ids", F.size("piece_ids").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+    coded = unigram_codec.encode_checked(docs, vocabulary)
+    return coded.select("doc_id", "lang", "source", "piece_ids", F.size("piece_ids").alias("n_pieces"), "round_trip")
 
 
 STAGES = [
