@@ -120,10 +120,11 @@ def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the token ids of a byte-level and a piece vocabulary line up in every document."""
     folder = os.environ["TOKENIZER_DIR"]
     files = token_alignment.Tokenizers(os.path.join(folder, "byte_bpe_50k.json"), piece_model_path())
-    rated = token_alignment.rate_links(_documents(spark, data_dir, "doc_id", "text"), files)
+    aligned = token_alignment.align_texts(_documents(spark, data_dir, "doc_id", "text"), files)
     groups = F.col("aligned.groups")
-    return rated.select("doc_id", "aligned.n_a", "aligned.n_b", "aligned.n_groups", "n_links", "n_best", "count_sum",
-                        F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"))
+    rated = token_alignment.rate_links(aligned.select(
+        "doc_id", "aligned.n_a", "aligned.n_b", "aligned.n_groups", "aligned.pairs", "aligned.times", F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256")))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -275,12 +275,10 @@ def encode_checked(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = Encoder(shared.value), Decoder(shared.value)
         for texts in batches:
-            parts = [pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("same", pa.bool_())]))]
             for part, ids in _encoded(encoder, texts):
                 offsets, values = ids.offsets.to_numpy(), ids.values.to_numpy()
                 same = [decoder.decode(values[lo:hi].tolist()) == text.as_py() for lo, hi, text in zip(offsets[:-1], offsets[1:], part)]
-                parts.append(pa.StructArray.from_arrays([ids, pa.array(same)], ["ids", "same"]))
-            yield pa.concat_arrays(parts)
+                yield pa.StructArray.from_arrays([ids, pa.array(same)], ["ids", "same"])
 
     coded = F.arrow_udf(run, "struct<ids: array<int>, same: boolean>")(F.col("text").cast("string"))
     kept = [c for c in docs.columns if c.lower() not in ("piece_ids", "round_trip", "text pieces")]

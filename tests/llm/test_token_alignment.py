@@ -91,11 +91,12 @@ def test_links_are_rated_over_the_corpus(spark, monkeypatch, frequent):
     texts = [" ".join(rng.choice(words) for _ in range(rng.randrange(1, 60))) for _ in range(40)]
     texts += [texts[0], None, "", "x▁y"]
     docs = spark.createDataFrame([(i, t, i, "r", 1) for i, t in enumerate(texts)], "doc_id long, text string, pair long, row string, n_links long")
+    rate = lambda rows: token_alignment.rate_links(token_alignment.align_texts(rows, FILES).select("*", "aligned.pairs", "aligned.times"))
     documents = Counter(p for t in texts for p in set(brute(t)[3]))
     highest = defaultdict(int)
     for (a, _), n in documents.items():
         highest[a] = max(highest[a], n)
-    rated = token_alignment.rate_links(docs.repartition(3), FILES)
+    rated = rate(docs.repartition(3))
     assert sorted(rated.columns) == sorted([*docs.columns, "aligned", "n_best", "count_sum"])
     rows = rated.collect()
     assert len(rows) == len(texts)
@@ -108,8 +109,9 @@ def test_links_are_rated_over_the_corpus(spark, monkeypatch, frequent):
 
 def test_no_rows(spark):
     docs = spark.createDataFrame([(None,)], "text string")
-    assert token_alignment.rate_links(docs.where(F.lit(False)), FILES).count() == 0
-    assert token_alignment.rate_links(docs, FILES).first()["n_links"] == 0
+    for rows, n in ((docs, 1), (docs.where(F.lit(False)), 0)):
+        rated = token_alignment.rate_links(token_alignment.align_texts(rows, FILES).select("aligned.*")).collect()
+        assert [(r["n_a"], r["groups"], r["n_links"], r["n_best"]) for r in rated] == [(0, "", 0, 0)] * n
 
 
 def test_the_job_lists_every_document(spark, sf_small):
