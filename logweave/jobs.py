@@ -12,6 +12,8 @@ the parse.
 
 from __future__ import annotations
 
+import os
+import secrets
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 
 from logweave import workspace
 from logweave.functions.clf import COMBINED_FIELDS, RECORD_FIELDS
-from logweave.operators import approx, clients, deliveries, extract, forecast, graph, hosts, ingest, records, sessions, traffic
+from logweave.operators import approx, clients, deliveries, extract, forecast, graph, hosts, ingest, pseudonyms, records, sessions, traffic
+from logweave.plans import replay
 from logweave.sources import legacy, tables
 from logweave.sources.text import write_lines
 
@@ -143,6 +146,32 @@ def extract_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return _extract_and_write(spark, data_dir, pred, "extract_time_range")
 
 
+def replay_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load access_log, then recover quarantined lines that hold a whole record and more text; the recovered records."""
+    out = workspace.new_folder(spark, "replay_rejected_lines")
+    replay.load(tagged_access_log(spark, data_dir), out)
+    replay.replay(spark, out)
+    return replay.recovered(spark, out).select("line_id", *RECORD_FIELDS)
+
+
+#: Names the environment variable with the secret of ``pseudonymize_logs``.
+SECRET_VARIABLE = "LOGWEAVE_PSEUDONYM_SECRET"
+
+
+def pseudonymize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write access_log as text files that name no visitor, and return their lines.
+
+    The secret is read from ``LOGWEAVE_PSEUDONYM_SECRET``.  Without it a random
+    one is used and forgotten, so that the pseudonyms fit no other run.
+    """
+    out = workspace.new_folder(spark, "pseudonymize_logs")
+    secret = os.environ.get(SECRET_VARIABLE, "").encode() or secrets.token_bytes(32)
+    pseudonyms.pseudonymize(tagged_access_log(spark, data_dir, fields=pseudonyms.NAMED_FIELDS), secret).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    write_lines(rows, f"{out}/lines", column="line")
+    return rows
+
+
 # ------------------------------------------------------------------ records
 
 

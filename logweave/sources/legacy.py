@@ -29,10 +29,10 @@ def encode_lines(lines: DataFrame, value: str = "value", keep: list[str] | None
     return lines.select(*keep, encode_latin9(F.col(value)).alias("raw_out"))
 
 
-def write_latin9_lines(encoded: DataFrame, path: str, column: str = "raw_out") -> str:
+def write_latin9_lines(encoded: DataFrame, path: str, column: str = "raw_out", partition_by: list[str] | None = None) -> str:
     """Write ISO-8859-15 byte lines as text files, byte for byte."""
-    as_text = encoded.select(F.col(column).cast("string").alias("value"))
-    return write_lines(as_text, path)
+    as_text = encoded.select(F.col(column).cast("string").alias("value"), *(partition_by or []))
+    return write_lines(as_text, path, partition_by=partition_by)
 
 
 def transcode_to_utf8(decoded: DataFrame, path: str, group: str = "archive") -> str:

@@ -16,20 +16,18 @@ from logweave.functions.charset import decode_latin9
 
 
 def scan_log_lines(
-    spark: SparkSession, paths: str | list[str], name_depth: int = 2, encoding: str = "UTF-8"
+    spark: SparkSession, paths: str | list[str], name_depth: int = 2, encoding: str = "UTF-8", any_line_end: bool = False
 ) -> DataFrame:
     """One row per line of the text files under ``paths`` (any Hadoop URI).
 
     ``source_file`` is the last ``name_depth`` components of the file's path
     (``collector/access_log-YYYYMMDD`` with the default of two); ``value`` is
-    the line without its ``\\n``, decoded as UTF-8, untrimmed.
+    the line without its ending, decoded from ``encoding``, untrimmed.  With
+    ``any_line_end``, lines end at CR LF and CR too.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(paths)
-    )
+    reader = spark.read.option("recursiveFileLookup", "true")
+    df = (reader if any_line_end else reader.option("lineSep", "\n")).text(paths)
     # The text source hands on the bytes of a line as they are.
     value = F.col("value") if encoding == "UTF-8" else decode_latin9(F.col("value").cast("binary"))
     return df.select(

@@ -271,6 +271,36 @@ def read_sessions(spark: SparkSession, out: str, gap_seconds: int = sessions.GAP
     )
 
 
+def start_closed_sessions(
+    feed: DataFrame, out: str, gap_seconds: int = sessions.GAP_SECONDS, late_seconds: int = 3 * 86400, trigger: dict | None = None
+) -> StreamingQuery:
+    """Per-host sessions, each emitted once when no line can change it any more.
+
+    Lines count if they arrive at most ``late_seconds`` after their request and
+    not before it; equal lines count once.  The watermark trails the newest
+    request by ``late_seconds``, so a counted line is never behind it as long as
+    the feed is in order of arrival.  It ends a session once the gap after it is
+    over, and drops the state of the session and of its lines.
+    """
+    lag = F.unix_micros("arrival_ts") - F.unix_micros("ts")
+    lines = ingest.ingest(feed, keep=["arrival_ts"], fields=["host", "ts"]).where("is_valid").where(lag.between(0, late_seconds * 1_000_000))
+    first = (
+        lines.select("host", "ts", F.unhex(F.sha2("raw_line", 256)).alias("digest"))
+        .withWatermark("ts", f"{late_seconds} seconds")
+        .dropDuplicates(["ts", "digest"])
+    )
+    # Requests are stamped in whole seconds: a millisecond more keeps a gap of exactly gap_seconds inside a session.
+    window = F.session_window("ts", f"{gap_seconds} seconds 1 millisecond")
+    closed = first.groupBy("host", window.alias("session")).agg(F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("requests"))
+    closed = closed.select("host", F.col("session.start").alias("session_start"), "session_end", "requests")
+    return append_files(closed, _table(out), _checkpoint(out), trigger=trigger)
+
+
+def read_closed_sessions(spark: SparkSession, out: str) -> DataFrame:
+    table = _read_or_none(spark, _table(out))
+    return spark.createDataFrame([], "host string, session_start timestamp, session_end timestamp, requests bigint") if table is None else table
+
+
 def _latest(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """The newest row per value of the first column of ``schema``."""
     log = _read_or_none(spark, _table(out))
