@@ -31,7 +31,6 @@ from logweave.workspace import new_folder
 BAND_RATIO = 1.5
 FEW_DIFFERENCES = 3
 GROUP_SHINGLES = 2_000_000
-PARITY_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -77,11 +76,29 @@ def signatures(elements: np.ndarray, band: Band) -> np.ndarray:
 
 
 def _parity_bits(elements: np.ndarray) -> list[int]:
-    """Parities of element counts; two sets differ in at least as many elements as bits."""
-    odd = np.bincount((elements % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    """Parities of element counts, in 64 * 2**i bits, at least one per element.
+
+    Two sets differ in at least as many elements as bits.  The exclusive or of
+    its halves turns a vector into the one of half the length.
+    """
+    size = 64 << max(0, (len(elements) - 1) // 64).bit_length()
+    odd = np.bincount((elements % np.uint64(size)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
+def _bits_apart(x: Column, y: Column, percent: int) -> Column:
+    """How many parities of two sets differ; for sizes of which one is at least ``percent`` hundredths of the other."""
+    unequal = lambda a, b: a.bitwiseXOR(b)
+
+    def folded(longer: Column, other: Column) -> Column:
+        half = (F.size(longer) / 2).cast("int")
+        return F.when(F.size(longer) > F.size(other), F.zip_with(F.slice(longer, 1, half), F.slice(longer, half + 1, half), unequal)).otherwise(longer)
+
+    for _ in range(math.ceil(math.log2(100 / percent))):
+        x, y = folded(x, y), folded(y, x)
+    return F.aggregate(F.zip_with(x, y, unequal), F.lit(0), lambda total, word: total + F.bit_count(word))
+
+
 def _identities(elements: np.ndarray) -> list[int]:
     """Two 64-bit hashes of a set."""
     whole = [int(np.bitwise_xor.reduce(mix(elements + np.uint64(s)), initial=np.uint64(len(elements)))) for s in (11, 23)]
@@ -172,8 +189,8 @@ def _classified(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def plausible(x: str, y: str) -> Column:
         a, b = F.col(f"{x}.size"), F.col(f"{y}.size")
-        apart = sum((F.bit_count(F.col(f"{x}.bits")[i].bitwiseXOR(F.col(f"{y}.bits")[i])) for i in range(PARITY_WORDS)), F.lit(0))
-        return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * apart <= (100 - percent) * (a + b))
+        close = 100 * F.least(a, b) >= percent * F.greatest(a, b)
+        return F.when(close, (100 + percent) * _bits_apart(F.col(f"{x}.bits"), F.col(f"{y}.bits"), percent) <= (100 - percent) * (a + b)).otherwise(False)
 
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs.select("a", "b", F.col("x.row").alias("row_a"), F.col("y.row").alias("row_b")), new_folder(docs.sparkSession, "ngram-jaccard"), "pairs")

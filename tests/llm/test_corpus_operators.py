@@ -101,6 +101,23 @@ def test_jaccard_classes_match_brute_force(docs, texts, words, percent):
             assert row.component_id == expected[5]
 
 
+def test_long_texts_link_across_sizes_and_unrelated_ones_are_told_apart(spark):
+    rng = random.Random(9)
+    base = [_text(rng, n).split() for n in (3900, 4090, 8180)]
+    texts = [w for b in base for w in (b, b + _text(rng, len(b) // 12).split(), b[: int(len(b) * 0.7)] + _text(rng, int(len(b) * 0.3)).split())]
+    sets = [{tuple(t[j : j + 5]) for j in range(len(t) - 4)} for t in texts]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    expected = _components(range(len(texts)), lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
+    assert {r.doc_id: r.component_id for r in ngram_jaccard.jaccard_classes(docs).collect()} == expected and len(set(expected.values())) == 6
+    hashed = [np.array([hash(e) & (2**64 - 1) for e in s], np.uint64) for s in sets]
+    pairs = [(i, j) for i, j in combinations(range(len(sets)), 2) if 80 * max(len(sets[i]), len(sets[j])) <= 100 * min(len(sets[i]), len(sets[j]))]
+    bits = spark.createDataFrame([(i, j, ngram_jaccard._parity_bits(hashed[i]), ngram_jaccard._parity_bits(hashed[j])) for i, j in pairs], "i int, j int, x array<long>, y array<long>")
+    apart = {(r.i, r.j): r.n for r in bits.select("i", "j", ngram_jaccard._bits_apart(F.col("x"), F.col("y"), 80).alias("n")).collect()}
+    for (i, j), n in apart.items():
+        assert n <= len(sets[i] ^ sets[j])
+        assert sets[i] & sets[j] or 180 * n > 20 * (len(sets[i]) + len(sets[j]))
+
+
 def test_keep_first_keeps_one_of_each_class(docs, texts):
     kept = ngram_jaccard.keep_first(docs)
     assert kept.columns == docs.columns
