@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from logweave import workspace
 from logweave.functions.clf import COMBINED_FIELDS, RECORD_FIELDS
-from logweave.operators import approx, clients, deliveries, extract, forecast, graph, hosts, ingest, pseudonyms, records, sessions, traffic
+from logweave.operators import approx, clients, deliveries, extract, forecast, graph, hosts, ingest, pseudonyms, records, sessions, templates, traffic
 from logweave.plans import replay
 from logweave.sources import legacy, tables
 from logweave.sources.text import write_lines
@@ -399,3 +399,13 @@ def upsert_daily_traffic(spark: SparkSession, data_dir: str, batches: int = 4) -
     width = _batch_width(lines, batches)
     incremental.upsert_daily_traffic(lines, out, width, stop_after=batches // 2)
     return incremental.upsert_daily_traffic(lines, out, width)
+
+
+def endpoint_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic per endpoint template: endpoints that differ only in an id or name count as one."""
+    return templates.endpoint_templates(valid_access_log(spark, data_dir, ["endpoint", "response_code"]))
+
+
+def peak_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each UTC date, the most visit sessions open at the same time, and when."""
+    return sessions.peak_open_sessions(sessions.host_sessions(valid_access_log(spark, data_dir, ["host", "ts", "endpoint"])))

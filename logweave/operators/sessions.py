@@ -181,3 +181,25 @@ def navigation_steps(v: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     return steps.groupBy(F.col("__prev_endpoint").alias("src"), F.col("endpoint").alias("dst")).agg(
         F.count(F.lit(1)).alias("weight")
     )
+
+
+def peak_open_sessions(sessions: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """``date, peak_sessions, peak_at``: per UTC date, the most sessions open at one instant, and when first.
+
+    A session is open from its start until ``gap_seconds`` after its end, both
+    instants included.  Openings and closings are summed per instant and per
+    date, so a task only ever orders the instants of one date.
+    """
+    day_us, start, end = 86_400_000_000, _micros("session_start"), _micros("session_end") + gap_seconds * 1_000_000
+    day = lambda micros: F.floor(micros / day_us).cast("long")
+    event = lambda at, change: F.struct(at.alias("at"), F.lit(change).cast("long").alias("change"))
+    # A session that is open at midnight counts on the new date, even if nothing else happens there.
+    midnights = F.transform(F.when(day(end) > day(start), F.sequence(day(start) + 1, day(end))), lambda d: event(d * day_us, 0))
+    events = F.concat(F.array(event(start, 1), event(end + 1, -1)), F.coalesce(midnights, F.array().cast("array<struct<at: long, change: long>>")))
+    changes = sessions.select(F.inline(events)).groupBy("at").agg(F.sum("change").alias("change")).withColumn("day", day(F.col("at")))
+    before = changes.groupBy("day").agg(F.sum("change").alias("change")).select(
+        F.col("day"), (F.sum("change").over(Window.orderBy("day")) - F.col("change")).alias("open_before"))  # a row per date
+    counted = changes.join(before, "day").withColumn("open", F.col("open_before") + F.sum("change").over(Window.partitionBy("day").orderBy("at")))
+    peak = F.max(F.struct("open", (-F.col("at")).alias("earliest"))).alias("peak")
+    return counted.groupBy("day").agg(peak).select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("date"), F.col("peak.open").alias("peak_sessions"), F.timestamp_micros(-F.col("peak.earliest")).alias("peak_at"))
