@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from logweave.workspace import new_folder
 
 _FILTER_WORDS = 1 << 16
-_BUFFER = 1_000_000
+_BUFFER = 500_000
 #: Masks that give the nodes of a bucket a different order, and so a different pivot, in each turn.
 _ORDERS = (0, 0x5DEECE66D1234567, 0x2545F4914F6CDD1D)
 

@@ -30,7 +30,7 @@ from logweave.workspace import new_folder
 
 BAND_RATIO = 1.5
 FEW_DIFFERENCES = 3
-GROUP_SHINGLES = 2_000_000
+GROUP_SHINGLES = 500_000
 
 
 @dataclass(frozen=True)
