@@ -20,7 +20,7 @@ from logweave.workspace import new_folder
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, learned from all labels, rejects."""
     model = quality_classifier.train(docs, read_table(spark, data_dir, "labels", ["doc_id", "quality"]))
-    return quality_classifier.score(docs, model, "quality_score").where("quality_score >= 0.3").select(*docs.columns)
+    return quality_classifier.score(docs, model, "text quality").where("`text quality` >= 0.3").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
