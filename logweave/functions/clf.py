@@ -17,6 +17,8 @@ an empty first field means "no match".
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,9 @@ LINE_PATTERN = (
 # Combined Log Format: the same line, then the quoted referrer and user agent
 # and, on some servers, the response time in microseconds.  A backslash escapes
 # the character after it.  The possessive runs keep long fields off the stack.
-_QUOTED = r'"([^"\\]*+(?:\\(?s:.)[^"\\]*+)*+)"'
-COMBINED_PATTERN = LINE_PATTERN[:-2] + rf" {_QUOTED} {_QUOTED}(?: (\d+))?\z"
+_TO_QUOTE = r'[^"\\]*+(?:\\(?s:.)[^"\\]*+)*+'
+_QUOTED_PAIR = f' "({_TO_QUOTE})" "({_TO_QUOTE})"' + r"(?: (\d+))?\z"
+COMBINED_PATTERN = LINE_PATTERN[:-2] + _QUOTED_PAIR
 
 # The stamp layout dd/Mon/yyyy:HH:mm:ss +hhmm, checked after the line matched.
 STAMP_PATTERN = r"^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+\-]\d{4}\z"
@@ -46,6 +49,7 @@ WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 # Largest offset from UTC a stamp may carry, in minutes (18:00).
 MAX_OFFSET_MINUTES = 18 * 60
 
+
 # The same grammar in a form that never backtracks into the request.  In
 # LINE_PATTERN a failing line with a long endpoint makes the engine retry
 # every split of the endpoint, which is quadratic in its length (query
@@ -56,20 +60,26 @@ MAX_OFFSET_MINUTES = 18 * 60
 # the runs take exactly the tokens the greedy grammar settles on, and a
 # line matches one pattern exactly when it matches the other, with the same
 # groups.
-_TAIL = r'" \d{3} \S+\z'
-_TOKEN_CHAR = r"(?:(?!" + _TAIL + r")\S)"
-MATCH_PATTERN = (
-    r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) '
-    + "(" + _TOKEN_CHAR + "++)"
-    + r"\s*+"
-    + "(" + _TOKEN_CHAR + "*+)"
-    + r' *+" (\d{3}) (\S+)\z'
-)
+def _without_backtracking(end: str) -> str:
+    """The line grammar in that form, for lines on which ``end`` follows the size."""
+    uncaptured = re.sub(r"\((?!\?)", "(?:", end)
+    token_char = r'(?:(?!" \d{3} \S++' + uncaptured + r")\S)"
+    return (
+        r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) '
+        + f"({token_char}++)"
+        + r"\s*+"
+        + f"({token_char}*+)"
+        + r' *+" (\d{3}) (\S+)'
+        + end
+    )
+
+
+MATCH_PATTERN = _without_backtracking(r"\z")
+COMBINED_MATCH_PATTERN = _without_backtracking(_QUOTED_PAIR)
 
 _GROUPS = 9
 _SEP = "\n"
 _ANY = r"(?s:.*)\z"
-_SPLIT_PATTERN = f"^(?:{MATCH_PATTERN[1:]})|^{_ANY}"
 _REPLACEMENT = _SEP.join(f"${i}" for i in range(1, _GROUPS + 1))
 
 # Reject reasons.
@@ -93,15 +103,23 @@ RECORD_FIELDS = [
 COMBINED_FIELDS = [*RECORD_FIELDS, "referrer", "user_agent", "duration_us"]
 
 
+def _whole_or_nothing(pattern: str) -> str:
+    return f"^(?:{pattern[1:]})|^{_ANY}"
+
+
 def line_fields(line: Column) -> Column:
     """Array of the nine CLF groups of ``line``; all empty when it does not match."""
-    return F.split(F.regexp_replace(line, _SPLIT_PATTERN, _REPLACEMENT), _SEP, -1)
+    return F.split(F.regexp_replace(line, _whole_or_nothing(MATCH_PATTERN), _REPLACEMENT), _SEP, -1)
 
 
 def combined_line_fields(line: Column) -> Column:
-    """Array of the twelve groups of a Combined Log Format ``line``; all empty when it does not match."""
-    groups = _SEP.join(f"${i}" for i in range(1, _GROUPS + 4))
-    return F.split(F.regexp_replace(line, f"^(?:{COMBINED_PATTERN[1:]})|^{_ANY}", groups), _SEP, -1)
+    """Array of the nine CLF groups of a Combined Log Format ``line``, its response time and its quoted fields.
+
+    All are empty when the line does not match.  The quoted fields may hold
+    line feeds, so they come last, as one element ``referrer" "user agent``.
+    """
+    groups = _SEP.join([_REPLACEMENT, f"${_GROUPS + 3}", f'${_GROUPS + 1}" "${_GROUPS + 2}'])
+    return F.split(F.regexp_replace(line, _whole_or_nothing(COMBINED_MATCH_PATTERN), groups), _SEP, _GROUPS + 2)
 
 
 def content_size(token: Column) -> Column:
@@ -194,10 +212,11 @@ def parse_stages(df: DataFrame, line: str, keep: list[str], combined: bool = Fal
         .when(~c("__valid"), F.lit(TIMESTAMP))
         .otherwise(F.lit(None).cast("string"))
     )
+    referrer = F.regexp_extract(f[10], f"^{_TO_QUOTE}", 0)
     more = [
-        rec(f[9]).alias("__referrer"),
-        rec(f[10]).alias("__user_agent"),
-        rec(f[11].try_cast("bigint")).alias("__duration_us"),
+        rec(referrer).alias("__referrer"),
+        rec(F.substring(f[10], F.length(referrer) + 4, F.length(f[10]))).alias("__user_agent"),
+        rec(f[9].try_cast("bigint")).alias("__duration_us"),
     ]
     return s7.select(
         *carry,

@@ -2,10 +2,10 @@
 
 Each constant computes, from the raw tables (``access_log``, ``log_stream``
 or ``access_records``), what the job of the same name computes.  The SQL
-parses lines with its own regular expression and date arithmetic,
-independent of the Spark code, so a comparison checks the ingest rules as
-well as the aggregate.  The test suite runs both on the same parquet tables
-and compares the results.
+matches lines with the grammar as written, which the Spark code replaces by a
+faster form, and has its own date arithmetic, so a comparison checks the
+ingest rules as well as the aggregate.  The test suite runs both on the same
+parquet tables and compares the results.
 """
 
 from __future__ import annotations

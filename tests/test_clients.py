@@ -20,6 +20,7 @@ def test_quoted_fields_stay_as_written(spark):
     lines = {
         f'{HEAD} "-" "{agent}" 5000000000': ("-", agent, 5_000_000_000),
         f'{HEAD} "" ""': ("", "", None),
+        f'{HEAD} "r1\nr2" "a\n\\" \n" 7': ("r1\nr2", 'a\n\\" \n', 7),
         f'{HEAD} "a" "b" 99999999999999999999': ("a", "b", None),
         f'{HEAD} "a" "b" ': None,
         f'{HEAD} "a"b" "c"': None,

@@ -21,6 +21,8 @@ def _py(pattern: str) -> re.Pattern:
 
 GRAMMAR = _py(clf.LINE_PATTERN)
 FAST = _py(clf.MATCH_PATTERN)
+COMBINED_GRAMMAR = _py(clf.COMBINED_PATTERN)
+COMBINED_FAST = _py(clf.COMBINED_MATCH_PATTERN)
 
 PREFIX = 'h - - [01/Aug/1995:00:00:01 -0400] "'
 request_chars = st.sampled_from(list('ab/?= \t"12HTP.0-'))
@@ -40,6 +42,23 @@ def test_same_outcome_and_groups(request, tail):
     assert _groups(FAST, line) == _groups(GRAMMAR, line)
 
 
+quoted = st.text(st.sampled_from(list('a" \\\n12')), max_size=8)
+
+
+@settings(max_examples=3000, deadline=None)
+@given(requests, tails, quoted, quoted, st.sampled_from(["", " 12", " ", " x"]))
+def test_same_outcome_with_quoted_fields(request, tail, referrer, agent, duration):
+    line = f'{PREFIX}{request}{tail} "{referrer}" "{agent}"{duration}'
+    assert _groups(COMBINED_FAST, line) == _groups(COMBINED_GRAMMAR, line)
+
+
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.sampled_from(['" 200 5', ' "a" "b"', '"', " ", "x", '" 200 " 200 5', ' "" ""', "\\"]), max_size=9))
+def test_same_outcome_where_requests_look_like_line_ends(parts):
+    line = f"{PREFIX}GET /{''.join(parts)}"
+    assert _groups(COMBINED_FAST, line) == _groups(COMBINED_GRAMMAR, line)
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.text(st.sampled_from(list(' "ab1[]/:-+\t')), max_size=60))
 def test_same_outcome_on_arbitrary_text(text):
