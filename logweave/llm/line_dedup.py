@@ -111,6 +111,19 @@ def _line_traits(batches):
                 names=["node", "line", "size", "bits", "n_words", "word_bits", "word_edits"])
 
 
+def _shared_parities(bits: str, edits: Column) -> Column:
+    """Parts of the parities, as hashes, of which two sequences within ``edits`` share at least one.
+
+    So many edits change at most twice as many parities, so one of the parts is
+    intact if there is one more than that.  Without edits there are no parts.
+    """
+    width = F.floor(F.lit(64) / (2 * edits + 1)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), width) - 1
+    part = lambda i: F.call_function("shiftrightunsigned", F.col(bits), (i * width).cast("int")).bitwiseAND(mask)
+    parts = F.transform(F.sequence(F.lit(0), (2 * edits).cast("int")), lambda i: F.xxhash64(F.lit(bits), edits, i, part(i)))
+    return F.when(edits > 0, parts).otherwise(F.array().cast("array<bigint>"))
+
+
 def _close(batches, edits: int):
     """Keep the pairs of lines within the edits allowed in characters or in words."""
     for batch in batches:
@@ -165,27 +178,48 @@ def _classified(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
         return pairs.select("a", "b", F.col("x.line").alias("one"), F.col("y.line").alias("two")).mapInArrow(
             lambda batches: _close(batches, max_edits), "a long, b long")
 
-    classes = linked_classes(members, traits, plausible, verify, "line-dedup")
-    placed = lines.drop("line").join(classes, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line_no", "row")
-    first = placed.groupBy("label").agg(F.min(place).alias("first"))
-    return placed.join(first, "label").withColumn("duplicate", ~place.eqNullSafe(F.col("first")))
+    # A line's partner may be just short enough to allow one word edit less.
+    word_edits_of_pair = F.col("word_edits"), F.col("word_edits") - 1
+    features = F.concat(_shared_parities("bits", F.lit(max_edits).cast("long")), *(_shared_parities("word_bits", k) for k in word_edits_of_pair))
+    classes = linked_classes(members, traits, plausible, verify, "line-dedup", features if max_edits else None)
+    return _with_first(lines.drop("line").join(classes, "node", "left").withColumn("label", F.coalesce("label", "node")))
+
+
+def _with_first(lines: DataFrame, last: Column | None = None) -> DataFrame:
+    """Adds the place of the first line of each class, and whether a line is another one.
+
+    Lines for which ``last`` holds come after all others.
+    """
+    place = F.struct((F.lit(False) if last is None else last).alias("last"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line_no", "row")
+    first = lines.groupBy("label").agg(F.min(place).alias("first"))
+    return lines.join(first, "label").withColumn("duplicate", ~place.eqNullSafe(F.col("first")))
+
+
+def _copies(lines: DataFrame, percent: int) -> DataFrame:
+    """The ``row`` of each document that holds nearly the same lines as one earlier document."""
+    sizes = lines.groupBy("row").agg(F.sum("size").alias("size"))
+    common = lines.where("duplicate and first.row <> row").groupBy("row", F.col("first.row").alias("earlier")).agg(F.sum("size").alias("common"))
+    return (common.join(sizes, "row").join(sizes.select(F.col("row").alias("earlier"), F.col("size").alias("earlier_size")), "earlier")
+            .where(100 * F.col("common") >= percent * F.greatest("size", "earlier_size")).select("row").distinct())
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, keep_percent: int = 50) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, copy_percent: int = 70) -> DataFrame:
     """``docs`` without the lines that repeat an earlier line, all columns kept.
 
-    Only lines of at least ``min_chars`` characters are removed, and only from
-    documents of which at least ``keep_percent`` hundredths of the characters
-    stay.  A document that mostly repeats others is a copy as a whole; it is
-    left intact for document-level deduplication instead of being cut to
-    scraps.  Texts without removed lines, null texts included, stay as they are.
+    Only lines of at least ``min_chars`` characters are removed.  A document
+    is a copy if lines that one earlier document held first make up at least
+    ``copy_percent`` hundredths of the characters of each of the two.  Copies are left
+    intact for document-level deduplication instead of being cut to scraps.
+    As that may drop them, a line that a copy holds stays in the first other
+    document that holds it.  Texts without removed lines, null texts included,
+    stay as they are.
     """
     lines = lines_of(docs).withColumn("size", F.length("line"))
-    found = _classified(lines, max_edits, min_chars)
-    gone = F.col("duplicate") & (F.col("size") >= min_chars)
-    cut = found.groupBy("row").agg(F.collect_set(F.when(gone, F.col("line_no"))).alias("gone"), F.sum(F.when(gone, F.col("size")).otherwise(0)).alias("lost"),
-                                   F.sum("size").alias("all")).where(f"lost > 0 and 100 * (all - lost) >= {keep_percent} * all")
+    found = stored(_classified(lines, max_edits, min_chars), new_folder(docs.sparkSession, "line-dedup"), "lines")
+    copies = _copies(found, copy_percent).withColumn("copy", F.lit(True))
+    marked = found.drop("first", "duplicate").join(copies, "row", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
+    gone = _with_first(marked, F.col("copy")).where(f"duplicate and not copy and size >= {min_chars}")
+    cut = gone.groupBy("row").agg(F.collect_set("line_no").alias("gone"))
     text = F.col("text").cast("string")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("cut.gone", i)), "\n")
     return docs.alias("docs").join(cut.alias("cut"), F.xxhash64(F.col("docs.doc_id").cast("long"), F.col("docs.text").cast("string")) == F.col("cut.row"), "left").select(

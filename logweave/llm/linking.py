@@ -10,7 +10,8 @@ two passes:
    that it shares most buckets with.  That joins nearly all of a group of near
    copies through few comparisons.
 2. Items of one bucket that are still in different classes, and were not yet
-   compared there, are compared pair by pair.
+   compared there, are compared pair by pair.  A caller can split these buckets
+   further, by features of which two linked items share at least one.
 
 Two items of one bucket are then either in one class already or compared
 directly, so the classes are those of the full link graph.
@@ -54,14 +55,20 @@ def _packed(keys: np.ndarray, nodes: np.ndarray, groups: int) -> Iterator[pa.Rec
     Two nodes of a key go to the group of the key, which shows there that it is
     shared.  Further ones are known to be in a shared bucket and go anywhere,
     so that a popular key never gathers its nodes in one group.
+
+    A key is reduced to its group and 32 more bits, and the bits alone are
+    written in its own group.  Keys that become equal give a few candidates more.
     """
+    keys = keys.view(np.uint64)
+    keys = ((keys % np.uint64(groups)) << np.uint64(32) | keys >> np.uint64(32)).view(np.int64)
     order, starts = _by_key(keys, nodes)
     further = ~(starts | np.append(False, starts[:-1])[: len(starts)])
     for known, at in ((False, np.sort(order[~further])), (True, np.sort(order[further]))):
         k, n = keys[at], nodes[at]
-        group = ((n if known else k).view(np.uint64) % np.uint64(groups)).astype(np.int64)
+        group = (n.view(np.uint64) % np.uint64(groups)).astype(np.int64) if known else k >> 32
         sort = np.argsort(group, kind="stable")
         k, n, (ids, begin) = k[sort], n[sort], np.unique(group[sort], return_index=True)
+        k = k if known else k.astype(np.uint32)
         cut = lambda x: pa.array([part.tobytes() for part in np.split(x, begin[1:])][: len(ids)], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([known] * len(ids), pa.bool_()), cut(k), cut(n)],
                                          names=["group", "known", "keys", "nodes"])
@@ -86,8 +93,10 @@ def shared_signatures(docs: DataFrame, sign: Callable[[Iterator[pa.RecordBatch]]
             yield from _packed(*map(np.concatenate, zip(*held)), groups)
 
     def unpack(table: pa.Table) -> pa.Table:
-        join = lambda known, name: np.frombuffer(b"".join(v for v, k in zip(table[name].to_pylist(), table["known"].to_pylist()) if k == known), np.int64)
-        keys, nodes = join(False, "keys"), join(False, "nodes")
+        def join(known: bool, name: str, kind: type = np.int64) -> np.ndarray:
+            return np.frombuffer(b"".join(v for v, k in zip(table[name].to_pylist(), table["known"].to_pylist()) if k == known), kind)
+
+        keys, nodes = join(False, "keys", np.uint32).astype(np.int64) | table["group"][0].as_py() << 32, join(False, "nodes")
         order, starts = _by_key(keys, nodes)
         shared = order[~(starts & np.append(starts[1:], True)[: len(starts)])]
         return pa.table({"key": np.concatenate([keys[shared], join(True, "keys")]), "node": np.concatenate([nodes[shared], join(True, "nodes")])})
@@ -153,6 +162,7 @@ def linked_classes(
     plausible: Callable[[str, str], Column],
     verify: Callable[[DataFrame], DataFrame],
     job: str,
+    features: Column | None = None,
 ) -> DataFrame:
     """Classes of items that link through shared signatures: rows ``(node, label)``.
 
@@ -161,8 +171,16 @@ def linked_classes(
     the columns that ``plausible`` needs, a cheap condition on the two sides
     ``x`` and ``y`` that no true link fails.  ``verify`` gets the pairs
     ``(a, b)`` with the traits as structs ``x`` and ``y`` and keeps those that
-    really link.  Items without links are absent from the result.
+    really link.  ``features``, an array computed from the traits, has at least
+    one element in common for any two items that link; it keeps popular
+    signatures of items that do not link from being compared pair by pair.
+    Items without links are absent from the result.
     """
+    def unsettled(rows: DataFrame) -> DataFrame:
+        """The rows of buckets that still hold several classes."""
+        split = rows.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi").select("key")
+        return rows.join(split, "key", "left_semi")
+
     def described(pairs: DataFrame) -> DataFrame:
         return (pairs.join(about.alias("x"), F.col("a") == F.col("x.node")).join(about.alias("y"), F.col("b") == F.col("y.node"))
                 .where(plausible("x", "y")).select(*sides))
@@ -191,8 +209,11 @@ def linked_classes(
         classes = stored(components(links, folder, name("step")), folder, name("classes"))
         rows = rows.drop("label", "pivot").join(classes, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
-    split = rows.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi").select("key")
-    rows = stored(rows.join(split, "key", "left_semi").join(about, "node"), folder, "open")
+    rows = unsettled(rows)
+    if features is not None:
+        featured = rows.join(about.select("node", F.explode(features).alias("feature")), "node")
+        rows = unsettled(stored(featured.withColumn("key", F.xxhash64("key", "feature")).drop("feature"), folder, "featured"))
+    rows = stored(rows.join(about, "node"), folder, "open")
     rest = (rows.where("indexed").alias("x").join(rows.alias("y"), F.col("x.key") == F.col("y.key"))
             .where((F.col("x.label") != F.col("y.label")) & (~F.col("y.indexed") | (F.col("x.node") < F.col("y.node"))) & plausible("x", "y"))
             .select(*sides).dropDuplicates(["a", "b"]))

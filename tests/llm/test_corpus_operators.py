@@ -188,6 +188,35 @@ def test_repeated_lines_are_cut_from_original_documents_only(spark):
     assert got == {1: (f"{shared}\n{one}", "a"), 2: (two, "b"), 3: (f"{shared}\n{one}", "c"), 4: (None, "d")}
 
 
+def test_lines_of_copies_stay_in_the_next_document_that_holds_them(spark):
+    rng = random.Random(9)
+    body, extra, own = _text(rng, 60), _text(rng, 9), _text(rng, 70)
+    docs = spark.createDataFrame([(1, body), (2, f"{body}\n{extra}"), (3, f"{own}\n{extra}"), (4, f"{extra}\n{own} more")], "doc_id long, text string")
+    cut = line_dedup.drop_repeated_lines(docs)
+    assert {r.doc_id: r.text for r in cut.collect()} == {1: body, 2: f"{body}\n{extra}", 3: f"{own}\n{extra}", 4: f"{extra}\n{own} more"}
+    assert {r.doc_id for r in ngram_jaccard.keep_first(cut).collect()} == {1, 3}
+
+
+def test_documents_made_of_several_others_are_cut(spark):
+    rng = random.Random(10)
+    one, two, three = (_text(rng, 30) for _ in range(3))
+    docs = spark.createDataFrame([(1, one), (2, two), (3, f"{one}\n{two}\nend"), (4, f"{three}\n{three}\n{three}")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: one, 2: two, 3: "end", 4: three}
+
+
+def test_frequent_template_lines_link_only_within_the_edits(spark):
+    """Lines that share most words with many others, most of them too far to link."""
+    rng = random.Random(11)
+    frame = _text(rng, 16).split()
+    lines = [" ".join(frame[:12] + _text(rng, 6).split()) for _ in range(40)]
+    lines += [" ".join(["replaced", *line.split()[1:]]) for line in lines[::4]]
+    allowed = lambda n: max(0, n.bit_length() - 3)
+    words = [line.split() for line in lines]
+    linked = lambda a, b: _distance(words[a], words[b]) <= allowed(min(len(words[a]), len(words[b]))) or _distance(lines[a], lines[b]) <= 2
+    got = line_dedup.line_classes(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.first_doc_id for r in got} == _components(range(len(lines)), linked)
+
+
 def test_quality_measures_match_brute_force(docs, texts, spark):
     repeated = ["a b c d e f a b c d e", "x " * 40, "one two\none two\n\n \none two # $"]
     docs = docs.unionByName(spark.createDataFrame([(100 + i, t, "h", "", "", 0.0, 0, "", "") for i, t in enumerate(repeated)], SCHEMA))
