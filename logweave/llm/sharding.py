@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from logweave.llm.columns import set_aside
+
 ROWS_PER_RANGE = 1_000_000
 DRAWS_PER_RANGE = 30
 
@@ -66,6 +68,7 @@ def shard_by_size(docs: DataFrame, shards: int = 40, whole_percent: int = 5) ->
     A null text has length 0.  Rows with a null ``doc_id`` and repeated rows
     are placed like any other.  Existing columns of these names are replaced.
     """
+    docs, named = set_aside(docs.drop("size", "shard", "slot"), ("doc_id", "text"))
     text = F.col("text").cast("string")
     keyed = docs.withColumn("size", (F.coalesce(F.octet_length(text), F.lit(0)) + 16).cast("long")).withColumn(
         "key", F.xxhash64(text)).withColumn("tie", F.xxhash64("doc_id"))
@@ -93,5 +96,4 @@ def shard_by_size(docs: DataFrame, shards: int = 40, whole_percent: int = 5) ->
     sharded = placed.withColumn("shard", F.least(F.floor(middle.cast("decimal(38,0)") * shards / (2 * total)), F.lit(shards - 1)).cast("int"))
     first = {r["shard"]: r["place"] for r in sharded.groupBy("shard").agg(F.min("place").alias("place")).collect()}
     starts = _numbers([first.get(i, 0) for i in range(shards)])
-    return sharded.withColumn("slot", F.col("place") - F.get(starts, F.col("shard"))).drop(
-        "key", "tie", "range", "place", "end", "group_end", "group_size")
+    return sharded.withColumn("slot", F.col("place") - F.get(starts, F.col("shard"))).select(*named, "size", "shard", "slot")

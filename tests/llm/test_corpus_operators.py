@@ -242,6 +242,14 @@ def test_frequent_lines_reject_only_depleted_documents_and_not_copies(spark):
     assert {i for i, kept in got.items() if not kept} == {100, 101, 102}
 
 
+def test_columns_named_like_working_columns_keep_their_values(spark):
+    names = ["row", "host", "words", "lines", "Windows", "key", "tie", "range", "place", "end", "group_end", "group_size", "a.b"]
+    docs = spark.createDataFrame([(i, "a", "one line\nand another", *(f"{n} {i}" for n in names)) for i in range(3)], ["doc_id", "source", "text", *names])
+    for out in (line_frequency.quality_rules(docs), sharding.shard_by_size(docs, 2)):
+        assert out.columns[: len(docs.columns)] == docs.columns
+        assert sorted(tuple(r)[: len(docs.columns)] for r in out.collect()) == sorted(map(tuple, docs.collect()))
+
+
 def test_pages_that_share_most_lines_are_distinct_documents(spark):
     rng = random.Random(10)
     menu = "\n".join(_text(rng, 10) for _ in range(10))
