@@ -24,7 +24,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut lines that repeat an earlier line of the corpus out of otherwise original documents."""
+    """Cut lines that repeat an earlier line of the corpus out of all documents but whole copies."""
     return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
