@@ -383,16 +383,35 @@ def test_languages_of_held_out_texts(spark):
     assert all(r.lang_pred == (r.lang if r.doc_id < 900 else "und") and 0 <= r.score <= 1 for r in got)
 
 
+def _tokens(text):
+    """Lower-cased words and the end of a text."""
+    return [*(text or "").encode().lower().split(), b""]
+
+
+def test_tokens_of_sliced_columns():
+    texts = ["dropped", None, "", " \n", "B\x0bb  a\x1cC\n", "É é", "a a"]
+    for column in (pa.array(texts, pa.string())[1:], pa.chunked_array([texts[1:]], pa.large_string())):
+        found = list(lm_scoring.tokenized(column, limit=6))
+        words = [word for some in found for word in some.words.take(pa.array(some.place)).to_pylist()]
+        assert words == [word for text in texts[1:] for word in _tokens(text)]
+        assert sum(some.first.sum() for some in found) == 6
+        assert sum(some.again().sum() for some in found) == 2
+
+
+def test_language_model_grows_with_the_vocabulary():
+    assert [lm_scoring.feature_bits(n) for n in (0, 10**4, 2 * 10**6, 10**9)] == [10, 12, 14, 17]
+
+
 def test_language_model_beats_word_frequencies_and_base_is_exact(spark):
     rng = random.Random(3)
     texts = [" ".join(w for _ in range(25) for w in rng.choice([("ka", "lo", "mi"), ("nu", "pe", "ra")])) for _ in range(300)]
     docs = spark.createDataFrame(list(enumerate(texts)) + [(900, None), (901, "NU unseen")], "doc_id long, text string")
     training = docs.where("doc_id < 250")
-    count = Counter(w for t in texts[:250] for w in lm_scoring.tokens(t))
+    count = Counter(w for t in texts[:250] for w in _tokens(t))
     total = sum(count.values())
     got = {r.doc_id: r for r in lm_scoring.score_corpus(docs, training).collect()}
     for i, row in got.items():
-        tokens = lm_scoring.tokens(texts[i] if i < 900 else None if i == 900 else "NU unseen")
+        tokens = _tokens(texts[i] if i < 900 else None if i == 900 else "NU unseen")
         base = sum(np.log10((count[w] + 0.1) / (total + 0.1 * (len(count) + 1))) for w in tokens)
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(w in count for w in tokens), total)
         assert row.base_score == pytest.approx(base)
