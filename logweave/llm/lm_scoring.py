@@ -343,7 +343,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, block_bytes: int = 1
         model = shared.value
         vocabulary, known = words["token"].cast(pa.large_binary()), np.append(words["n"].to_numpy(), 0)
         base, columns = model.total + SMOOTHING * (model.vocabulary + 1), []
-        for some in tokenized(texts["text"], block_bytes):
+        for some in tokenized(texts["text"]):
             n = known[pc.index_in(some.words, value_set=vocabulary).fill_null(-1).to_numpy()][some.place]
             begin = np.flatnonzero(some.first)
             sums = (np.add.reduceat(x, begin) for x in ((n > 0).astype(np.int64), np.log10((n + SMOOTHING) / base), _log_probability(model, some, n)))
