@@ -120,22 +120,22 @@ class Model:
     class_weight: np.ndarray
     word_weight: np.ndarray
 
-    def coded(self, some: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """What each token is as a target and as context.
+    def coded(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """What each word is as a target and as context.
 
         Both are the rank of a frequent word, or the number of a word's tail
         class behind all ranks.  More words count as frequent in a context.
         """
-        rank = pc.index_in(some.words, value_set=self.frequent).fill_null(len(self.frequent)).to_numpy().astype(np.int64)
+        rank = pc.index_in(words, value_set=self.frequent).fill_null(len(self.frequent)).to_numpy().astype(np.int64)
         tail = np.flatnonzero(rank >= HEAD)
-        data, offsets = text_bytes(some.words)
+        data, offsets = text_bytes(words)
         end, size = offsets[1:][tail], np.diff(offsets)[tail]
         last = data[end - 1].astype(np.int64)
         kind = _tail_classes()[np.where(size > 1, data[end - 2] * np.int64(256) + last, 65536 + last)]
         target, context = rank.copy(), rank
         target[tail] = HEAD + kind
         context[tail] += np.where(rank[tail] == len(self.frequent), kind, 0)
-        return target[some.place], context[some.place]
+        return target, context
 
 
 def _features(context: np.ndarray, first: np.ndarray, rows: int) -> np.ndarray:
@@ -197,10 +197,14 @@ def _row_sums(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _log_probability(model: Model, some: Tokens, count: np.ndarray) -> np.ndarray:
-    """log10 probability of each token; ``count`` is its frequency in training."""
-    symbol, context = model.coded(some)
-    features, (kind, place) = _features(context, some.first, len(model.class_weight)), _targets(symbol, some.again())
-    return np.concatenate([_batch_log_probability(model, *(x[lo : lo + _BATCH_TOKENS] for x in (features, kind, place, count))) for lo in range(0, len(kind), _BATCH_TOKENS)])
+    """log10 probability of each token; ``count`` is the frequency of each distinct word in training."""
+    (target, context), again, found = model.coded(some.words), some.again(), [np.zeros(0)]
+    for lo in range(0, len(some.place), _BATCH_TOKENS):
+        here = slice(lo, lo + _BATCH_TOKENS)
+        near = slice(max(0, lo - 3), here.stop)  # the context of the first token reaches three back
+        features = _features(context[some.place[near]], some.first[near], len(model.class_weight))[lo - near.start :]
+        found.append(_batch_log_probability(model, features, *_targets(target[some.place[here]], again[here]), count[some.place[here]]))
+    return np.concatenate(found)
 
 
 def _batch_log_probability(model: Model, features: np.ndarray, kind: np.ndarray, place: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -229,7 +233,7 @@ class _Table:
 
 
 def _learn(model: Model, some: Tokens, tables: tuple[_Table, _Table], rate: float) -> None:
-    size, (symbol, context) = len(model.class_weight), model.coded(some)
+    size, (symbol, context) = len(model.class_weight), (of_word[some.place] for of_word in model.coded(some.words))
     features, (kind, place) = _features(context, some.first, size), _targets(symbol, some.again())
     order = np.random.default_rng(len(kind)).permutation(len(kind))
     for lo in range(0, len(order), STEP_TOKENS):
@@ -343,11 +347,11 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, block_bytes: int = 1
         model = shared.value
         vocabulary, known = words["token"].cast(pa.large_binary()), np.append(words["n"].to_numpy(), 0)
         base, columns = model.total + SMOOTHING * (model.vocabulary + 1), []
-        for some in tokenized(texts["text"]):
-            n = known[pc.index_in(some.words, value_set=vocabulary).fill_null(-1).to_numpy()][some.place]
-            begin = np.flatnonzero(some.first)
-            sums = (np.add.reduceat(x, begin) for x in ((n > 0).astype(np.int64), np.log10((n + SMOOTHING) / base), _log_probability(model, some, n)))
-            columns.append([np.diff(np.append(begin, len(n))), *sums])
+        for some in tokenized(texts["text"], block_bytes):
+            count = known[pc.index_in(some.words, value_set=vocabulary).fill_null(-1).to_numpy()]
+            begin, base_scores = np.flatnonzero(some.first), np.log10((count + SMOOTHING) / base)
+            sums = (np.add.reduceat(x, begin) for x in ((count > 0).astype(np.int64)[some.place], base_scores[some.place], _log_probability(model, some, count)))
+            columns.append([np.diff(np.append(begin, len(some.place))), *sums])
         n_tokens, n_known, base_score, score = map(np.concatenate, zip(*columns)) if columns else [np.zeros(0)] * 4
         return pa.table([texts["doc_id"], pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.repeat(pa.scalar(model.total, pa.int64()), len(texts)),
                          pa.array(base_score, pa.float64()), pa.array(score, pa.float64())], names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
