@@ -45,7 +45,7 @@ HEAD = WORDS_PER_CLASS * HEAD_CLASSES
 ROWS_PER_WORD = 8
 CHUNK = 1 << 10
 STEP_TOKENS = 2048
-_BATCH_TOKENS = 1 << 14
+_BATCH_TOKENS = 1 << 11
 
 
 @dataclass
@@ -167,11 +167,19 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _log_chosen(x: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Log of the softmax probability of one column in each row of scores, which are overwritten."""
+    x -= x.max(axis=1, keepdims=True)
+    chosen = x[np.arange(len(x)), column].astype(float)
+    np.exp(x, out=x)
+    return chosen - np.log(x.sum(axis=1))
+
+
 def _scores(weight: np.ndarray, rows: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """The prior plus the weights of each token's features."""
-    total = weight[rows[:, 0]]
+    total = weight.take(rows[:, 0], axis=0)
     for column in rows.T[1:]:
-        total += weight[column]
+        total += weight.take(column, axis=0)
     total += prior
     return total
 
@@ -186,13 +194,13 @@ def _row_sums(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.nd
     row, source = placed >> 20, (placed & ((1 << 20) - 1)) // rows.shape[1]
     start = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
     count = np.diff(np.append(start, len(row)))
-    total = gradient[source[start]]
+    total = gradient.take(source[start], axis=0)
     few = np.flatnonzero((count > 1) & (count <= 8))
     for turn in range(1, 8):
         few = few[count[few] > turn]
-        total[few] += gradient[source[start[few] + turn]]
+        total[few] += gradient.take(source[start[few] + turn], axis=0)
     for i in np.flatnonzero(count > 8).tolist():
-        total[i] = gradient[source[start[i] : start[i] + count[i]]].sum(axis=0)
+        gradient.take(source[start[i] : start[i] + count[i]], axis=0).sum(axis=0, out=total[i])
     return row[start], total, count
 
 
@@ -208,13 +216,13 @@ def _log_probability(model: Model, some: Tokens, count: np.ndarray) -> np.ndarra
 
 
 def _batch_log_probability(model: Model, features: np.ndarray, kind: np.ndarray, place: np.ndarray, count: np.ndarray) -> np.ndarray:
-    p = _softmax(_scores(model.class_weight, features, model.class_prior))[np.arange(len(kind)), kind].astype(float)
+    p = _log_chosen(_scores(model.class_weight, features, model.class_prior), kind)
     head = np.flatnonzero(place >= 0)
     rows = _word_rows(features[head], kind[head], len(model.word_weight))
-    p[head] *= _softmax(_scores(model.word_weight, rows, model.word_prior[kind[head] - 1]))[np.arange(len(head)), place[head]]
+    p[head] += _log_chosen(_scores(model.word_weight, rows, model.word_prior[kind[head] - 1]), place[head])
     tail = np.flatnonzero(kind > HEAD_CLASSES)
-    p[tail] *= (count[tail] + SMOOTHING) / model.tail_mass[kind[tail] - 1 - HEAD_CLASSES]
-    return np.log10(np.maximum(p, 1e-300))
+    p[tail] += np.log((count[tail] + SMOOTHING) / model.tail_mass[kind[tail] - 1 - HEAD_CLASSES])
+    return p / np.log(10)
 
 
 class _Table:
