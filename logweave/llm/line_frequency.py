@@ -2,8 +2,8 @@
 
 Menus, footers and licence notes appear in many documents of one host.  Lines
 are hashed and counted per host by the number of distinct documents that hold
-them; a document that consists mostly of such lines is rejected.  All of it
-runs as Spark expressions.
+them.  The frequent ones are removed from the texts, and a document of which
+little is left is rejected.  All of it runs as Spark expressions.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ from logweave.llm.columns import set_aside
 WINDOW = 5
 
 
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.lower(F.trim(line)))
+
+
 def _text_measures(docs: DataFrame) -> DataFrame:
     """Adds ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` and ``lines(hash, size)``."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -28,7 +32,7 @@ def _text_measures(docs: DataFrame) -> DataFrame:
     out = out.select(
         *docs.columns, "word_chars", "n_symbols", F.size("words").cast("long").alias("n_words"),
         (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long").alias("n_dup_lines"),
-        F.transform("full_lines", lambda line: F.struct(F.xxhash64(F.lower(F.trim(line))).alias("hash"), F.length(F.trim(line)).alias("size"))).alias("lines"),
+        F.transform("full_lines", lambda line: F.struct(_line_hash(line).alias("hash"), F.length(F.trim(line)).alias("size"))).alias("lines"),
         F.when(F.size("words") >= WINDOW, window).otherwise(F.array().cast("array<bigint>")).alias("windows"))
     placed = F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
     out = out.withColumn("placed", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), placed))
@@ -45,7 +49,7 @@ def _host(prefix: str = "") -> Column:
 
 
 def quality_rules(docs: DataFrame, max_documents: int = 20, min_left_percent: int = 30) -> DataFrame:
-    """``docs`` with text measures, ``base_failed``, ``frequent_chars`` and ``kept``.
+    """``docs`` with text measures, ``base_failed``, ``frequent_chars``, ``rest`` and ``kept``.
 
     ``base_failed`` marks texts of fewer than ten words and texts of which
     more than a fifth of the words lie in repeated runs of five.
@@ -53,29 +57,34 @@ def quality_rules(docs: DataFrame, max_documents: int = 20, min_left_percent: in
     A line, in lower case and trimmed, is frequent if more than
     ``max_documents`` distinct documents of its ``source`` hold it.  Documents
     with equal texts count as one, so copies do not make their own lines
-    frequent.  ``frequent_chars`` counts the characters of a text in frequent
-    lines.  ``kept`` is false if ``base_failed``, or if fewer than
+    frequent.  ``rest`` is the text without its frequent lines, all other lines
+    as they were, and ``frequent_chars`` counts the characters of the removed
+    ones.  ``kept`` is false if ``base_failed``, or if fewer than
     ``min_left_percent`` hundredths of the characters in lines are left without
     them.
 
-    A null text has no words and no lines.  Rows without ``source`` form one
+    A null text has no words and no lines, and its ``rest`` is null.  Rows without ``source`` form one
     host.  Repeated rows get equal results.  Existing columns of these names
     are replaced.
     """
-    own = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "frequent_chars", "kept")
+    own = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "frequent_chars", "rest", "kept")
     docs, named = set_aside(docs.drop(*own), ("doc_id", "source", "text"))
     row = F.xxhash64(F.col("doc_id"), _host(), F.col("text").cast("string"))
     measured = _text_measures(docs.withColumn("row", row).withColumn("host", _host()))
     hashes = F.array_distinct(F.transform("lines", lambda line: line["hash"]))
     held = measured.select("host", F.xxhash64(F.col("text").cast("string")).alias("document"), F.explode(hashes).alias("hash"))
     frequent = held.groupBy("host", "hash").agg(F.count_distinct("document").alias("documents")).where(f"documents > {max_documents}").select("host", "hash")
-    lines = measured.select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.hash", "line.size")
-    removed = lines.join(frequent, ["host", "hash"]).groupBy("row").agg(F.sum("size").alias("lost"))
-    copies = measured.groupBy("row").agg(F.count(F.lit(1)).alias("times"))
-    removed = removed.join(copies, "row").select("row", (F.col("lost") / F.col("times")).cast("long").alias("frequent_chars"))
+    held = measured.select("row", "host", F.explode(hashes).alias("hash"))
+    removed = held.join(frequent, ["host", "hash"]).groupBy("row").agg(F.collect_set("hash").alias("gone"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    left = F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + line["size"])
-    return (measured.withColumn("all_chars", left).drop("lines").join(removed, "row", "left")
-            .withColumn("frequent_chars", F.coalesce("frequent_chars", F.lit(0).cast("long"))).withColumn("base_failed", failed)
+    # Only the text is carried to its frequent lines; it is cut into lines again where there are any.
+    text = F.col("text").cast("string")
+    lines, frequent_line = F.split(text, "\n"), lambda line: F.array_contains("gone", _line_hash(line))
+    rest = F.array_join(F.filter(lines, lambda line: ~frequent_line(line)), "\n")
+    lost = F.aggregate(F.filter(lines, frequent_line), F.lit(0).cast("long"), lambda n, line: n + F.length(F.trim(line)))
+    all_chars = F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + line["size"])
+    return (measured.withColumn("all_chars", all_chars).drop("lines").join(removed, "row", "left")
+            .withColumn("frequent_chars", F.when(F.col("gone").isNull(), 0).otherwise(lost).cast("long"))
+            .withColumn("rest", F.when(F.col("gone").isNull(), text).otherwise(rest)).withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (100 * (F.col("all_chars") - F.col("frequent_chars")) >= min_left_percent * F.col("all_chars")))
             .select(*named, *own))

@@ -64,9 +64,10 @@ def near_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text measures and the verdict of the quality rules for every document."""
+    """Text measures, the verdict of the quality rules and a digest of the text without frequent lines for every document."""
     return line_frequency.quality_rules(_documents(spark, data_dir, "doc_id", "text", "source")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "frequent_chars")
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "frequent_chars",
+        F.sha2("rest", 256).alias("rest_sha256"))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -261,6 +261,17 @@ def test_pages_that_share_most_lines_are_distinct_documents(spark):
     assert {i for i, kept in got.items() if kept} == set(range(200, 290))
 
 
+def test_frequent_lines_are_removed_from_the_texts(spark):
+    rng = random.Random(12)
+    menu, own = "Home | News | About us", [_text(rng, 30) for _ in range(22)]
+    rows = [(i, f"{menu}\n{text}\n\n  {menu.upper()} \n\tend {i}", "h") for i, text in enumerate(own)]
+    rows += [rows[0], (50, f"{menu}\n{own[0]}", "other"), (51, None, "h"), (52, "", "h"), (53, menu, "h")]
+    got = line_frequency.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    expected = {i: f"{text}\n\n\tend {i}" for i, text in enumerate(own)} | {50: rows[-4][1], 51: None, 52: "", 53: ""}
+    assert len(got) == len(rows) and {r.doc_id: r.rest for r in got} == expected
+    assert {r.doc_id: r.frequent_chars for r in got} == {i: 2 * len(menu) for i in range(22)} | {50: 0, 51: 0, 52: 0, 53: len(menu)}
+
+
 @pytest.mark.parametrize("block_chars", [4_000_000, 60])
 def test_passages_match_brute_force(docs, texts, spark, block_chars):
     items = [(1, " ".join(texts[6].split()[10:40])), (2, " ".join(texts[7].split()[5:18])), (3, "KABAL, loden"), (None, None), (3, "?!")]
