@@ -178,7 +178,7 @@ def near_words(words: DataFrame) -> DataFrame:
 
     longer, other = listed(False), listed(True).withColumnsRenamed({"word": "near", "n": "near_n"})
     one_way = (F.length("near") < F.length("word")) | ((F.length("near") == F.length("word")) & (F.col("near") < F.col("word")))
-    close = longer.join(other, "lists").where(one_way & (F.levenshtein("word", "near", 1) == 1))
+    close = longer.join(other.hint("merge"), "lists").where(one_way & (F.levenshtein("word", "near", 1) == 1))
     return close.select("word", "n", "near", "near_n").distinct()
 
 
@@ -197,16 +197,17 @@ def variant_forms(docs: DataFrame, least_letters: int = 5, least_count: int = 3)
     counted = word_counts(docs).where((F.col("n") >= least_count) & (F.length("word") >= least_letters))
     words = stored(counted, folder, "words")
     pairs = near_words(words)
+    # All tables here grow with the vocabulary, so they are merged: a broadcast would gather one in the driver's memory.
     sides = F.array(F.struct("word", "near", F.col("near_n").alias("near_n"), F.col("n").alias("n")),
                     F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("near_n").alias("n")))
     best = pairs.select(F.inline(sides)).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("rank"), "near")).alias("best"))
     usual = -F.col("best.rank") >= 2 * F.col("n")
-    forms = stored(words.join(best, "word", "left").select(
+    forms = stored(words.join(best.hint("merge"), "word", "left").select(
         "word", F.when(usual, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(usual, -F.col("best.rank")).alias("form_n")), folder, "forms")
     steps = forms.where("form is not null").select("word", F.col("form").alias("root"))
     for i in range(_DOUBLINGS):
         further = steps.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        steps = stored(steps.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root")), folder, f"roots-{i}")
-    return forms.join(steps, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+        steps = stored(steps.join(further.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root")), folder, f"roots-{i}")
+    return forms.join(steps.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -99,3 +99,9 @@ def test_no_texts(spark):
     docs = spark.createDataFrame([(None,)], "text string")
     assert spelling_variants.variant_forms(docs).count() == 0
     assert spelling_variants.variant_forms(docs.where(F.lit(False))).count() == 0
+
+
+def test_tables_of_words_are_not_broadcast(spark, capsys):
+    spelling_variants.variant_forms(spark.createDataFrame([("kabelo " * 3,)], "text string")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
