@@ -95,7 +95,8 @@ def _scanner(items: Broadcast, window: int):
                 rows.append((len(split), np.flatnonzero(hit).tolist(), sorted(names)))
             yield pd.DataFrame(rows, columns=["n_words", "hit_words", "items"])
 
-    return F.pandas_udf(scan, "n_words long, hit_words array<int>, items array<string>")
+    # Marked so that a filter on the result stays above it; copied below, it would search every text twice.
+    return F.pandas_udf(scan, "n_words long, hit_words array<int>, items array<string>").asNondeterministic()
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, block_chars: int = BLOCK_CHARS) -> DataFrame:

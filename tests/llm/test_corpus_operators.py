@@ -290,6 +290,12 @@ def test_passages_match_brute_force(docs, texts, spark, block_chars):
         assert (row.found.n_words, row.found.hit_words, row.found["items"]) == (len(words), sorted(hit), sorted(names))
 
 
+def test_decontamination_searches_each_text_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
+    decontamination.decontaminate(docs, spark.createDataFrame([("q", "four five")], "item_id string, text string")).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 2  # the search and the cut
+
+
 def test_decontamination_drops_documents_or_cuts_spans(spark):
     rng = random.Random(3)
     item, before, after = _text(rng, 15), _text(rng, 300), _text(rng, 100)
