@@ -11,8 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+#: Hashing takes some 60 bytes of memory for each byte of a slice.
+SLICE_BYTES = 500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
@@ -65,13 +67,13 @@ def slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iter
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
-    ends = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1)
+    ends = np.zeros(len(column) + 1, dtype=np.int64)
+    np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), out=ends[1:])
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + limit, side="right")) - 1)
         last = min(last, len(column))
-        yield first, column.slice(first, last - first)
+        yield first, column.slice(first, last - first).cast(pa.large_string()).fill_null("")
         first = last
 
 

@@ -11,6 +11,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -32,6 +33,7 @@ from logweave.llm import (
     unigram_codec,
 )
 from logweave.llm.edit_distance import within
+from logweave.llm.text_arrays import shingle_sets, slices
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "pe", "ra") for b in ("bal", "den", "fo", "gus", "hin", "jor", "kel")]
 SCHEMA = "doc_id long, text string, source string, lang string, found string, score double, size long, row string, label string"
@@ -296,6 +298,15 @@ def test_decontamination_searches_each_text_once(spark, capsys):
     assert capsys.readouterr().out.count("ArrowEvalPython") == 2  # the search and the cut
 
 
+def test_hashing_texts_takes_little_memory():
+    column = pa.array([None, *(_text(random.Random(i), 700) for i in range(2000))])
+    tracemalloc.start()
+    sets = sum(len(found) > 0 for _, part in slices(column) for found in shingle_sets(part, 3))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sets == 2000 and peak < 20_000_000
+
+
 def test_decontamination_drops_documents_or_cuts_spans(spark):
     rng = random.Random(3)
     item, before, after = _text(rng, 15), _text(rng, 300), _text(rng, 100)
