@@ -100,15 +100,15 @@ def _parities(symbols: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 
 def _line_traits(batches):
-    """Adds the line's length and parities in characters and in words, and the word edits it allows."""
+    """The line's length and parities in characters and in words, and the word edits it allows."""
     for batch in batches:
         for first, part in slices(batch.column("line")):
             chars, words = code_points(part), word_hashes(part)
             n_words = np.diff(words[1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node").slice(first, len(part)), part.cast(pa.string()), pa.array(np.diff(chars[1])), _parities(*chars),
+                [batch.column("node").slice(first, len(part)), pa.array(np.diff(chars[1])), _parities(*chars),
                  pa.array(n_words), _parities(*words), pa.array(word_edits(n_words).astype(np.int64))],
-                names=["node", "line", "size", "bits", "n_words", "word_bits", "word_edits"])
+                names=["node", "size", "bits", "n_words", "word_bits", "word_edits"])
 
 
 def _shared_parities(bits: str, edits: Column) -> Column:
@@ -154,19 +154,23 @@ def line_classes(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> Da
     come last in that order; of rows repeated in full, each copy's first line
     is a first line.  Other columns are ignored.
     """
-    return _classified(lines_of(docs), max_edits, min_chars).select(
+    return _classified(docs, lines_of(docs), max_edits, min_chars).select(
         "doc_id", "line_no", F.col("label").alias("class_id"), F.col("first.doc_id").alias("first_doc_id"), "duplicate")
 
 
-def _classified(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _classified(docs: DataFrame, lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    folder = new_folder(lines.sparkSession, "line-dedup")
     long_lines = lines.where(F.length("line") >= max(min_chars, max_edits + 1)).select("node", "line")
-    groups = 1 + long_lines.count() // GROUP_LINES
+    text = F.col("text").cast("string")
+    breaks = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))  # far cheaper than to count the lines themselves
+    groups = 1 + (docs.agg(F.sum(breaks + 1)).first()[0] or 0) // GROUP_LINES
     shared = shared_signatures(long_lines, lambda batches: _segment_keys(batches, max_edits), groups)
-    members = stored(shared, new_folder(lines.sparkSession, "line-dedup"), "shared").withColumn("indexed", F.lit(True))
+    members = stored(shared, folder, "shared").withColumn("indexed", F.lit(True))
+    nodes = members.select("node").distinct()
+    texts = stored(long_lines.where(likely_among("node", nodes)).join(nodes, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line")), folder, "texts")
 
     def traits(some: DataFrame) -> DataFrame:
-        texts = long_lines.where(likely_among("node", some)).join(some, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
-        return texts.mapInArrow(_line_traits, "node long, line string, size long, bits long, n_words long, word_bits long, word_edits long")
+        return texts.join(some, "node", "left_semi").mapInArrow(_line_traits, "node long, size long, bits long, n_words long, word_bits long, word_edits long")
 
     def plausible(x: str, y: str) -> Column:
         def near(size: str, bits: str, edits: Column) -> Column:
@@ -175,7 +179,10 @@ def _classified(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
         return near("size", "bits", F.lit(max_edits)) | near("n_words", "word_bits", F.least(f"{x}.word_edits", f"{y}.word_edits"))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        return pairs.select("a", "b", F.col("x.line").alias("one"), F.col("y.line").alias("two")).mapInArrow(
+        pairs = stored(pairs.select("a", "b").distinct(), new_folder(lines.sparkSession, "line-dedup"), "pairs")
+        some = texts.where(likely_among("node", pairs.select(F.explode(F.array("a", "b")).alias("node"))))
+        side = lambda node, line: some.select(F.col("node").alias(node), F.col("line").alias(line))
+        return pairs.join(side("a", "one"), "a").join(side("b", "two"), "b").select("a", "b", "one", "two").mapInArrow(
             lambda batches: _close(batches, max_edits), "a long, b long")
 
     # A line's partner may be just short enough to allow one word edit less.
@@ -215,7 +222,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20
     stay as they are.
     """
     lines = lines_of(docs).withColumn("size", F.length("line"))
-    found = stored(_classified(lines, max_edits, min_chars), new_folder(docs.sparkSession, "line-dedup"), "lines")
+    found = stored(_classified(docs, lines, max_edits, min_chars), new_folder(docs.sparkSession, "line-dedup"), "lines")
     copies = _copies(found, copy_percent).withColumn("copy", F.lit(True))
     marked = found.drop("first", "duplicate").join(copies, "row", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
     gone = _with_first(marked, F.col("copy")).where(f"duplicate and not copy and size >= {min_chars}")

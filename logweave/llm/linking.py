@@ -170,8 +170,8 @@ def linked_classes(
     link needs one side with ``indexed``.  ``traits`` adds to rows ``(node)``
     the columns that ``plausible`` needs, a cheap condition on the two sides
     ``x`` and ``y`` that no true link fails.  ``verify`` gets the pairs
-    ``(a, b)`` with the traits as structs ``x`` and ``y`` and keeps those that
-    really link.  ``features``, an array computed from the traits, has at least
+    ``(a, b)`` with the traits as structs ``x`` and ``y``, some repeatedly, and keeps those that
+    really link.  Traits are shuffled with every signature and pair, so they should be short: texts are better fetched by ``verify``.  ``features``, an array computed from the traits, has at least
     one element in common for any two items that link; it keeps popular
     signatures of items that do not link from being compared pair by pair.
     Items without links are absent from the result.
@@ -216,6 +216,6 @@ def linked_classes(
     rows = stored(rows.join(about, "node"), folder, "open")
     rest = (rows.where("indexed").alias("x").join(rows.alias("y"), F.col("x.key") == F.col("y.key"))
             .where((F.col("x.label") != F.col("y.label")) & (~F.col("y.indexed") | (F.col("x.node") < F.col("y.node"))) & plausible("x", "y"))
-            .select(*sides).dropDuplicates(["a", "b"]))
+            .select(*sides))
     more = stored(verify(rest), folder, "more")
     return classes if more.isEmpty() else components(links.unionByName(more), folder, "last")

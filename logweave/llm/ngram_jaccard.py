@@ -193,7 +193,7 @@ def _classified(docs: DataFrame, words: int, percent: int) -> DataFrame:
         return F.when(close, (100 + percent) * _bits_apart(F.col(f"{x}.bits"), F.col(f"{y}.bits"), percent) <= (100 - percent) * (a + b)).otherwise(False)
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs.select("a", "b", F.col("x.row").alias("row_a"), F.col("y.row").alias("row_b")), new_folder(docs.sparkSession, "ngram-jaccard"), "pairs")
+        pairs = stored(pairs.select("a", "b", F.col("x.row").alias("row_a"), F.col("y.row").alias("row_b")).distinct(), new_folder(docs.sparkSession, "ngram-jaccard"), "pairs")
         rows = pairs.select(F.explode(F.array("row_a", "row_b")).alias("node"))
         some = texts.where(likely_among("row", rows))
         side = lambda s: some.select(F.col("row").alias(f"row_{s}"), F.col("text").alias(f"text_{s}"))

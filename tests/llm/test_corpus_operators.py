@@ -25,6 +25,7 @@ from logweave.llm import (
     language_id,
     line_dedup,
     line_frequency,
+    linking,
     lm_scoring,
     ngram_jaccard,
     quality_classifier,
@@ -33,6 +34,7 @@ from logweave.llm import (
     unigram_codec,
 )
 from logweave.llm.edit_distance import within
+from logweave.llm.linking import stored
 from logweave.llm.text_arrays import shingle_sets, slices
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "pe", "ra") for b in ("bal", "den", "fo", "gus", "hin", "jor", "kel")]
@@ -307,6 +309,20 @@ def test_hashing_texts_takes_little_memory():
     assert sets == 2000 and peak < 20_000_000
 
 
+def test_line_texts_are_not_shuffled_with_signatures(spark, monkeypatch):
+    kept, rng = {}, random.Random(21)
+
+    def noted(df, folder, name):
+        kept[name] = df.schema.simpleString()
+        return stored(df, folder, name)
+
+    monkeypatch.setattr(linking, "stored", noted)
+    line = _text(rng, 40)
+    docs = spark.createDataFrame([(1, line), (2, line + "x"), (3, line + " " + _text(rng, 30)), (4, _text(rng, 30))], "doc_id long, text string")
+    assert {r.doc_id: r.first_doc_id for r in line_dedup.line_classes(docs).collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
+    assert {"traits", "open"} <= kept.keys() and not [name for name, schema in kept.items() if "string" in schema]
+
+
 def test_decontamination_drops_documents_or_cuts_spans(spark):
     rng = random.Random(3)
     item, before, after = _text(rng, 15), _text(rng, 300), _text(rng, 100)
