@@ -16,7 +16,6 @@ import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from logweave.llm.linking import stored
 from logweave.workspace import new_folder
@@ -84,19 +83,37 @@ class PassageIndex:
         return np.cumsum(hit)[:-1] > 0, items
 
 
-def _scanner(items: Broadcast, window: int):
-    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+def _without(text: str, gone: np.ndarray) -> str:
+    """The text without the words at these places, and without what stands between two of them."""
+    hit, kept, at, last = set(gone.tolist()), [], 0, -2
+    for i, word in enumerate(_WORD.finditer(text)):
+        if i in hit:
+            if last != i - 1:
+                kept.append(text[at : word.start()])
+            at, last = word.end(), i
+    return "".join(kept) + text[at:]
+
+
+def _scanner(items: Broadcast, window: int, cut: bool):
+    """Searches texts for a block of items, given the words that earlier blocks hit.
+
+    With ``cut``, it also returns the texts without hit words.  A step of its
+    own for that would hold a second Python worker in each task.
+    """
+    def scan(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         index = PassageIndex(items.value, window)
-        for texts in batches:
+        for texts, earlier in batches:
             rows = []
-            for text in texts:
+            for text, before in zip(texts, earlier):
                 split = words(text or "")
                 hit, names = index.find(split)
-                rows.append((len(split), np.flatnonzero(hit).tolist(), sorted(names)))
-            yield pd.DataFrame(rows, columns=["n_words", "hit_words", "items"])
+                hit[np.asarray(before, dtype=np.int64)] = True
+                places = np.flatnonzero(hit)
+                rows.append((len(split), places.tolist(), sorted(names), _without(text, places) if cut and len(places) else None))
+            yield pd.DataFrame(rows, columns=["n_words", "hit_words", "items", "rest"])
 
     # Marked so that a filter on the result stays above it; copied below, it would search every text twice.
-    return F.pandas_udf(scan, "n_words long, hit_words array<int>, items array<string>").asNondeterministic()
+    return F.pandas_udf(scan, "n_words long, hit_words array<int>, items array<string>, rest string").asNondeterministic()
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -111,42 +128,32 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, block
     An item without id is named by the empty string; benchmark rows with one
     id are one item.  An existing column ``found`` is replaced.
     """
+    return _searched(docs, benchmark, window, block_chars, cut=False).withColumn("found", F.col("found").dropFields("rest"))
+
+
+def _searched(docs: DataFrame, benchmark: DataFrame, window: int, block_chars: int, cut: bool) -> DataFrame:
+    """``find_passages``, with a field ``rest``: with ``cut``, the text without hit words if it has any, else null."""
     spark = docs.sparkSession
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"), F.col("text").cast("string").alias("text")).where("text is not null")
     chars = items.agg(F.sum(F.length("text") + 16)).first()[0] or 0
     blocks = 1 + chars // block_chars
     text, found = F.col("text").cast("string"), None
+    none = F.array().cast("array<int>")
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == block)
-        here = _scanner(spark.sparkContext.broadcast([tuple(r) for r in part.toLocalIterator()]), window)(text)
+        scanner = _scanner(spark.sparkContext.broadcast([tuple(r) for r in part.toLocalIterator()]), window, cut and block == blocks - 1)
+        here = scanner(text, none if found is None else F.col("found.hit_words"))
         if found is None:
             docs = docs.withColumn("found", here)
         else:
-            union = lambda field: F.array_sort(F.array_union(f"found.{field}", f"more.{field}"))
-            docs = docs.withColumn("more", here).withColumn("found", F.struct(
-                "found.n_words", union("hit_words").alias("hit_words"), union("items").alias("items"))).drop("more")
+            names = F.array_sort(F.array_union("found.items", "more.items"))
+            docs = docs.withColumn("more", here).withColumn("found", F.struct("more.n_words", "more.hit_words", names.alias("items"), "more.rest")).drop("more")
         found = F.col("found")
         if blocks > 1:
             docs = stored(docs, new_folder(spark, "decontamination"), f"block-{block}")
     return docs
 
 
-@F.pandas_udf(StringType())
-def _without(texts: pd.Series, hits: pd.Series) -> pd.Series:
-    rest = []
-    for text, hit in zip(texts, hits):
-        if text and len(hit):
-            gone, kept, at, last = set(hit), [], 0, -2
-            for i, word in enumerate(_WORD.finditer(text)):
-                if i in gone:
-                    if last != i - 1:
-                        kept.append(text[at : word.start()])
-                    at, last = word.end(), i
-            text = "".join(kept) + text[at:]
-        rest.append(text)
-    return pd.Series(rest, dtype=object)
-
-
 def decontaminate(docs: DataFrame, benchmark: DataFrame, drop_percent: int = 5, window: int = 13) -> DataFrame:
     """``docs`` without benchmark passages, all columns kept.
 
@@ -154,6 +161,6 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, drop_percent: int = 5,
     removed.  From any other the hit stretches of text are cut out.  See
     ``find_passages`` for what counts as hit.
     """
-    marked = find_passages(docs, benchmark, window)
+    marked = _searched(docs, benchmark, window, BLOCK_CHARS, cut=True)
     kept = marked.where((F.size("found.hit_words") == 0) | (100 * F.size("found.hit_words") < drop_percent * F.col("found.n_words")))
-    return kept.select(*(_without(F.col("text").cast("string"), "found.hit_words").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns))
+    return kept.select(*(F.coalesce("found.rest", F.col("text").cast("string")).alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns))

@@ -297,7 +297,16 @@ def test_passages_match_brute_force(docs, texts, spark, block_chars):
 def test_decontamination_searches_each_text_once(spark, capsys):
     docs = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
     decontamination.decontaminate(docs, spark.createDataFrame([("q", "four five")], "item_id string, text string")).explain()
-    assert capsys.readouterr().out.count("ArrowEvalPython") == 2  # the search and the cut
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1  # the search also cuts, so a task needs one Python worker
+
+
+def test_passages_of_several_blocks_are_cut_together(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 20)
+    rest = _text(random.Random(8), 200)
+    docs = spark.createDataFrame([(1, f"one two, three four; {rest} five six!"), (2, "one two"), (3, None)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "one two"), ("b", "three four"), ("c", "five six"), ("d", "seven")], "item_id string, text string")
+    got = {r.doc_id: r.text for r in decontamination.decontaminate(docs, items).collect()}
+    assert got == {1: f"; {rest} !", 3: None}
 
 
 def test_hashing_texts_takes_little_memory():
