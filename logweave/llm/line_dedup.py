@@ -111,17 +111,16 @@ def _line_traits(batches):
                 names=["node", "size", "bits", "n_words", "word_bits", "word_edits"])
 
 
-def _shared_parities(bits: str, edits: Column) -> Column:
-    """Parts of the parities, as hashes, of which two sequences within ``edits`` share at least one.
+def _near_traits(lines: pa.Table, edits: int):
+    """A function that says which pairs of ``lines`` may be within the edits allowed, by their traits."""
+    size, n_words, allowed = (lines[c].to_numpy() for c in ("size", "n_words", "word_edits"))
+    bits, word_bits = (lines[c].to_numpy().view(np.uint64) for c in ("bits", "word_bits"))
 
-    So many edits change at most twice as many parities, so one of the parts is
-    intact if there is one more than that.  Without edits there are no parts.
-    """
-    width = F.floor(F.lit(64) / (2 * edits + 1)).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), width) - 1
-    part = lambda i: F.call_function("shiftrightunsigned", F.col(bits), (i * width).cast("int")).bitwiseAND(mask)
-    parts = F.transform(F.sequence(F.lit(0), (2 * edits).cast("int")), lambda i: F.xxhash64(F.lit(bits), edits, i, part(i)))
-    return F.when(edits > 0, parts).otherwise(F.array().cast("array<bigint>"))
+    def may_link(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        near = lambda size, bits, k: (np.abs(size[i] - size[j]) <= k) & (np.bitwise_count(bits[i] ^ bits[j]) <= 2 * k)
+        return near(size, bits, edits) | near(n_words, word_bits, np.minimum(allowed[i], allowed[j]))
+
+    return may_link
 
 
 def _close(batches, edits: int):
@@ -165,30 +164,17 @@ def _classified(docs: DataFrame, lines: DataFrame, max_edits: int, min_chars: in
     breaks = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))  # far cheaper than to count the lines themselves
     groups = 1 + (docs.agg(F.sum(breaks + 1)).first()[0] or 0) // GROUP_LINES
     shared = shared_signatures(long_lines, lambda batches: _segment_keys(batches, max_edits), groups)
-    members = stored(shared, folder, "shared").withColumn("indexed", F.lit(True))
+    members = stored(shared, folder, "shared")
     nodes = members.select("node").distinct()
     texts = stored(long_lines.where(likely_among("node", nodes)).join(nodes, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line")), folder, "texts")
 
-    def traits(some: DataFrame) -> DataFrame:
-        return texts.join(some, "node", "left_semi").mapInArrow(_line_traits, "node long, size long, bits long, n_words long, word_bits long, word_edits long")
-
-    def plausible(x: str, y: str) -> Column:
-        def near(size: str, bits: str, edits: Column) -> Column:
-            return (F.abs(F.col(f"{x}.{size}") - F.col(f"{y}.{size}")) <= edits) & (F.bit_count(F.col(f"{x}.{bits}").bitwiseXOR(F.col(f"{y}.{bits}"))) <= 2 * edits)
-
-        return near("size", "bits", F.lit(max_edits)) | near("n_words", "word_bits", F.least(f"{x}.word_edits", f"{y}.word_edits"))
-
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs.select("a", "b").distinct(), new_folder(lines.sparkSession, "line-dedup"), "pairs")
-        some = texts.where(likely_among("node", pairs.select(F.explode(F.array("a", "b")).alias("node"))))
-        side = lambda node, line: some.select(F.col("node").alias(node), F.col("line").alias(line))
+        side = lambda node, line: texts.select(F.col("node").alias(node), F.col("line").alias(line))
         return pairs.join(side("a", "one"), "a").join(side("b", "two"), "b").select("a", "b", "one", "two").mapInArrow(
             lambda batches: _close(batches, max_edits), "a long, b long")
 
-    # A line's partner may be just short enough to allow one word edit less.
-    word_edits_of_pair = F.col("word_edits"), F.col("word_edits") - 1
-    features = F.concat(_shared_parities("bits", F.lit(max_edits).cast("long")), *(_shared_parities("word_bits", k) for k in word_edits_of_pair))
-    classes = linked_classes(members, traits, plausible, verify, "line-dedup", features if max_edits else None)
+    traits = texts.mapInArrow(_line_traits, "node long, size long, bits long, n_words long, word_bits long, word_edits long")
+    classes = linked_classes(members, traits, lambda some: _near_traits(some, max_edits), verify, "line-dedup")
     return _with_first(lines.drop("line").join(classes, "node", "left").withColumn("label", F.coalesce("label", "node")))
 
 

@@ -3,15 +3,14 @@
 A similarity join gives each item some signatures such that two items that
 link share at least one.  A popular signature may be held by a large group of
 near copies, whose pairs must not be written out.  So the links are found in
-two passes:
+three passes over the buckets, the groups of items that share a signature:
 
-1. In each bucket every item is compared with one pivot, then those still in
-   another class with a second one, and so on.  An item starts with the pivot
-   that it shares most buckets with.  That joins nearly all of a group of near
-   copies through few comparisons.
-2. Items of one bucket that are still in different classes, and were not yet
-   compared there, are compared pair by pair.  A caller can split these buckets
-   further, by features of which two linked items share at least one.
+1. Each item is compared with one pivot, the first item of most of its buckets.
+2. In buckets that still hold several classes, each item is compared with the
+   next one that may link to it.  That joins nearly all of a group of near
+   copies through as many comparisons as it has items.
+3. Items of one bucket that are still in different classes are compared pair
+   by pair.
 
 Two items of one bucket are then either in one class already or compared
 directly, so the classes are those of the full link graph.
@@ -30,8 +29,10 @@ from logweave.workspace import new_folder
 
 _FILTER_WORDS = 1 << 16
 _BUFFER = 500_000
-#: Masks that give the nodes of a bucket a different order, and so a different pivot, in each turn.
-_ORDERS = (0, 0x5DEECE66D1234567, 0x2545F4914F6CDD1D)
+
+
+#: From a table of traits to a function that says which pairs of its rows may link.
+Plausible = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -42,7 +43,11 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
 
 def _by_key(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of the distinct (key, node) by key, and whether each starts a key."""
-    order = np.lexsort((nodes, keys))
+    order = np.argsort(keys)
+    same = keys[order[1:]] == keys[order[:-1]]
+    tied = np.append(same, False)[: len(keys)] | np.append(False, same)[: len(keys)]
+    some = order[tied]  # most keys have one node, so few rows need the slower sort by both
+    order[tied] = some[np.lexsort((nodes[some], keys[some]))]
     k, n = keys[order], nodes[order]
     starts = np.append(True, k[1:] != k[:-1])[: len(k)]
     fresh = starts | np.append(True, n[1:] != n[:-1])[: len(k)]
@@ -156,66 +161,75 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _oriented(tied.unionByName(least.select("a", F.col("m").alias("b"))))
 
 
-def linked_classes(
-    members: DataFrame,
-    traits: Callable[[DataFrame], DataFrame],
-    plausible: Callable[[str, str], Column],
-    verify: Callable[[DataFrame], DataFrame],
-    job: str,
-    features: Column | None = None,
-) -> DataFrame:
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of whole buckets, from rows sorted by key."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column("key").to_numpy()
+        if not len(keys):
+            continue
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last or held and held[-1].column("key")[-1].as_py() != keys[0]:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _candidates(batches: Iterator[pa.RecordBatch], plausible: Plausible, next_only: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs of nodes of one bucket and different labels that may link, or only the next such node for each."""
+    for table in _whole_buckets(batches):
+        key, node, label = (table[c].to_numpy() for c in ("key", "node", "label"))
+        may_link = plausible(table)
+        found, at, step = [np.zeros((2, 0), dtype=np.int64)], np.arange(len(key)), 0
+        while len(at):
+            step += 1
+            at = at[: np.searchsorted(at, len(key) - step)]
+            at = at[key[at] == key[at + step]]
+            near = label[at] != label[at + step]
+            near[near] = may_link(at[near], at[near] + step)
+            found.append(np.stack([node[at[near]], node[at[near] + step]]))
+            if next_only:
+                at = at[~near]
+        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
+def linked_classes(members: DataFrame, about: DataFrame, plausible: Plausible, verify: Callable[[DataFrame], DataFrame], job: str) -> DataFrame:
     """Classes of items that link through shared signatures: rows ``(node, label)``.
 
-    ``members(key, node, indexed)`` says which item holds which signature; a
-    link needs one side with ``indexed``.  ``traits`` adds to rows ``(node)``
-    the columns that ``plausible`` needs, a cheap condition on the two sides
-    ``x`` and ``y`` that no true link fails.  ``verify`` gets the pairs
-    ``(a, b)`` with the traits as structs ``x`` and ``y``, some repeatedly, and keeps those that
-    really link.  Traits are shuffled with every signature and pair, so they should be short: texts are better fetched by ``verify``.  ``features``, an array computed from the traits, has at least
-    one element in common for any two items that link; it keeps popular
-    signatures of items that do not link from being compared pair by pair.
-    Items without links are absent from the result.
+    ``members(key, node)`` says which item holds which signature.  ``about``
+    has a row per ``node`` with the traits that ``plausible`` needs: it gets a table
+    with these columns and returns a function that says which of the pairs of rows at two
+    arrays of places may link.  That is a cheap condition that no true link
+    fails.  ``verify`` gets distinct pairs ``(a, b)`` and keeps those that
+    really link.  Traits are shuffled with signatures, so they should be
+    short: texts are better fetched by ``verify``.  Items without links are
+    absent from the result.
     """
-    def unsettled(rows: DataFrame) -> DataFrame:
-        """The rows of buckets that still hold several classes."""
+    folder = new_folder(members.sparkSession, job)
+    about = stored(about, folder, "traits")
+
+    def links(rows: DataFrame, name: str, next_only: bool = False) -> DataFrame:
+        dealt = rows.join(about, "node").repartition("key").sortWithinPartitions("key", "node")
+        pairs = dealt.mapInArrow(lambda batches: _candidates(batches, plausible, next_only), "a long, b long").distinct()
+        return stored(verify(stored(pairs, folder, f"{name}-pairs")), folder, name)
+
+    def unsettled(rows: DataFrame, classes: DataFrame) -> DataFrame:
+        """The rows of buckets that still hold several classes, with their labels."""
+        rows = rows.select("key", "node").join(classes, "node", "left").withColumn("label", F.coalesce("label", "node"))
         split = rows.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi").select("key")
         return rows.join(split, "key", "left_semi")
 
-    def described(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(about.alias("x"), F.col("a") == F.col("x.node")).join(about.alias("y"), F.col("b") == F.col("y.node"))
-                .where(plausible("x", "y")).select(*sides))
-
-    folder = new_folder(members.sparkSession, job)
-    rows, classes, links = members.withColumn("label", F.col("node")), None, None
-    for turn, salt in enumerate(_ORDERS):
-        name = lambda part: f"{part}-{turn}"
-        order = F.col("node").bitwiseXOR(F.lit(salt))
-        heads = rows.groupBy("key").agg(F.min(F.when(F.col("indexed"), order)).bitwiseXOR(F.lit(salt)).alias("pivot"), F.min("label").alias("lo"), F.max("label").alias("hi"))
-        heads = heads.where("lo < hi and pivot is not null").select("key", "pivot")
-        # A pivot meets its whole bucket here, so only pairs without it remain for later.
-        rows = stored(rows.join(heads, "key").where("node <> pivot").distinct(), folder, name("rows"))
-        if turn == 0:
-            about = stored(traits(rows.select("node").union(rows.select("pivot")).distinct()), folder, "traits")
-            sides = F.col("x.node").alias("a"), F.col("y.node").alias("b"), *(F.struct(*(F.col(f"{s}.{c}") for c in about.columns)).alias(s) for s in "xy")
-        stars = rows.groupBy(F.col("pivot").alias("a"), F.col("node").alias("b"), "label").agg(F.count(F.lit(1)).alias("n"))
-        if classes is None:
-            stars = stored(stars, folder, "stars")
-            likeliest = stars.groupBy("b").agg(F.max_by("a", F.struct("n", F.bitwise_not("a"))).alias("a"))
-            links = stored(verify(described(likeliest)), folder, "first-links")
-            classes = stored(components(links, folder, "first-step"), folder, "first-classes")
-            stars = stars.join(classes.select(F.col("node").alias("b"), F.col("label").alias("of_node")), "b", "left").withColumn("label", F.coalesce("of_node", "b"))
-        stars = stars.join(classes.select(F.col("node").alias("a"), F.col("label").alias("of_pivot")), "a", "left").where("label <> coalesce(of_pivot, a)")
-        links = stored(links.unionByName(verify(described(stars))), folder, name("links"))
-        classes = stored(components(links, folder, name("step")), folder, name("classes"))
-        rows = rows.drop("label", "pivot").join(classes, "node", "left").withColumn("label", F.coalesce("label", "node"))
-
-    rows = unsettled(rows)
-    if features is not None:
-        featured = rows.join(about.select("node", F.explode(features).alias("feature")), "node")
-        rows = unsettled(stored(featured.withColumn("key", F.xxhash64("key", "feature")).drop("feature"), folder, "featured"))
-    rows = stored(rows.join(about, "node"), folder, "open")
-    rest = (rows.where("indexed").alias("x").join(rows.alias("y"), F.col("x.key") == F.col("y.key"))
-            .where((F.col("x.label") != F.col("y.label")) & (~F.col("y.indexed") | (F.col("x.node") < F.col("y.node"))) & plausible("x", "y"))
-            .select(*sides))
-    more = stored(verify(rest), folder, "more")
-    return classes if more.isEmpty() else components(links.unionByName(more), folder, "last")
+    pivots = members.groupBy("key").agg(F.min("node").alias("pivot"))
+    stars = members.join(pivots, "key").where("node <> pivot").groupBy("node", "pivot").agg(F.count(F.lit(1)).alias("n"))
+    likeliest = stars.groupBy("node").agg(F.max_by("pivot", F.struct("n", F.bitwise_not("pivot"))).alias("pivot"))
+    first = links(likeliest.select(F.xxhash64("pivot", "node").alias("key"), F.explode(F.array("pivot", "node")).alias("node")).withColumn("label", F.col("node")), "first")
+    # The smaller node of a pair is the pivot, which may have a pivot of its own.
+    tied = first.alias("x").join(first.alias("y"), F.col("x.a") == F.col("y.b"), "left").select(F.col("x.b").alias("node"), F.coalesce("y.a", "x.a").alias("label"))
+    rows = stored(unsettled(members, tied).distinct(), folder, "open")
+    found = first.unionByName(links(rows, "next", next_only=True))
+    classes = stored(components(found, folder, "step"), folder, "classes")
+    rest = links(unsettled(rows, classes), "rest")
+    return classes if rest.isEmpty() else components(found.unionByName(rest), folder, "last")

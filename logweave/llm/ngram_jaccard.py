@@ -7,10 +7,11 @@ every part can hold many of the k differences, so in some part all but a few
 cells agree; every choice of that many agreeing cells of every part is a
 signature.  Sets meet only inside a band of sizes, which fixes k.
 
-A signature over fewer than two elements says little.  Each band has some
-spare parts, so that a set with few such weak signatures can leave them out:
-one of its full signatures is still shared with every set that links to it.
-Sets with more weak signatures keep them all.  No link is lost either way.
+A signature over few elements says little.  Each band has some spare parts, so
+a set leaves out all signatures over fewer than n elements, for the largest n
+that touches no more parts than are spare.  Of two sets that link, the one with
+the larger n has an untouched part among those they agree in.  The signature
+they share there holds at least n elements, so neither leaves it out.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from logweave.workspace import new_folder
 BAND_RATIO = 1.5
 FEW_DIFFERENCES = 3
 GROUP_SHINGLES = 500_000
+#: Parities that are shuffled with signatures are folded to so many 64-bit words at most.
+SKETCH_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -69,10 +72,11 @@ def signatures(elements: np.ndarray, band: Band) -> np.ndarray:
     np.add.at(sums, at, spread)
     counts = np.bincount(at, minlength=band.parts * cells).reshape(band.parts, cells)
     value = sums.reshape(band.parts, cells) @ band.choices.T
-    weak = counts @ band.choices.T.astype(np.int64) < 2
+    held = counts @ band.choices.T.astype(np.int64)
+    enough = np.partition(held.min(axis=1), band.spare)[band.spare]
     place = np.arange(value.size, dtype=np.uint64).reshape(value.shape) + np.uint64(band.number << 40)
     keys = mix(value + mix(place))
-    return keys[~weak] if weak.any(axis=1).sum() <= band.spare else keys.ravel()
+    return keys[held >= enough]
 
 
 def _parity_bits(elements: np.ndarray) -> list[int]:
@@ -99,6 +103,29 @@ def _bits_apart(x: Column, y: Column, percent: int) -> Column:
     return F.aggregate(F.zip_with(x, y, unequal), F.lit(0), lambda total, word: total + F.bit_count(word))
 
 
+def _near_sketches(sets: pa.Table, percent: int):
+    """A function that says which pairs of ``sets`` may be similar, by their sizes and folded parities."""
+    size, sketch = sets["size"].to_numpy(), sets["sketch"].combine_chunks()
+    starts, words = sketch.offsets.to_numpy(), sketch.values.to_numpy().view(np.uint64)
+    length = np.diff(starts)
+
+    def folded(at: np.ndarray, n: int, to: int) -> np.ndarray:
+        return np.bitwise_xor.reduce(words[starts[at][:, None] + np.arange(n)].reshape(len(at), n // to, to), axis=1)
+
+    def may_link(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        near = 100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])
+        close = np.flatnonzero(near)
+        lengths = np.stack([length[i[close]], length[j[close]]])
+        for m, n in np.unique(lengths, axis=1).T.tolist():
+            some = close[(lengths[0] == m) & (lengths[1] == n)]
+            x, y = i[some], j[some]
+            apart = np.bitwise_count(folded(x, m, min(m, n)) ^ folded(y, n, min(m, n))).sum(axis=1, dtype=np.int64)
+            near[some] = (100 + percent) * apart <= (100 - percent) * (size[x] + size[y])
+        return near
+
+    return may_link
+
+
 def _identities(elements: np.ndarray) -> list[int]:
     """Two 64-bit hashes of a set."""
     whole = [int(np.bitwise_xor.reduce(mix(elements + np.uint64(s)), initial=np.uint64(len(elements)))) for s in (11, 23)]
@@ -106,14 +133,15 @@ def _identities(elements: np.ndarray) -> list[int]:
 
 
 def _describe(batches, words: int):
-    """Per document: set size, a 128-bit identity of the set and parities."""
+    """Per document: set size, a 128-bit identity of the set, parities and the same folded to a short sketch."""
+    folded = lambda bits: np.bitwise_xor.reduce(np.reshape(bits, (-1, min(len(bits), SKETCH_WORDS))), axis=0)
     for batch in batches:
         for first, part in slices(batch.column("text")):
             n, one, two, bits = zip(*((len(e), *_identities(e), _parity_bits(e)) for e in shingle_sets(part, words)))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c).slice(first, len(part)) for c in ("doc_id", "row")), pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
-                 pa.array(bits, pa.list_(pa.int64()))],
-                names=["doc_id", "row", "n_shingles", "set_one", "set_two", "bits"])
+                 pa.array(bits, pa.list_(pa.int64())), pa.array(map(folded, bits), pa.list_(pa.int64()))],
+                names=["doc_id", "row", "n_shingles", "set_one", "set_two", "bits", "sketch"])
 
 
 def _sign(batches, words: int, percent: int):
@@ -181,26 +209,24 @@ def _classified(docs: DataFrame, words: int, percent: int) -> DataFrame:
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
     described = stored(texts.mapInArrow(
         lambda batches: _describe(batches, words),
-        "doc_id long, row long, n_shingles long, set_one long, set_two long, bits array<long>"), folder, "sets")
+        "doc_id long, row long, n_shingles long, set_one long, set_two long, bits array<long>, sketch array<long>"), folder, "sets")
     nodes = stored(described.where("n_shingles > 0").groupBy(F.col("set_one").alias("node"), "set_two").agg(
-        F.min("row").alias("row"), F.min("doc_id").alias("first_doc"), F.min("n_shingles").alias("size"), F.min("bits").alias("bits")), folder, "nodes")
+        F.min("row").alias("row"), F.min("doc_id").alias("first_doc"), F.min("n_shingles").alias("size"), F.min("bits").alias("bits"), F.min("sketch").alias("sketch")), folder, "nodes")
     groups = 1 + (described.agg(F.sum("n_shingles")).first()[0] or 0) // GROUP_SHINGLES
-    members = stored(shared_signatures(texts, lambda batches: _sign(batches, words, percent), groups), folder, "shared").withColumn("indexed", F.lit(True))
-
-    def plausible(x: str, y: str) -> Column:
-        a, b = F.col(f"{x}.size"), F.col(f"{y}.size")
-        close = 100 * F.least(a, b) >= percent * F.greatest(a, b)
-        return F.when(close, (100 + percent) * _bits_apart(F.col(f"{x}.bits"), F.col(f"{y}.bits"), percent) <= (100 - percent) * (a + b)).otherwise(False)
+    members = stored(shared_signatures(texts, lambda batches: _sign(batches, words, percent), groups), folder, "shared")
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs.select("a", "b", F.col("x.row").alias("row_a"), F.col("y.row").alias("row_b")).distinct(), new_folder(docs.sparkSession, "ngram-jaccard"), "pairs")
+        side = lambda s: nodes.select(F.col("node").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("row", "size", "bits")))
+        alike = (100 + percent) * _bits_apart(F.col("bits_a"), F.col("bits_b"), percent) <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+        pairs = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b", "row_a", "row_b"), new_folder(docs.sparkSession, "ngram-jaccard"), "pairs")
         rows = pairs.select(F.explode(F.array("row_a", "row_b")).alias("node"))
         some = texts.where(likely_among("row", rows))
-        side = lambda s: some.select(F.col("row").alias(f"row_{s}"), F.col("text").alias(f"text_{s}"))
-        return pairs.join(side("b"), "row_b").join(side("a"), "row_a").select("a", "b", "text_a", "text_b").mapInArrow(
+        text = lambda s: some.select(F.col("row").alias(f"row_{s}"), F.col("text").alias(f"text_{s}"))
+        return pairs.join(text("b"), "row_b").join(text("a"), "row_a").select("a", "b", "text_a", "text_b").mapInArrow(
             lambda batches: _similar(batches, words, percent), "a long, b long").distinct()
 
-    classes = linked_classes(members, lambda some: some.join(nodes.select("node", "size", "bits", "row"), "node"), plausible, verify, "ngram-jaccard")
+    traits = nodes.select("node", "size", "sketch").join(members.select("node"), "node", "left_semi")
+    classes = linked_classes(members, traits, lambda some: _near_sketches(some, percent), verify, "ngram-jaccard")
     labelled = nodes.join(classes, "node", "left").select("node", "set_two", "first_doc", F.coalesce("label", "node").alias("label"))
     first = labelled.groupBy("label").agg(F.min("first_doc").alias("component_id"))
     return described.join(labelled.join(first, "label").select(F.col("node").alias("set_one"), "set_two", "component_id"), ["set_one", "set_two"], "left").select(

@@ -122,6 +122,19 @@ def test_long_texts_link_across_sizes_and_unrelated_ones_are_told_apart(spark):
         assert sets[i] & sets[j] or 180 * n > 20 * (len(sets[i]) + len(sets[j]))
 
 
+def test_unrelated_sets_share_no_signatures():
+    rng, band = np.random.default_rng(5), ngram_jaccard.Band.make(12, 400, 80)
+    keys = [set(ngram_jaccard.signatures(rng.integers(0, 2**63, 420).astype(np.uint64), band).tolist()) for _ in range(40)]
+    assert min(map(len, keys)) > 0 and len(set().union(*keys)) == sum(map(len, keys))
+
+
+def test_near_copies_of_a_bucket_are_chained_instead_of_paired():
+    node = np.arange(300)
+    rows = pa.table({"key": np.where(node < 297, 1, 2), "node": node, "label": node})
+    pairs = lambda next_only: sum(b.num_rows for b in linking._candidates(iter(rows.to_batches(max_chunksize=70)), lambda _: lambda i, j: np.ones(len(i), dtype=bool), next_only))
+    assert (pairs(True), pairs(False)) == (296 + 2, 297 * 296 // 2 + 3)
+
+
 def test_keep_first_keeps_one_of_each_class(docs, texts):
     kept = ngram_jaccard.keep_first(docs)
     assert kept.columns == docs.columns
