@@ -25,6 +25,8 @@ from logweave.workspace import new_folder
 
 #: Lines whose signatures are matched in one task at a time.
 GROUP_LINES = 50_000
+#: Sets signatures of equal text but different places apart.
+_KIND = np.uint64(0xD6E8FEB86659FD93)
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -57,29 +59,32 @@ def word_edits(words: np.ndarray) -> np.ndarray:
     return np.maximum(np.frexp(words)[1] - 3, 0)
 
 
+def _places(edits: int) -> np.ndarray:
+    """Rows ``less, segment, move``: how much shorter the other line is, which of its segments is intact, and how far it is shifted."""
+    return np.array([(less, i, move) for less in range(edits + 1) for i in range(edits + 1)
+                     for move in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1)]).T
+
+
 def _signatures(node: np.ndarray, symbols: np.ndarray, starts: np.ndarray, allowed):
     """Arrays of keys and their nodes for sequences of symbols; ``allowed`` gives the edits by the shorter one's length."""
     length, begin = np.diff(starts), starts[:-1]
     up, down = POWERS.get(len(symbols) + 1)
     prefix = np.zeros(len(symbols) + 1, dtype=np.uint64)
     np.cumsum(mix(symbols.astype(np.uint64) + np.uint64(1)) * up[: len(symbols)], out=prefix[1:])
-
-    def signed(rows, at, size, place):
-        lo = begin[rows] + at
+    most = allowed(length)
+    for edits in range(1, int(most.max(initial=0)) + 1):
+        pieces, (less, segment, move) = edits + 1, _places(edits)
+        some = np.flatnonzero((most >= edits) & (allowed(length - edits) <= edits))
+        meets = np.stack([allowed(length[some] - n) == edits for n in range(pieces)], axis=1)
+        row, place = np.nonzero(meets[:, less])
+        row, segment = some[row], segment[place]
+        target = length[row] - less[place]
+        at, size = _segment(target, segment, pieces)
+        at += move[place]
+        fits = (at >= 0) & (at + size <= length[row])
+        row, lo, size, kind = row[fits], (begin[row] + at)[fits], size[fits], (target * pieces + segment)[fits]
         text = (prefix[lo + size] - prefix[lo]) * down[lo]
-        return mix(text + mix(place.astype(np.uint64))).view(np.int64), node[rows]
-
-    for edits in range(1, int(allowed(length).max(initial=0)) + 1):
-        pieces = edits + 1
-        for less in range(edits + 1):  # how much shorter the other line is
-            every = np.flatnonzero(allowed(length - less) == edits)
-            target = length[every] - less
-            for i in range(pieces):
-                at, size = _segment(target, i, pieces)
-                left, right = max(-i, less - (edits - i)), min(i, less + (edits - i))
-                for move in range(left, right + 1):
-                    fits = (at + move >= 0) & (at + move + size <= length[every])
-                    yield signed(every[fits], at[fits] + move, size[fits], target[fits] * pieces + i)
+        yield mix(text ^ kind.astype(np.uint64) * _KIND).view(np.int64), node[row]
 
 
 def _segment_keys(batches, edits: int):
@@ -125,18 +130,24 @@ def _near_traits(lines: pa.Table, edits: int):
 
 def _close(batches, edits: int):
     """Keep the pairs of lines within the edits allowed in characters or in words."""
+    def sides(pairs):
+        for first, one in slices(pairs.column("one")):
+            yield first, one, pairs.column("two").slice(first, len(one)).cast(pa.large_string())
+
     for batch in batches:
-        kept = [np.zeros(0, dtype=bool)]
-        for first, one in slices(batch.column("one")):
-            two = batch.column("two").slice(first, len(one)).cast(pa.large_string())
-            near = within(one, two, edits)
+        near, open_pairs = np.zeros(batch.num_rows, dtype=bool), np.zeros(batch.num_rows, dtype=bool)
+        for first, one, two in sides(batch):
             allowed = word_edits(np.minimum(*(np.diff(word_hashes(side)[1]) for side in (one, two))))
-            for k in np.unique(allowed[~near & (allowed > 0)]):
-                some = np.flatnonzero(~near & (allowed == k))
-                near[some] = sequences_within(*(word_hashes(side.take(pa.array(some))) for side in (one, two)), int(k))
-            kept.append(near)
-        mask = pa.array(np.concatenate(kept))
-        yield pa.RecordBatch.from_arrays([batch.column(c).filter(mask) for c in ("a", "b")], names=["a", "b"])
+            for k in np.unique(allowed[allowed > 0]):
+                some = np.flatnonzero(allowed == k)
+                near[first + some] = sequences_within(*(word_hashes(side.take(pa.array(some))) for side in (one, two)), int(k))
+            x, y = (_parities(*code_points(side)).to_numpy().view(np.uint64) for side in (one, two))
+            open_pairs[first : first + len(one)] = np.bitwise_count(x ^ y) <= 2 * edits
+        # Characters take several times as many steps as words, so the few pairs that need them are compared together.
+        rest = np.flatnonzero(open_pairs & ~near)
+        for first, one, two in sides(batch.take(pa.array(rest))):
+            near[rest[first : first + len(one)]] = within(one, two, edits)
+        yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(near)) for c in ("a", "b")], names=["a", "b"])
 
 
 def line_classes(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:

@@ -179,6 +179,12 @@ def test_line_classes_match_brute_force(spark):
     assert all(r.duplicate == (expected[r.doc_id] != r.doc_id) for r in got)
 
 
+def test_lines_are_signed_together_for_each_number_of_edits():
+    words, starts = np.arange(1000, dtype=np.uint64), np.arange(0, 1001, 100)
+    signed = list(line_dedup._signatures(np.arange(10), words, starts, line_dedup.word_edits))
+    assert len(signed) <= line_dedup.word_edits(np.array([100]))[0] and {n for _, nodes in signed for n in nodes.tolist()} == set(range(10))
+
+
 def test_long_lines_link_across_replaced_words(spark):
     rng = random.Random(13)
     lines = []
